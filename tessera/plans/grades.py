@@ -13,6 +13,7 @@ the segmented scans of ``tessera.operators.ordered``.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -190,8 +191,6 @@ def grade_bounds(grades: DataFrame) -> DataFrame:
 
     The function itself never sees NULL: a NULL grade gives a NULL struct.
     """
-    import pandas as pd
-
     @F.pandas_udf("_1 int, _2 int")
     def around(g: pd.Series) -> pd.DataFrame:
         return pd.DataFrame({"_1": g - 1, "_2": g + 1})

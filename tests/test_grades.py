@@ -31,3 +31,66 @@ CASES = [
 def test_grades_match_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), folder, sql)
+
+
+def test_grade_bounds_brute_force(spark, odd):
+    src = {r.seq: r.grade for r in spark.read.parquet(f"{odd}/grades.parquet").collect()}
+    got = G.grade_bounds_struct(spark, odd).collect()
+    assert len(got) == len(src)
+    for r in got:
+        g = src[r.seq]
+        assert (r.bounds is None) if g is None else ((r.bounds._1, r.bounds._2) == (g - 1, g + 1))
+
+
+GRADE_LISTS_SQL = """
+SELECT student, coalesce(list(grade ORDER BY seq) FILTER (WHERE grade IS NOT NULL), []) AS grades,
+       coalesce(list_sort(list_distinct(list(grade))), []) AS distinct_grades
+FROM grades GROUP BY student
+"""
+
+PARITY_SQL = """
+WITH g AS (SELECT seq, grade, CAST(grade % 2 AS INTEGER) AS parity FROM grades),
+s AS (SELECT parity, list_sort(list_distinct(list(grade))) AS same_parity FROM g WHERE parity IS NOT NULL GROUP BY parity)
+SELECT g.seq, g.grade, g.parity, coalesce(s.same_parity, []) AS same_parity FROM g LEFT JOIN s ON g.parity = s.parity
+"""
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_lists_and_parity_sets(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same(G.student_grade_lists(spark, folder), folder, GRADE_LISTS_SQL)
+    assert_same(G.parity_grade_sets(spark, folder), folder, PARITY_SQL)
+
+
+def test_letter_function_callable_from_sql(spark, odd):
+    from tessera.functions.grading import register_letter_grade
+    register_letter_grade(spark, "to_letter", (50, 60, 70, 80))
+    got = spark.sql("SELECT to_letter(49) a, to_letter(55) b, to_letter(80) c, to_letter(NULL) d, "
+                    "to_letter(95, 96, 97, 98, 99) e").first()
+    assert tuple(got) == ("F", "D", "A", None, "F")
+
+
+def test_count_aggregate_in_sql(spark, odd):
+    from tessera.operators.udaf import register_count_aggregate
+    register_count_aggregate(spark, "count_rows")
+    spark.read.parquet(f"{odd}/grades.parquet").createOrReplaceTempView("grades_view")
+    got = {r.student: r.n for r in spark.sql("SELECT student, count_rows(grade) AS n FROM grades_view "
+                                               "GROUP BY student").collect()}
+    want = {r.student: r.n for r in G.count_with_nulls_udaf(spark, odd).collect()}
+    assert got == want
+
+
+def test_batches_laws(spark):
+    from tessera.plans.grades import fixed_size_batches_of
+    rows = [(i % 7,) for i in range(53)]  # repeated values
+    df = spark.createDataFrame(rows, "v long")
+    got = fixed_size_batches_of(df, "v", 10).collect()
+    assert len(got) == 53
+    sizes = {}
+    for r in got:
+        sizes[r.batch_id] = sizes.get(r.batch_id, 0) + 1
+    assert sorted(sizes) == list(range(6)) and all(sizes[b] == 10 for b in range(5)) and sizes[5] == 3
+    empty = spark.createDataFrame([], "v long")
+    assert fixed_size_batches_of(empty, "v", 10).count() == 0
+    with pytest.raises(ValueError):
+        fixed_size_batches_of(df, "v", 0)
