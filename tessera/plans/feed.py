@@ -71,7 +71,11 @@ WORD_COUNT_TOTALS_SQL = _TOKENS_SQL + "SELECT word, count(*) AS n FROM tokens GR
 
 
 def running_word_counts(lines: DataFrame) -> DataFrame:
-    toks = token_rows(once_per_seq(lines))
+    return running_counts_of_tokens(token_rows(once_per_seq(lines)))
+
+
+def running_counts_of_tokens(toks: DataFrame) -> DataFrame:
+    """Running count of each word over token rows in (ts, seq, pos) order."""
     return ordered_scan(
         toks, ["word"], order=[F.col("ts"), F.col("seq"), F.col("pos")],
         segments={"_t": time_bucket("ts", TOKEN_SEGMENT_SECONDS)}, segment_order=[F.col("_t")],
@@ -180,12 +184,21 @@ SELECT DISTINCT seq, line, CAST(length(line) AS INTEGER) AS length FROM feed_lin
 
 def concat_windows(lines: DataFrame, seconds: int) -> DataFrame:
     """Per window, the lines in (ts, seq) order joined by '|' and their total length."""
+    return joined_window_lines(window_line_lists(lines, seconds))
+
+
+def window_line_lists(lines: DataFrame, seconds: int) -> DataFrame:
+    """Per window: its non-NULL lines as (ts, seq, line) and their total length."""
     kept = once_per_seq(lines).where(F.col("line").isNotNull())
-    grouped = kept.groupBy(window_start("ts", seconds).alias("window_start")).agg(
-        F.array_sort(F.collect_list(F.struct("ts", "seq", "line"))).alias("_rows"),
+    return kept.groupBy(window_start("ts", seconds).alias("window_start")).agg(
+        F.collect_list(F.struct("ts", "seq", "line")).alias("lines"),
         F.sum(F.length("line")).cast("long").alias("total_length"))
-    return grouped.select("window_start", F.array_join(F.transform("_rows", lambda r: r["line"]), "|").alias("text"),
-                          "total_length")
+
+
+def joined_window_lines(lists: DataFrame) -> DataFrame:
+    """Each window's lines in (ts, seq) order joined by '|'."""
+    ordered = F.transform(F.array_sort("lines"), lambda r: r["line"])
+    return lists.select("window_start", F.array_join(ordered, "|").alias("text"), "total_length")
 
 
 def line_window_concat(spark: SparkSession, folder: str) -> DataFrame:
@@ -309,7 +322,11 @@ def two_side_tokens(lines: DataFrame) -> DataFrame:
 
 
 def running_side_counts(lines: DataFrame) -> DataFrame:
-    toks = two_side_tokens(lines)
+    return running_side_counts_of_tokens(two_side_tokens(lines))
+
+
+def running_side_counts_of_tokens(toks: DataFrame) -> DataFrame:
+    """Per token, its word's running count on each side in (ts, seq, pos) order."""
     s = ordered_scan(
         toks, ["word"], order=[F.col("ts"), F.col("seq"), F.col("pos")],
         segments={"_t": time_bucket("ts", TOKEN_SEGMENT_SECONDS)}, segment_order=[F.col("_t")],
@@ -381,7 +398,11 @@ def latest_pairs(lines: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
     before right.  A count emits exactly when the word's previous count in
     that order came from the other side, and pairs with it.
     """
-    c = window_side_counts(lines, seconds)
+    return pair_latest_counts(window_side_counts(lines, seconds))
+
+
+def pair_latest_counts(c: DataFrame) -> DataFrame:
+    """``latest_pairs`` over per-window side counts (window_start, word, left_n, right_n)."""
     per_side = c.select("window_start", "word", F.explode(F.array(
         F.struct(F.lit(LEFT).alias("side"), F.col("left_n").alias("n")),
         F.struct(F.lit(RIGHT).alias("side"), F.col("right_n").alias("n")))).alias("c")
