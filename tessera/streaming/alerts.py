@@ -7,7 +7,7 @@ alert or break one (by landing between p and t).  Every alert decision,
 though, depends only on the account's rows within 60 s before t.
 
 So the job keeps the de-duplicated transactions as its state, in a history
-table partitioned by hour, and for each micro-batch re-decides only the
+table partitioned by day, and for each micro-batch re-decides only the
 neighbourhood of the new rows: the new rows' minute buckets and the ones
 next to them, read with the two minutes before them for context.  Alerts
 are written as versions (active or withdrawn) keyed by txn_id, and an alert
@@ -29,7 +29,7 @@ from tessera.plans import transactions as TX
 from tessera.streaming.runner import StreamPaths, finish, has_data, latest_versions, start_batches
 
 MINUTE = 60
-HOUR = 3600
+DAY = 86400
 ALERT_DDL = ("txn_id bigint, account_id bigint, ts timestamp, amount double, small_txn_id bigint, "
              "small_amount double, active boolean")
 ALERT_COLUMNS = ["account_id", "txn_id", "ts", "amount", "small_txn_id", "small_amount"]
@@ -64,23 +64,40 @@ def alert_batch_processor(history: str, alerts: str,
     """The per-micro-batch step; idempotent for a replayed batch id."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # The micro-batch feeds several actions, so it is computed once and kept.
+        batch = batch.select("txn_id", "account_id", "ts", "amount").persist()
+        try:
+            step(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        staged = (batch.select("txn_id", "account_id", "ts", "amount")
-                  .withColumn("hour", _bucket("ts", HOUR)))
-        staged.write.mode("overwrite").partitionBy("hour").parquet(os.path.join(history, f"batch_id={batch_id}"))
-        new = spark.read.parquet(os.path.join(history, f"batch_id={batch_id}"))
+        staged = batch.withColumn("day", _bucket("ts", DAY))
+        # Range-cluster by (day, account) so each task writes one or two day folders.
+        parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+        this_batch = os.path.join(history, f"batch_id={batch_id}")
+        (staged.repartitionByRange(parts, "day", "account_id")
+         .write.mode("overwrite").partitionBy("day").parquet(this_batch))
+        new = batch
         minute = _bucket("ts", MINUTE)
-        keys = new.select("account_id", minute.alias("_m")).distinct().persist()
-        if keys.isEmpty():
-            keys.unpersist()
+        if not _has_earlier_batches(history, batch_id):
+            # Nothing arrived before: this batch is the whole history.
+            current = TX.small_then_large(new.select("txn_id", "account_id", "ts", "amount")) \
+                .withColumn("active", F.lit(True))
+            _write_alerts(spark, current, None, None, alerts, batch_id, alert_sink)
             return
+        keys = new.select("account_id", minute.alias("_m")).distinct()
         context = keys.select("account_id", F.explode(F.sequence(F.col("_m") - 2, F.col("_m") + 1)).alias("_m")) \
             .distinct()
         judged = keys.select("account_id", F.explode(F.sequence(F.col("_m") - 1, F.col("_m") + 1)).alias("_m")) \
             .distinct()
-        hours = [r[0] for r in context.select(F.floor(F.col("_m") * MINUTE / HOUR).cast("long"))
-                 .distinct().collect()]
-        rows = (spark.read.parquet(history).where(F.col("hour").isin(hours))
+        # One value per day the batch touches, so the list is bounded by the time span, not the row count.
+        days = [r[0] for r in context.select(F.floor(F.col("_m") * MINUTE / DAY).cast("long"))
+                .distinct().collect()]
+        if not days:
+            return
+        rows = (spark.read.parquet(history).where(F.col("day").isin(days))
                 .withColumn("_m", minute))
         rows = join_small(rows, context, ["account_id", "_m"], "left_semi")
         found = TX.small_then_large(rows.select("txn_id", "account_id", "ts", "amount"))
@@ -96,19 +113,39 @@ def alert_batch_processor(history: str, alerts: str,
         else:
             withdrawn = spark.createDataFrame([], ALERT_DDL)
             sent_before = None
-        version = current.select(*ALERT_DDL_COLUMNS).unionByName(
-            withdrawn.select(*ALERT_DDL_COLUMNS))
-        version.write.mode("overwrite").parquet(os.path.join(alerts, f"batch_id={batch_id}"))
-        keys.unpersist()
-        if alert_sink is not None:
-            fresh = spark.read.parquet(os.path.join(alerts, f"batch_id={batch_id}")).where("active")
-            if sent_before is not None:
-                fresh = fresh.join(sent_before, "txn_id", "left_anti")
-            alert_sink(fresh.select(*ALERT_COLUMNS), batch_id)
+        _write_alerts(spark, current, withdrawn, sent_before, alerts, batch_id, alert_sink)
 
     return process
 
 
+def _has_earlier_batches(folder: str, batch_id: int) -> bool:
+    from pyarrow import fs as pafs
+    path = folder if "://" in folder else f"file://{os.path.abspath(folder)}"
+    filesystem, base = pafs.FileSystem.from_uri(path)
+    if filesystem.get_file_info(base).type == pafs.FileType.NotFound:
+        return False
+    for entry in filesystem.get_file_info(pafs.FileSelector(base)):
+        name = entry.base_name
+        if name.startswith("batch_id=") and int(name.split("=", 1)[1]) < batch_id:
+            return True
+    return False
+
+
+def _write_alerts(spark: SparkSession, current: DataFrame, withdrawn: DataFrame | None,
+                  sent_before: DataFrame | None, alerts: str, batch_id: int,
+                  alert_sink: Callable[[DataFrame, int], None] | None) -> None:
+    """Write this batch's alert version and hand first-time alerts to the sink."""
+    version = current.select(*ALERT_DDL_COLUMNS)
+    if withdrawn is not None:
+        version = version.unionByName(withdrawn.select(*ALERT_DDL_COLUMNS))
+    version.write.mode("overwrite").parquet(os.path.join(alerts, f"batch_id={batch_id}"))
+    if alert_sink is not None:
+        fresh = spark.read.parquet(os.path.join(alerts, f"batch_id={batch_id}")).where("active")
+        if sent_before is not None:
+            fresh = fresh.join(sent_before, "txn_id", "left_anti")
+        alert_sink(fresh.select(*ALERT_COLUMNS), batch_id)
+
+
 
 def start_alerts(txns: DataFrame, paths: StreamPaths, alert_sink=None, trigger=None):
     history = os.path.join(paths.output, "history")
