@@ -5,8 +5,8 @@ A ``MergeableAggregate`` is written as four plain Python functions:
 buffer), ``merge`` (combine two buffers) and ``finish`` (buffer to result).
 ``aggregate_by_key`` runs it in two phases like Spark's own aggregates:
 each partition folds its rows into one buffer per key (map-side combine),
-then the partial buffers, at most one per key and partition, are shuffled
-by key and merged.  A hot key therefore costs one small buffer per partition.
+then the partial buffers, at most one per key and partition, are
+hash-partitioned by key and every partition merges its keys in one pass.  A hot key therefore costs one small buffer per partition.
 """
 
 from __future__ import annotations
@@ -74,16 +74,24 @@ def aggregate_by_key(df: DataFrame, keys: Sequence[str], value: str,
             rows = [(*k, b) for k, b in buffers.items()]
             yield pd.DataFrame(rows, columns=[*keys, "_buf"])
 
-    def final(pdf: pd.DataFrame) -> pd.DataFrame:
-        buf = agg.zero()
-        for b in pdf["_buf"]:
-            buf = agg.merge(buf, b)
-        head = pdf.iloc[:1][keys].reset_index(drop=True)
-        head[out] = [agg.finish(buf)]
-        return head
+    def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        merged: dict = {}
+        for pdf in batches:
+            for key, grp in _key_frame(pdf, keys):
+                key = key if isinstance(key, tuple) else (key,)
+                norm = tuple(None if pd.isna(k) else k for k in key)
+                buf = merged.get(norm, agg.zero())
+                for b in grp["_buf"]:
+                    buf = agg.merge(buf, b)
+                merged[norm] = buf
+        if merged:
+            rows = [(*k, agg.finish(b)) for k, b in merged.items()]
+            yield pd.DataFrame(rows, columns=[*keys, out])
 
     partials = df.select(*keys, value).mapInPandas(partial, partial_schema)
-    return partials.groupBy(*keys).applyInPandas(final, f"{key_ddl}, `{out}` {agg.result_type}")
+    # All partial buffers of a key meet in one partition; each partition then
+    # merges all of its keys in one pass.
+    return partials.repartition(*keys).mapInPandas(final, f"{key_ddl}, `{out}` {agg.result_type}")
 
 
 def register_count_aggregate(spark: SparkSession, name: str = "count_rows") -> str:
