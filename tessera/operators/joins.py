@@ -18,6 +18,41 @@ def _true(c: Column) -> Column:
     return F.coalesce(c, F.lit(False))
 
 
+def _pad(df: DataFrame) -> list[Column]:
+    return [F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields]
+
+
+def _all_present(df: DataFrame, cols: Sequence[str]) -> Column:
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & df[c].isNotNull()
+    return cond
+
+
+def full_join(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Full outer equi-join on (left, right) column pairs, skew-safe.
+
+    Built as an inner join plus each side's unmatched rows (anti joins):
+    adaptive execution can split a hot key in inner and anti joins, but not
+    in a full outer join.  Rows with a NULL key can never match, so they skip
+    the joins instead of all hashing to one partition.  ``left`` and
+    ``right`` must have disjoint column names.
+    """
+    cond = None
+    for lc, rc in pairs:
+        c = left[lc] == right[rc]
+        cond = c if cond is None else cond & c
+    lkeys, rkeys = [lc for lc, _ in pairs], [rc for _, rc in pairs]
+    l_ok, r_ok = _all_present(left, lkeys), _all_present(right, rkeys)
+    inner = left.join(right, cond, "inner")
+    left_alone = left.where(~l_ok).unionByName(left.where(l_ok).join(right, cond, "left_anti"))
+    right_alone = right.where(~r_ok).unionByName(right.where(r_ok).join(left, cond, "left_anti"))
+    cols = [*left.columns, *right.columns]
+    return (inner.select(*cols)
+            .unionByName(left_alone.select("*", *_pad(right)))
+            .unionByName(right_alone.select(*_pad(left), "*")))
+
+
 def any_key_join(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Inner join where any of the (left, right) column pairs is equal.
 
@@ -45,15 +80,18 @@ def any_key_full_join(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[s
     matched = any_key_join(left, right, pairs)
     lonely_left, lonely_right = left, right
     for lc, rc in pairs:
-        lonely_left = lonely_left.join(right.select(F.col(rc).alias("_k")).where(F.col("_k").isNotNull()),
-                                       F.col(lc) == F.col("_k"), "left_anti")
-        lonely_right = lonely_right.join(left.select(F.col(lc).alias("_k")).where(F.col("_k").isNotNull()),
-                                         F.col(rc) == F.col("_k"), "left_anti")
-    pad_right = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]
-    pad_left = [F.lit(None).cast(f.dataType).alias(f.name) for f in left.schema.fields]
+        lonely_left = _unmatched(lonely_left, lc, right, rc)
+        lonely_right = _unmatched(lonely_right, rc, left, lc)
     return (matched
-            .unionByName(lonely_left.select("*", *pad_right))
-            .unionByName(lonely_right.select(*pad_left, "*")))
+            .unionByName(lonely_left.select("*", *_pad(right)))
+            .unionByName(lonely_right.select(*_pad(left), "*")))
+
+
+def _unmatched(df: DataFrame, col: str, other: DataFrame, other_col: str) -> DataFrame:
+    """Rows of ``df`` whose ``col`` equals no ``other[other_col]``; NULLs skip the join."""
+    keys = other.select(F.col(other_col).alias("_k")).where(F.col("_k").isNotNull())
+    present = df[col].isNotNull()
+    return df.where(~present).unionByName(df.where(present).join(keys, F.col(col) == F.col("_k"), "left_anti"))
 
 
 def pairs_full_join(left: DataFrame, right: DataFrame, on: Sequence[tuple[str, str]],
@@ -67,11 +105,7 @@ def pairs_full_join(left: DataFrame, right: DataFrame, on: Sequence[tuple[str, s
                      *[F.col(lc).alias(f"_lk{i}") for i, (lc, _) in enumerate(on)])
     rm = right.select(F.struct(*right.columns).alias(right_name), F.lit(True).alias("_rp"),
                       *[F.col(rc).alias(f"_rk{i}") for i, (_, rc) in enumerate(on)])
-    cond = None
-    for i in range(len(on)):
-        c = F.col(f"_lk{i}") == F.col(f"_rk{i}")
-        cond = c if cond is None else cond & c
-    j = lm.join(rm, cond, "full")
+    j = full_join(lm, rm, [(f"_lk{i}", f"_rk{i}") for i in range(len(on))])
     return j.select(
         F.when(F.col("_lp"), F.col(left_name)).alias(left_name),
         F.when(F.col("_rp"), F.col(right_name)).alias(right_name))
@@ -93,11 +127,8 @@ def compare_side_by_side(left: DataFrame, right: DataFrame, left_keys: Sequence[
     ls, rs = suffixes
     lsel = suffix_columns(left.select(*left_keys, *left_values), ls)
     rsel = suffix_columns(right.select(*right_keys, *right_values), rs)
-    cond = None
-    for lk, rk in zip(left_keys, right_keys):
-        c = F.col(f"{lk}{ls}") == F.col(f"{rk}{rs}")
-        cond = c if cond is None else cond & c
-    return lsel.join(rsel, cond, "full").select(
+    pairs = [(f"{lk}{ls}", f"{rk}{rs}") for lk, rk in zip(left_keys, right_keys)]
+    return full_join(lsel, rsel, pairs).select(
         *[f"{k}{ls}" for k in left_keys], *[f"{k}{rs}" for k in right_keys],
         *[f"{v}{ls}" for v in left_values], *[f"{v}{rs}" for v in right_values])
 
@@ -110,5 +141,9 @@ def membership_flag(df: DataFrame, col: str, other: DataFrame, other_col: str, o
     """
     keys = (other.select(F.col(other_col).alias("_member")).where(F.col("_member").isNotNull())
             .distinct().withColumn("_hit", F.lit(True)))
-    return (df.join(keys, df[col] == keys["_member"], "left")
-            .withColumn(out, F.coalesce(F.col("_hit"), F.lit(False))).drop("_member", "_hit"))
+    present = df[col].isNotNull()
+    # A NULL key is never a member; those rows skip the join.
+    missing = df.where(~present).withColumn(out, F.lit(False))
+    joined = (df.where(present).join(keys, df[col] == keys["_member"], "left")
+              .withColumn(out, F.coalesce(F.col("_hit"), F.lit(False))).drop("_member", "_hit"))
+    return joined.unionByName(missing)

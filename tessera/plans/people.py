@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators.joins import (any_key_full_join, any_key_join, compare_side_by_side,
+from tessera.operators.joins import (any_key_full_join, any_key_join, compare_side_by_side, full_join,
                                      membership_flag, pairs_full_join)
 from tessera.sources.tables import read_table
 
@@ -69,8 +69,8 @@ def payroll_full_join(spark: SparkSession, folder: str) -> DataFrame:
     """Full outer join on name and age, both sides' keys kept."""
     p = _people(spark, folder).select(F.col("name").alias("p_name"), F.col("age").alias("p_age"), "record_id")
     s = _payroll(spark, folder).select(F.col("name").alias("s_name"), F.col("age").alias("s_age"), "salary")
-    cond = (p["p_name"] == s["s_name"]) & (p["p_age"] == s["s_age"])
-    return p.join(s, cond, "full").select("p_name", "p_age", "record_id", "s_name", "s_age", "salary")
+    return full_join(p, s, [("p_name", "s_name"), ("p_age", "s_age")]).select(
+        "p_name", "p_age", "record_id", "s_name", "s_age", "salary")
 
 
 PAYROLL_FULL_JOIN_SQL = """

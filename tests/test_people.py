@@ -64,3 +64,22 @@ def test_nested_fields(spark, odd):
             assert r.first_number == r.numbers[0]
         if r.friend_names:
             assert r.first_friend.name == r.friend_names[0]
+
+
+def test_full_joins_have_no_full_outer_operator(spark, sf001):
+    for job in (P.payroll_full_join, P.payroll_pairs_full, P.payroll_merge_defaults, P.compare_people_payroll):
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert "FullOuter" not in plan and "NestedLoop" not in plan, job.__name__
+
+
+def test_full_join_brute_force(spark):
+    from tessera.operators.joins import full_join
+    left = spark.createDataFrame([(1, "a"), (1, "b"), (None, "c"), (2, "d")], "lk int, lv string")
+    right = spark.createDataFrame([(1, "x"), (3, "y"), (None, "z"), (1, "w")], "rk int, rv string")
+    got = [tuple(r) for r in full_join(left, right, [("lk", "rk")]).collect()]
+    L, R = left.collect(), right.collect()
+    want = [(a.lk, a.lv, b.rk, b.rv) for a in L for b in R if a.lk is not None and a.lk == b.rk]
+    want += [(a.lk, a.lv, None, None) for a in L if not any(a.lk is not None and a.lk == b.rk for b in R)]
+    want += [(None, None, b.rk, b.rv) for b in R if not any(b.rk is not None and a.lk == b.rk for a in L)]
+    key = lambda t: tuple((x is None, x) for x in t)
+    assert sorted(got, key=key) == sorted(want, key=key)
