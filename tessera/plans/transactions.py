@@ -160,19 +160,44 @@ FROM (SELECT DISTINCT txn_id, amount, ts FROM transactions)
 """
 
 
-def largest(txns: DataFrame, k: int = 100) -> DataFrame:
-    """The k largest transactions by amount, ties broken by txn_id."""
-    order = [F.col("amount").desc(), F.col("txn_id").asc()]
-    top = txns.where(F.col("amount").isNotNull()).select("txn_id", "account_id", "ts", "amount") \
-        .orderBy(*order).limit(k)
+# Candidate rows taken before de-duplicating: start at 2k, widen 8x, at most this many.
+TOP_CANDIDATES_MAX = 16_000
+
+
+def _top_order():
+    return [F.col("amount").desc(), F.col("txn_id").asc()]
+
+
+def _ranked(top: DataFrame, k: int) -> DataFrame:
+    top = top.orderBy(*_top_order()).limit(k)
     # At most k rows remain, so one ordered window over them is cheap.
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+    return top.select(F.row_number().over(Window.orderBy(*_top_order())).cast("int").alias("rank"),
                       "txn_id", "account_id", "ts", "amount")
 
 
+def largest(txns: DataFrame, k: int = 100) -> DataFrame:
+    """The k largest distinct transactions by amount, ties broken by txn_id.
+
+    Copies of a transaction are equal rows, so they sit next to each other in
+    the order.  The top m rows (each partition keeps its own top m; no full
+    shuffle) are therefore enough as soon as they hold k distinct txn_ids.
+    m starts at 2k and widens a few times; if copies still crowd the top, the
+    whole table is de-duplicated first (a map-side-combined aggregate).
+    """
+    base = txns.where(F.col("amount").isNotNull()).select("txn_id", "account_id", "ts", "amount")
+    m = 2 * k
+    while m <= TOP_CANDIDATES_MAX:
+        candidates = base.orderBy(*_top_order()).limit(m).checkpoint(eager=True)
+        distinct = candidates.dropDuplicates(["txn_id"])
+        if candidates.count() < m or distinct.count() >= k:
+            return _ranked(distinct, k)
+        m *= 8
+    return _ranked(once_per_txn(base), k)
+
+
 def largest_transactions(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     """The 100 largest transactions by amount."""
-    return largest(once_per_txn(transactions(spark, folder)), k)
+    return largest(transactions(spark, folder), k)
 
 
 LARGEST_TRANSACTIONS_SQL = """

@@ -97,3 +97,15 @@ def test_delivery_round_trip(spark, odd, tmp_path):
     assert Counter(tuple(r) for r in got.collect()) == Counter(_rows(spark, odd))
     files = [f for f in os.listdir(target) if f.startswith("part-")]
     assert files and not [f for f in os.listdir(target) if f.startswith(".tmp")]
+
+
+def test_largest_with_crowding_copies(spark):
+    # Made-up rows: the top amounts are dominated by copies of a few transactions.
+    import datetime as dt
+    t0 = dt.datetime(2026, 3, 2)
+    rows = [(1, 1, t0, 999.0, t0)] * 500 + [(2, 1, t0, 998.0, t0)] * 300
+    rows += [(10 + i, 2, t0, float(i), t0) for i in range(50)] + [(99, 3, t0, None, t0)]
+    df = spark.createDataFrame(rows, "txn_id long, account_id long, ts timestamp, amount double, ingest_ts timestamp")
+    got = [(r.rank, r.txn_id) for r in TX.largest(df, 5).collect()]
+    assert sorted(got) == [(1, 1), (2, 2), (3, 59), (4, 58), (5, 57)]
+    assert TX.largest(df, 100).count() == 52
