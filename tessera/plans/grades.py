@@ -456,3 +456,41 @@ def fixed_size_batches(spark: SparkSession, folder: str, n: int = 10_000) -> Dat
 FIXED_SIZE_BATCHES_SQL = """
 SELECT seq, CAST((row_number() OVER (ORDER BY seq) - 1) // 10000 AS BIGINT) AS batch_id FROM grades
 """
+
+
+# ------------------------------------------------------ SQL over views
+
+COURSE_TOTALS_SQL = """
+SELECT course, count(*) AS n_rows, count(grade) AS n, sum(grade) AS total, avg(grade) AS mean
+FROM {view} GROUP BY course
+"""
+
+
+def course_totals_sql(spark: SparkSession, folder: str, view: str = "grades_by_course") -> DataFrame:
+    """Per-course totals written as SQL text over a global view of the grades.
+
+    A global view is visible to every session of the application (under the
+    ``global_temp`` database), so other sessions can run the same SQL.
+    """
+    _grades(spark, folder).createOrReplaceGlobalTempView(view)
+    return spark.sql(COURSE_TOTALS_SQL.format(view=f"global_temp.{view}"))
+
+
+COURSE_TOTALS_ORACLE_SQL = COURSE_TOTALS_SQL.format(view="grades")
+
+
+def grade_subtotals_by_union(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (student, course) totals followed by per-student subtotal rows whose
+    course is NULL, built as a union of two aggregates over one input."""
+    g = _grades(spark, folder)
+    detail = g.groupBy("student", "course").agg(F.sum("grade").alias("total"), F.count("grade").alias("n"))
+    per_student = g.groupBy("student").agg(F.sum("grade").alias("total"), F.count("grade").alias("n")) \
+        .select("student", F.lit(None).cast("int").alias("course"), "total", "n")
+    return detail.select("student", "course", "total", "n").unionByName(per_student)
+
+
+GRADE_SUBTOTALS_BY_UNION_SQL = """
+SELECT student, course, sum(grade) AS total, count(grade) AS n FROM grades GROUP BY student, course
+UNION ALL
+SELECT student, CAST(NULL AS INTEGER), sum(grade), count(grade) FROM grades GROUP BY student
+"""

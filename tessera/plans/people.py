@@ -125,6 +125,15 @@ def payroll_pairs_full(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.select(name.alias("name"), "person", "pay")
 
 
+def payroll_pairs_inner(spark: SparkSession, folder: str) -> DataFrame:
+    """People and payroll rows matched on name, each side as a whole record."""
+    p = _people(spark, folder).select("record_id", "name", "age", "email")
+    s = _payroll(spark, folder).select("name", "age", "salary", "email")
+    ps = p.select(F.struct(*p.columns).alias("person"), F.col("name").alias("_pn"))
+    ss = s.select(F.struct(*s.columns).alias("pay"), F.col("name").alias("_sn"))
+    return ps.join(ss, F.col("_pn") == F.col("_sn"), "inner").select(F.col("_pn").alias("name"), "person", "pay")
+
+
 def payroll_merge_defaults(spark: SparkSession, folder: str, missing: int = -1) -> DataFrame:
     """Merge ages and salaries by name; -1 stands for the missing side."""
     p = _people(spark, folder).select("name", "age")

@@ -94,3 +94,12 @@ def test_batches_laws(spark):
     assert fixed_size_batches_of(empty, "v", 10).count() == 0
     with pytest.raises(ValueError):
         fixed_size_batches_of(df, "v", 0)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_sql_view_and_union_jobs(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same(G.course_totals_sql(spark, folder), folder, G.COURSE_TOTALS_ORACLE_SQL)
+    assert_same(G.grade_subtotals_by_union(spark, folder), folder, G.GRADE_SUBTOTALS_BY_UNION_SQL)
+    other = spark.newSession()
+    assert other.table("global_temp.grades_by_course").count() > 0

@@ -1,4 +1,5 @@
 import json
+from collections import Counter
 
 import pytest
 
@@ -83,3 +84,12 @@ def test_full_join_brute_force(spark):
     want += [(None, None, b.rk, b.rv) for b in R if not any(b.rk is not None and a.lk == b.rk for a in L)]
     key = lambda t: tuple((x is None, x) for x in t)
     assert sorted(got, key=key) == sorted(want, key=key)
+
+
+def test_pairs_inner_brute_force(spark, odd):
+    people = spark.read.parquet(f"{odd}/people.parquet").collect()
+    payroll = spark.read.parquet(f"{odd}/payroll.parquet").collect()
+    want = Counter((p.record_id, s.salary, s.age) for p in people for s in payroll
+                   if p.name is not None and p.name == s.name)
+    got = Counter((r.person.record_id, r.pay.salary, r.pay.age) for r in P.payroll_pairs_inner(spark, odd).collect())
+    assert got == want
