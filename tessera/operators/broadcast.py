@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import checkpoint_root
+
 # Largest number of rows broadcast to every executor.
 BROADCAST_ROW_LIMIT = 200_000
 
@@ -20,6 +22,7 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     side is not shuffled; beyond it the join is left to Spark (sort-merge,
     with adaptive skew splitting).
     """
+    checkpoint_root(small.sparkSession)
     small = small.checkpoint(eager=True)
     if small.limit(row_limit + 1).count() <= row_limit:
         small = F.broadcast(small)

@@ -28,6 +28,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.session import checkpoint_root
+
 # Rows per segment when a unique sequence number cuts the order into blocks.
 SEQUENCE_BLOCK = 1 << 16
 
@@ -189,6 +191,7 @@ def global_positions(df: DataFrame, order: Sequence[Column], out: str,
     spark = df.sparkSession
     n = ranges or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     ranged = df.repartitionByRange(n, *order).withColumn("_r", F.spark_partition_id())
+    checkpoint_root(spark)
     ranged = ranged.checkpoint(eager=True)
     sizes = ranged.groupBy("_r").agg(F.count(F.lit(1)).alias("_c"))
     offsets = sizes.select(

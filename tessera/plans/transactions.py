@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tessera.operators.ordered import global_positions, ordered_scan, time_bucket
 from tessera.operators.sampling import bernoulli_sample, poisson_sample, split_column
 from tessera.operators.sinks import deliver_partitions
-from tessera.session import job_folder
+from tessera.session import checkpoint_root, job_folder
 from tessera.sources.tables import read_table
 
 SMALL_BELOW = 1.00
@@ -124,7 +124,8 @@ FROM (SELECT DISTINCT txn_id, account_id, ts, amount FROM transactions)
 def approx_distinct_accounts(spark: SparkSession, folder: str, rsd: float = 0.05) -> DataFrame:
     """Per UTC day: exact row count and an estimate of distinct accounts."""
     t = transactions(spark, folder)
-    return t.groupBy(F.date_trunc("day", "ts").alias("day_start")).agg(
+    # Epoch-aligned one-day windows are UTC days whatever the session time zone.
+    return t.groupBy(F.window("ts", "1 day").start.alias("day_start")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.approx_count_distinct("account_id", rsd).alias("approx_accounts"))
 
 
@@ -185,6 +186,7 @@ def largest(txns: DataFrame, k: int = 100) -> DataFrame:
     whole table is de-duplicated first (a map-side-combined aggregate).
     """
     base = txns.where(F.col("amount").isNotNull()).select("txn_id", "account_id", "ts", "amount")
+    checkpoint_root(txns.sparkSession)
     m = 2 * k
     while m <= TOP_CANDIDATES_MAX:
         candidates = base.orderBy(*_top_order()).limit(m).checkpoint(eager=True)
