@@ -16,13 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import window_start
-from tessera.operators.broadcast import join_small
 from tessera.plans import feed as FD
 from tessera.plans import transactions as TX
 from tessera.sources.tables import read_table_stream
 from tessera.sources.topics import decode_records, to_topic_records
 from tessera.streaming.runner import (StreamPaths, finish, latest_versions, read_appended, start_append,
-                                      start_batches, start_versions, write_version)
+                                      start_versions)
 
 
 def feed_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
