@@ -14,7 +14,10 @@ block of sequence numbers or a time bucket.  Work happens in three steps:
    already partitioned, so the large side is not shuffled again.
 
 A segment expression must never decrease along the order within a key;
-``segment_order`` orders the segment values the same way.
+``segment_order`` orders the segment values the same way.  A block of a
+unique sequence number bounds a segment's size by construction; for other
+orders ``range_segments`` cuts the order by sampled ranges, so no segment
+can grow large whatever the distribution of keys and timestamps.
 
 ``global_positions`` numbers rows in one total order with no key at all,
 using range partitions in place of segments.
@@ -177,6 +180,26 @@ def ordered_scan(
     return joined.withColumns(out).drop(*internal)
 
 
+def range_segments(df: DataFrame, keys: Sequence[str], order: Sequence[Column], out: str = "_seg",
+                   ranges: int | None = None) -> DataFrame:
+    """Add ``out``: a segment id cutting the (keys, order) sequence into
+    contiguous runs of about equal size.
+
+    Range partitioning samples the whole composite key, so a hot key, a hot
+    time bucket or a long run of equal timestamps is split like any other
+    stretch of rows (the order must be total).  Segment ids rise along the
+    order.  The cut rows are checkpointed, so every later use sees the same
+    bounds.  Use ``F.col(out)`` as the segment and its ascending order as the
+    segment order of ``ordered_scan``.
+    """
+    spark = df.sparkSession
+    n = ranges or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    sort = [F.col(k).asc_nulls_first() for k in keys] + list(order)
+    cut = df.repartitionByRange(n, *sort).withColumn(out, F.spark_partition_id().cast("long"))
+    checkpoint_root(spark)
+    return cut.checkpoint(eager=True)
+
+
 def global_positions(df: DataFrame, order: Sequence[Column], out: str,
                      ranges: int | None = None) -> DataFrame:
     """Number rows 1..N in one total order without a single-partition window.

@@ -18,14 +18,12 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import tokens, window_start
 from tessera.operators.broadcast import join_small
-from tessera.operators.ordered import ordered_scan, time_bucket
+from tessera.operators.ordered import ordered_scan, range_segments, time_bucket
 from tessera.sources.tables import read_table
 
 LEFT, RIGHT = 1, 2
 WINDOW_SECONDS = 5
 UNION_WINDOW_SECONDS = 10
-# Time bucket (seconds) that cuts a word's token order into segments.
-TOKEN_SEGMENT_SECONDS = 60
 
 
 def feed_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,6 +68,16 @@ tokens AS (
 WORD_COUNT_TOTALS_SQL = _TOKENS_SQL + "SELECT word, count(*) AS n FROM tokens GROUP BY word"
 
 
+def _token_order():
+    return [F.col("ts").asc(), F.col("seq").asc(), F.col("pos").asc()]
+
+
+def _token_segments(toks: DataFrame) -> DataFrame:
+    """Token rows with a segment id cutting each word's (ts, seq, pos) order
+    into runs of bounded size, so a very common word spreads over many tasks."""
+    return range_segments(toks.select("seq", "ts", "side", "pos", "word"), ["word"], _token_order())
+
+
 def running_word_counts(lines: DataFrame) -> DataFrame:
     return running_counts_of_tokens(token_rows(once_per_seq(lines)))
 
@@ -77,8 +85,8 @@ def running_word_counts(lines: DataFrame) -> DataFrame:
 def running_counts_of_tokens(toks: DataFrame) -> DataFrame:
     """Running count of each word over token rows in (ts, seq, pos) order."""
     return ordered_scan(
-        toks, ["word"], order=[F.col("ts"), F.col("seq"), F.col("pos")],
-        segments={"_t": time_bucket("ts", TOKEN_SEGMENT_SECONDS)}, segment_order=[F.col("_t")],
+        _token_segments(toks), ["word"], order=_token_order(),
+        segments={"_t": F.col("_seg")}, segment_order=[F.col("_t")],
         position="n").select("seq", "pos", "word", "n")
 
 
@@ -328,8 +336,8 @@ def running_side_counts(lines: DataFrame) -> DataFrame:
 def running_side_counts_of_tokens(toks: DataFrame) -> DataFrame:
     """Per token, its word's running count on each side in (ts, seq, pos) order."""
     s = ordered_scan(
-        toks, ["word"], order=[F.col("ts"), F.col("seq"), F.col("pos")],
-        segments={"_t": time_bucket("ts", TOKEN_SEGMENT_SECONDS)}, segment_order=[F.col("_t")],
+        _token_segments(toks), ["word"], order=_token_order(),
+        segments={"_t": F.col("_seg")}, segment_order=[F.col("_t")],
         cumulative={"left_n": (F.col("side") == LEFT).cast("long"),
                     "right_n": (F.col("side") == RIGHT).cast("long")})
     return s.select("seq", "pos", "word", "side", "left_n", "right_n")

@@ -8,7 +8,7 @@ same id), account_id (one account may hold a large share of all rows), ts,
 amount (may be NULL or negative), ingest_ts (arrival time).
 
 Per-account ordered values never use a window over a whole account: the
-account's order is cut into time buckets (see ``tessera.operators.ordered``).
+account's order is cut into sampled ranges (see ``tessera.operators.ordered``).
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.ordered import global_positions, ordered_scan, time_bucket
+from tessera.operators.ordered import global_positions, ordered_scan, range_segments
 from tessera.operators.sampling import bernoulli_sample, poisson_sample, split_column
 from tessera.operators.sinks import deliver_partitions
 from tessera.session import checkpoint_root, job_folder
@@ -25,8 +25,6 @@ from tessera.sources.tables import read_table
 SMALL_BELOW = 1.00
 LARGE_ABOVE = 500.00
 ALERT_WITHIN_SECONDS = 60
-# Time bucket (seconds) that cuts an account's transaction order into segments.
-ACCOUNT_SEGMENT_SECONDS = 60
 COLUMNS = ["txn_id", "account_id", "ts", "amount", "ingest_ts"]
 
 
@@ -39,6 +37,16 @@ def once_per_txn(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["txn_id"])
 
 
+def _account_order():
+    return [F.col("ts").asc(), F.col("txn_id").asc()]
+
+
+def _account_segments(txns: DataFrame) -> DataFrame:
+    """Transactions with a segment id cutting each account's (ts, txn_id)
+    order into runs of bounded size (see ``range_segments``)."""
+    return range_segments(txns.select("txn_id", "account_id", "ts", "amount"), ["account_id"], _account_order())
+
+
 # ----------------------------------------------------------------- alerts
 
 def small_then_large(txns: DataFrame, small_below: float = SMALL_BELOW, large_above: float = LARGE_ABOVE,
@@ -50,9 +58,8 @@ def small_then_large(txns: DataFrame, small_below: float = SMALL_BELOW, large_ab
     nor large but still separates its neighbours.
     """
     s = ordered_scan(
-        txns.select("txn_id", "account_id", "ts", "amount"), ["account_id"],
-        order=[F.col("ts"), F.col("txn_id")],
-        segments={"_t": time_bucket("ts", ACCOUNT_SEGMENT_SECONDS)}, segment_order=[F.col("_t")],
+        _account_segments(txns), ["account_id"], order=_account_order(),
+        segments={"_t": F.col("_seg")}, segment_order=[F.col("_t")],
         lag={"_pa": "amount", "_pts": "ts", "_pid": "txn_id"})
     gap = F.unix_micros("ts") - F.unix_micros("_pts")
     alert = (F.col("_pa") < small_below) & (F.col("amount") > large_above) & (gap < within_seconds * 1_000_000)
@@ -101,9 +108,8 @@ FROM (SELECT DISTINCT txn_id, account_id, ts, amount FROM transactions) GROUP BY
 
 def running_balance(txns: DataFrame) -> DataFrame:
     s = ordered_scan(
-        txns.select("txn_id", "account_id", "ts", "amount"), ["account_id"],
-        order=[F.col("ts"), F.col("txn_id")],
-        segments={"_t": time_bucket("ts", ACCOUNT_SEGMENT_SECONDS)}, segment_order=[F.col("_t")],
+        _account_segments(txns), ["account_id"], order=_account_order(),
+        segments={"_t": F.col("_seg")}, segment_order=[F.col("_t")],
         cumulative={"running_total": F.col("amount")})
     return s.select("txn_id", "account_id", "ts", "amount", F.col("running_total").cast("double"))
 
