@@ -23,7 +23,7 @@ def _rows(seed):
     return rows
 
 
-def _reference(df):
+def _plain_windows(df):
     w = Window.partitionBy("k").orderBy("ts", "seq")
     whole = Window.partitionBy("k")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -53,7 +53,7 @@ def test_ordered_scan_equals_windows(spark, how, seed):
                        key_size="size", key_last={"last": "v"})
     cols = ["seq", "prev", "next", "cum", "rem", "pos", "size", "last"]
     assert sorted(tuple(r) for r in got.select(*cols).collect()) == \
-        sorted(tuple(r) for r in _reference(df).select(*cols).collect())
+        sorted(tuple(r) for r in _plain_windows(df).select(*cols).collect())
     if how == "ranges":
         assert src.where(F.col("k") == "hot").select("_seg").distinct().count() > 1
 

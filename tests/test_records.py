@@ -192,6 +192,7 @@ def test_shared_chars_brute_force(spark, odd):
 
 
 def test_json_unwrap_fixture_lines(spark):
+    # Landed lines made up for the test, including broken JSON on purpose.
     a = '{"key":"content"}'
     b = '{"key1":"content1","key2":"content2"}'
     q = lambda s: '"' + s.replace('"', '\\"') + '"'
