@@ -22,6 +22,8 @@ _DEFAULTS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Commit state as a changelog between snapshots: cheaper micro-batch commits.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -42,8 +44,9 @@ def build_session(master: str | None = None, app_name: str = "tessera",
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the settings a job needs to a session someone else built."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                   _DEFAULTS["spark.sql.streaming.stateStore.providerClass"])
+    for key in ("spark.sql.streaming.stateStore.providerClass",
+                "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"):
+        spark.conf.set(key, _DEFAULTS[key])
     checkpoint_root(spark)
     return spark
 

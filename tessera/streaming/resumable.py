@@ -37,9 +37,11 @@ def stop_after(query, batches: int, timeout_s: float = 600.0) -> int:
 
 def resumable_word_window_count(spark: SparkSession, folder: str, paths: StreamPaths,
                                 stop_after_batches: int = 1, max_files: int = 1) -> DataFrame:
-    """Run the job, cancel it after some batches, restart it from its
-    checkpoint until all input is read, and return the counts in the output."""
+    """Run the job with at most ``max_files`` new files per batch, cancel it
+    after some batches, restart it from its checkpoint (reading the rest
+    without a per-batch cap) until all input is read, and return the counts
+    in the output."""
     query = start_word_counts(spark, folder, paths, EVERY_10_SECONDS, max_files)
     stop_after(query, stop_after_batches)
-    finish(start_word_counts(spark, folder, paths, AVAILABLE_NOW, max_files))
+    finish(start_word_counts(spark, folder, paths, AVAILABLE_NOW))
     return word_counts_view(spark, paths)
