@@ -181,7 +181,7 @@ SELECT window_start, word, n, 100.0 * n / sum(n) OVER (PARTITION BY window_start
 
 def line_lengths(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct line with its length in code points."""
-    lines = once_per_seq(feed_lines(spark, folder)).where(F.col("line").isNotNull())
+    lines = once_per_seq(feed_lines(spark, folder).where(F.col("line").isNotNull()))
     return lines.select("seq", "line", F.length("line").alias("length"))
 
 
@@ -197,7 +197,8 @@ def concat_windows(lines: DataFrame, seconds: int) -> DataFrame:
 
 def window_line_lists(lines: DataFrame, seconds: int) -> DataFrame:
     """Per window: its non-NULL lines as (ts, seq, line) and their total length."""
-    kept = once_per_seq(lines).where(F.col("line").isNotNull())
+    # Copies share their line, so dropping NULL lines first is the same and reaches the scan.
+    kept = once_per_seq(lines.where(F.col("line").isNotNull()))
     return kept.groupBy(window_start("ts", seconds).alias("window_start")).agg(
         F.collect_list(F.struct("ts", "seq", "line")).alias("lines"),
         F.sum(F.length("line")).cast("long").alias("total_length"))
@@ -241,7 +242,7 @@ FEED_UNION_ALL_SQL = "SELECT DISTINCT seq, ts, side, line FROM feed_lines WHERE
 
 def line_text_predicates(spark: SparkSession, folder: str) -> DataFrame:
     """Literal, wildcard and pattern tests, substrings, lengths and concatenation."""
-    lines = once_per_seq(feed_lines(spark, folder)).where(F.col("line").isNotNull())
+    lines = once_per_seq(feed_lines(spark, folder).where(F.col("line").isNotNull()))
     line = F.col("line")
     return lines.select(
         "seq",

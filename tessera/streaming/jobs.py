@@ -48,7 +48,7 @@ LINE_LENGTHS_DDL = "seq bigint, line string, length int"
 
 
 def start_line_lengths(lines: DataFrame, paths: StreamPaths, trigger=None):
-    kept = FD.once_per_seq(lines).where(F.col("line").isNotNull())
+    kept = FD.once_per_seq(lines.where(F.col("line").isNotNull()))
     return start_append(kept.select("seq", "line", F.length("line").alias("length")), paths, trigger)
 
 
@@ -82,7 +82,7 @@ WORD_COUNTS_DDL = "window_start timestamp, word string, n bigint"
 def start_word_window_counts(lines: DataFrame, paths: StreamPaths, trigger=None, seconds=FD.WINDOW_SECONDS):
     counts = FD.token_rows(FD.once_per_seq(lines)).groupBy(
         window_start("ts", seconds).alias("window_start"), "word").agg(F.count(F.lit(1)).alias("n"))
-    return start_versions(counts, paths, trigger)
+    return start_versions(counts, paths, trigger, keys=["window_start", "word"])
 
 
 def word_counts_view(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -123,7 +123,7 @@ def start_window_side_counts(left: DataFrame, right: DataFrame, paths: StreamPat
     toks = FD.token_rows(FD.once_per_seq(left.unionByName(right)))
     counts = toks.groupBy(window_start("ts", seconds).alias("window_start"), "word").agg(
         F.count_if(F.col("side") == FD.LEFT).alias("left_n"), F.count_if(F.col("side") == FD.RIGHT).alias("right_n"))
-    return start_versions(counts, paths, trigger)
+    return start_versions(counts, paths, trigger, keys=["window_start", "word"])
 
 
 def _side_counts(spark, folder, paths, trigger, max_files, derive):
@@ -149,7 +149,7 @@ LINE_LISTS_DDL = ("window_start timestamp, lines array<struct<ts:timestamp,seq:b
 
 
 def start_window_lines(lines: DataFrame, paths: StreamPaths, seconds: int, trigger=None):
-    return start_versions(FD.window_line_lists(lines, seconds), paths, trigger)
+    return start_versions(FD.window_line_lists(lines, seconds), paths, trigger, keys=["window_start"])
 
 
 def line_window_concat_stream(spark, folder, paths=None, trigger=None, max_files=None) -> DataFrame:
@@ -245,7 +245,7 @@ def account_window_totals_stream(spark, folder, paths=None, trigger=None, max_fi
     """Hourly per-account totals maintained by a stream."""
     return _run(spark, "account_window_totals",
                 lambda p: start_versions(TX.window_totals(TX.once_per_txn(txn_stream(spark, folder, max_files))),
-                                         p, trigger),
+                                         p, trigger, keys=["account_id", "window_start"]),
                 lambda p: latest_versions(spark, p.output, ["account_id", "window_start"], TOTALS_DDL), paths)
 
 

@@ -50,14 +50,26 @@ def write_version(batch: DataFrame, batch_id: int, output: str) -> None:
     batch.write.mode("overwrite").parquet(os.path.join(output, f"batch_id={batch_id}"))
 
 
+# Versioned outputs get a snapshot of the current result every this many batches.
+COMPACT_EVERY = 50
+
+
 def start_versions(df: DataFrame, paths: StreamPaths, trigger: dict | None = None,
                    name: str | None = None,
-                   on_batch: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
-    """Run an aggregate in update mode; every micro-batch's changed rows become a version."""
+                   on_batch: Callable[[DataFrame, int], None] | None = None,
+                   keys: Sequence[str] | None = None, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    """Run an aggregate in update mode; every micro-batch's changed rows become a version.
+
+    With ``keys``, every ``compact_every`` batches the current result is also
+    written as a snapshot, so reading it never has to go through more than
+    ``compact_every`` versions.
+    """
     output = paths.output
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_version(batch, batch_id, output)
+        if keys and compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact_versions(batch.sparkSession, output, keys, batch_id)
         if on_batch is not None:
             on_batch(batch, batch_id)
 
@@ -86,6 +98,57 @@ def finish(query: StreamingQuery) -> None:
         raise RuntimeError(f"stream job failed: {exc}")
 
 
+def snapshot_folder(output: str) -> str:
+    return output.rstrip("/") + "_snapshots"
+
+
+def _latest_snapshot(output: str, upto: int | None = None) -> int | None:
+    """Batch id covered by the newest complete snapshot (at most ``upto``)."""
+    from pyarrow import fs as pafs
+    folder = snapshot_folder(output)
+    filesystem, base = pafs.FileSystem.from_uri(folder if "://" in folder else f"file://{os.path.abspath(folder)}")
+    if filesystem.get_file_info(base).type == pafs.FileType.NotFound:
+        return None
+    best = None
+    for entry in filesystem.get_file_info(pafs.FileSelector(base)):
+        if not entry.base_name.startswith("upto="):
+            continue
+        n = int(entry.base_name.split("=", 1)[1])
+        done = filesystem.get_file_info(f"{entry.path}/_SUCCESS").type == pafs.FileType.File
+        if done and (upto is None or n <= upto) and (best is None or n > best):
+            best = n
+    return best
+
+
+def _versions_from(spark: SparkSession, output: str, upto: int | None = None) -> DataFrame:
+    """Snapshot rows (as version N) plus the versions written after snapshot N."""
+    versions = spark.read.parquet(output)
+    if upto is not None:
+        versions = versions.where(F.col("batch_id") <= upto)
+    snap = _latest_snapshot(output, upto)
+    if snap is None:
+        return versions
+    base = spark.read.parquet(f"{snapshot_folder(output)}/upto={snap}").withColumn("batch_id", F.lit(snap))
+    return base.unionByName(versions.where(F.col("batch_id") > snap))
+
+
+def _newest_per_key(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = [c for c in versions.columns if c not in (*keys, "batch_id")]
+    newest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    return newest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
+
+
+def compact_versions(spark: SparkSession, output: str, keys: Sequence[str], upto: int) -> None:
+    """Write the result as of batch ``upto`` as a snapshot.
+
+    Later reads start from the newest complete snapshot and skip older version
+    folders by partition pruning.  Nothing is deleted; a replayed batch
+    rewrites the same snapshot.
+    """
+    current = _newest_per_key(_versions_from(spark, output, upto), keys)
+    current.write.mode("overwrite").parquet(f"{snapshot_folder(output)}/upto={upto}")
+
+
 def latest_versions(spark: SparkSession, output: str, keys: Sequence[str],
                     schema: str | None = None) -> DataFrame:
     """The current result of a versioned output: the newest row of every key."""
@@ -93,10 +156,7 @@ def latest_versions(spark: SparkSession, output: str, keys: Sequence[str],
         if schema is None:
             raise FileNotFoundError(output)
         return spark.createDataFrame([], schema)
-    versions = spark.read.parquet(output)
-    values = [c for c in versions.columns if c not in (*keys, "batch_id")]
-    newest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return newest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
+    return _newest_per_key(_versions_from(spark, output), keys)
 
 
 def read_appended(spark: SparkSession, output: str, schema: str | None = None) -> DataFrame:

@@ -6,6 +6,8 @@ from collections import Counter
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from tessera.plans import feed as FD
 from tessera.plans import records as R
 from tessera.plans import transactions as TX
@@ -135,3 +137,16 @@ def test_alerts_sent_once_and_late_rows_withdraw(spark, tmp_path):
     assert sorted(r.txn_id for r in got.collect()) == [4]
     sent_ids = [r.txn_id for r in spark.read.parquet(sent).collect()]
     assert sorted(sent_ids) == [2, 4]
+
+
+def test_versions_with_snapshots(spark, staged, tmp_path):
+    from tessera.streaming import runner
+    src, files = _feed(staged, tmp_path, "feed_lines", CHUNKS)
+    paths = StreamPaths.under(str(tmp_path / "job"))
+    lines = J.feed_stream(spark, str(src), max_files=1)
+    counts = FD.token_rows(FD.once_per_seq(lines)).groupBy(
+        FD.window_start("ts", 5).alias("window_start"), "word").agg(F.count(F.lit(1)).alias("n"))
+    runner.finish(runner.start_versions(counts, paths, keys=["window_start", "word"], compact_every=2))
+    assert os.path.isdir(runner.snapshot_folder(paths.output) + "/upto=2")
+    got = runner.latest_versions(spark, paths.output, ["window_start", "word"])
+    assert bag(got) == bag(FD.word_window_count(spark, str(src)))
