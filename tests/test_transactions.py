@@ -109,3 +109,19 @@ def test_largest_with_crowding_copies(spark):
     got = [(r.rank, r.txn_id) for r in TX.largest(df, 5).collect()]
     assert sorted(got) == [(1, 1), (2, 2), (3, 59), (4, 58), (5, 57)]
     assert TX.largest(df, 100).count() == 52
+
+
+def test_side_effects_run_on_workers(spark, odd):
+    from tessera.operators.sinks import for_each_partition, for_each_row
+    df = spark.read.parquet(f"{odd}/transactions.parquet").repartition(5)
+    rows = spark.sparkContext.accumulator(0)
+    parts = spark.sparkContext.accumulator(0)
+    for_each_row(df, lambda r: rows.add(1))
+
+    def count_partition(it):
+        n = sum(1 for _ in it)
+        if n:
+            parts.add(1)
+
+    for_each_partition(df, count_partition)
+    assert rows.value == df.count() and 1 <= parts.value <= 5
