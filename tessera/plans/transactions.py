@@ -81,6 +81,36 @@ FROM l WHERE pa < 1.0 AND amount > 500.0 AND epoch_us(ts) - epoch_us(pts) < 6000
 """
 
 
+def arrival_order(txns: DataFrame, small_below: float = SMALL_BELOW, large_above: float = LARGE_ABOVE,
+                  within_seconds: int = ALERT_WITHIN_SECONDS) -> DataFrame:
+    """Alerts of the keyed state machine, in closed form: per account, in
+    arrival order (ingest_ts, txn_id), a transaction above ``large_above``
+    directly after one below ``small_below`` that arrived less than
+    ``within_seconds`` earlier."""
+    order = [F.col("ingest_ts").asc(), F.col("txn_id").asc()]
+    cut = range_segments(txns.select("txn_id", "account_id", "ts", "amount", "ingest_ts"), ["account_id"], order)
+    s = ordered_scan(cut, ["account_id"], order=order, segments={"_t": F.col("_seg")}, segment_order=[F.col("_t")],
+                     lag={"_pa": "amount", "_parr": "ingest_ts", "_pid": "txn_id"})
+    gap = F.unix_micros("ingest_ts") - F.unix_micros("_parr")
+    alert = (F.col("_pa") < small_below) & (F.col("amount") > large_above) & (gap < within_seconds * 1_000_000)
+    return s.where(alert).select("account_id", "txn_id", "ts", "amount",
+                                 F.col("_pid").alias("small_txn_id"), F.col("_pa").alias("small_amount"))
+
+
+def arrival_order_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts of the keyed small-then-large state machine run in arrival order."""
+    return arrival_order(once_per_txn(transactions(spark, folder)))
+
+
+ARRIVAL_ORDER_ALERTS_SQL = """
+WITH t AS (SELECT DISTINCT txn_id, account_id, ts, amount, ingest_ts FROM transactions),
+l AS (SELECT *, lag(amount) OVER w AS pa, lag(ingest_ts) OVER w AS parr, lag(txn_id) OVER w AS pid
+      FROM t WINDOW w AS (PARTITION BY account_id ORDER BY ingest_ts, txn_id))
+SELECT account_id, txn_id, ts, amount, pid AS small_txn_id, pa AS small_amount
+FROM l WHERE pa < 1.0 AND amount > 500.0 AND epoch_us(ingest_ts) - epoch_us(parr) < 60000000
+"""
+
+
 def dedupe_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Each transaction once."""
     return once_per_txn(transactions(spark, folder)).select(*COLUMNS)

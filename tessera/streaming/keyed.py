@@ -1,0 +1,94 @@
+"""The keyed alert state machine in arrival order, with timers.
+
+Per account, transactions are handled in arrival order (ingest_ts, txn_id).
+A transaction below 1.00 sets the account's state (its id, amount and
+arrival time) and a timer 60 s of arrival time later that clears it.  The
+account's next transaction always clears the state; if it is above 500.00
+and arrived less than 60 s after the small one, it raises an alert.  So an
+account holds at most one small transaction, for at most 60 s.
+
+Arrival time is the event time: the feed arrives in ingest_ts order, and a
+watermark on it lets the timers fire.  Decisions use the stored arrival
+times, never the moment a timer fires, so the alerts do not depend on how
+the stream is cut into micro-batches.  Redelivered copies share their
+arrival time, so de-duplicating within the watermark removes them exactly
+while keeping that state bounded.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+
+from tessera.plans.transactions import ALERT_WITHIN_SECONDS, LARGE_ABOVE, SMALL_BELOW
+from tessera.sources.tables import read_table_stream
+from tessera.streaming.runner import StreamPaths, finish, read_appended, start_append
+
+ALERT_DDL = ("account_id bigint, txn_id bigint, ts timestamp, amount double, small_txn_id bigint, "
+             "small_amount double")
+STATE_DDL = "txn_id bigint, amount double, arrived long"
+# Delay of the arrival-time watermark; copies and ties arrive within it.
+WATERMARK_DELAY = "1 minute"
+
+
+class SmallThenLarge(StatefulProcessor):
+    """One account's state machine: remember a small transaction for 60 s."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.small = handle.getValueState("small", STATE_DDL)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True)
+        batch = batch.sort_values(["ingest_ts", "txn_id"], kind="mergesort")
+        within_us = ALERT_WITHIN_SECONDS * 1_000_000
+        small = self.small.get() if self.small.exists() else None
+        alerts = []
+        for row in batch.itertuples(index=False):
+            arrived = int(pd.Timestamp(row.ingest_ts).value // 1000)
+            if small is not None:
+                self.handle.deleteTimer(int(small[2] // 1000) + ALERT_WITHIN_SECONDS * 1000)
+                if (pd.notna(row.amount) and row.amount > LARGE_ABOVE and arrived - small[2] < within_us):
+                    alerts.append((key[0], row.txn_id, row.ts, row.amount, small[0], small[1]))
+                small = None
+            if pd.notna(row.amount) and row.amount < SMALL_BELOW:
+                small = (int(row.txn_id), float(row.amount), arrived)
+                self.handle.registerTimer(arrived // 1000 + ALERT_WITHIN_SECONDS * 1000)
+        if small is None:
+            self.small.clear()
+        else:
+            self.small.update(small)
+        if alerts:
+            yield pd.DataFrame(alerts, columns=["account_id", "txn_id", "ts", "amount", "small_txn_id",
+                                                "small_amount"])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        # Sixty seconds of arrival time have passed: forget the small transaction.
+        self.small.clear()
+        return iter([])
+
+    def close(self) -> None:
+        pass
+
+
+def arrival_alerts(txns: DataFrame) -> DataFrame:
+    """Alerts from a stream of transactions, by the keyed state machine."""
+    first = (txns.select("txn_id", "account_id", "ts", "amount", "ingest_ts")
+             .withWatermark("ingest_ts", WATERMARK_DELAY)
+             .dropDuplicatesWithinWatermark(["txn_id"]))
+    return first.groupBy("account_id").transformWithStateInPandas(
+        statefulProcessor=SmallThenLarge(), outputStructType=ALERT_DDL, outputMode="Append",
+        timeMode="EventTime")
+
+
+def arrival_order_alerts_stream(spark: SparkSession, folder: str, paths: StreamPaths | None = None,
+                                trigger=None, max_files=None) -> DataFrame:
+    """Run the keyed alert job over the transactions folder; return its alerts."""
+    paths = paths or StreamPaths.fresh(spark, "arrival_alerts")
+    txns = read_table_stream(spark, folder, "transactions", max_files)
+    finish(start_append(arrival_alerts(txns), paths, trigger))
+    return read_appended(spark, paths.output, ALERT_DDL)
+

@@ -44,19 +44,27 @@ def staged(spark, odd, tmp_path_factory):
     return root
 
 
+def _land(staged, src, name, files, start):
+    # Files land one after another: a stream source takes new files in
+    # modification-time order, so give each a later time than the one before.
+    for i, f in enumerate(files):
+        target = src / f"{name}.parquet" / f
+        if not target.exists():
+            shutil.copy(staged / "parts" / name / f, target)
+            os.utime(target, (1_700_000_000 + start + i, 1_700_000_000 + start + i))
+
+
 def _feed(staged, tmp_path, name, first):
     """A source folder holding the first ``first`` files of table ``name``."""
     src = tmp_path / "src"
     (src / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
     files = sorted(p for p in os.listdir(staged / "parts" / name) if p.endswith(".parquet"))
-    for f in files[:first]:
-        shutil.copy(staged / "parts" / name / f, src / f"{name}.parquet" / f)
+    _land(staged, src, name, files[:first], 0)
     return src, files
 
 
 def _complete(staged, src, name, files):
-    for f in files:
-        shutil.copy(staged / "parts" / name / f, src / f"{name}.parquet" / f)
+    _land(staged, src, name, files, 0)
 
 
 def run_twice(spark, staged, tmp_path, name, job):
@@ -150,3 +158,10 @@ def test_versions_with_snapshots(spark, staged, tmp_path):
     assert os.path.isdir(runner.snapshot_folder(paths.output) + "/upto=2")
     got = runner.latest_versions(spark, paths.output, ["window_start", "word"])
     assert bag(got) == bag(FD.word_window_count(spark, str(src)))
+
+
+def test_keyed_arrival_alerts_equal_batch(spark, staged, tmp_path):
+    from tessera.streaming.keyed import arrival_order_alerts_stream
+    got, src = run_twice(spark, staged, tmp_path, "transactions", arrival_order_alerts_stream)
+    want = TX.arrival_order_alerts(spark, str(src))
+    assert bag(got) == bag(want) and want.count() > 0

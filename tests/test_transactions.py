@@ -125,3 +125,9 @@ def test_side_effects_run_on_workers(spark, odd):
 
     for_each_partition(df, count_partition)
     assert rows.value == df.count() and 1 <= parts.value <= 5
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_arrival_alerts_match_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same(TX.arrival_order_alerts(spark, folder), folder, TX.ARRIVAL_ORDER_ALERTS_SQL)
