@@ -43,27 +43,34 @@ class SmallThenLarge(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         batch = pd.concat(list(rows), ignore_index=True)
-        batch = batch.sort_values(["ingest_ts", "txn_id"], kind="mergesort")
-        within_us = ALERT_WITHIN_SECONDS * 1_000_000
-        small = self.small.get() if self.small.exists() else None
-        alerts = []
-        for row in batch.itertuples(index=False):
-            arrived = int(pd.Timestamp(row.ingest_ts).value // 1000)
-            if small is not None:
-                self.handle.deleteTimer(int(small[2] // 1000) + ALERT_WITHIN_SECONDS * 1000)
-                if (pd.notna(row.amount) and row.amount > LARGE_ABOVE and arrived - small[2] < within_us):
-                    alerts.append((key[0], row.txn_id, row.ts, row.amount, small[0], small[1]))
-                small = None
-            if pd.notna(row.amount) and row.amount < SMALL_BELOW:
-                small = (int(row.txn_id), float(row.amount), arrived)
-                self.handle.registerTimer(arrived // 1000 + ALERT_WITHIN_SECONDS * 1000)
-        if small is None:
+        batch = batch.sort_values(["ingest_ts", "txn_id"], kind="mergesort").reset_index(drop=True)
+        arrived = pd.to_datetime(batch["ingest_ts"]).astype("int64") // 1000
+        amount = batch["amount"]
+        # One state read per key and batch; get() is None when nothing is remembered.
+        small = self.small.get()
+        # The transaction before each row: the previous row, or for the first
+        # row the small one remembered from earlier batches (if any).
+        prev_amount = amount.shift(1)
+        prev_arrived = arrived.shift(1)
+        prev_id = batch["txn_id"].shift(1)
+        if small is not None:
+            prev_amount.iloc[0], prev_arrived.iloc[0], prev_id.iloc[0] = small[1], small[2], small[0]
+            self.handle.deleteTimer(int(small[2]) // 1000 + ALERT_WITHIN_SECONDS * 1000)
+        hit = ((prev_amount < SMALL_BELOW) & (amount > LARGE_ABOVE)
+               & (arrived - prev_arrived < ALERT_WITHIN_SECONDS * 1_000_000)).fillna(False)
+        last = batch.iloc[-1]
+        if pd.notna(last["amount"]) and last["amount"] < SMALL_BELOW:
+            remembered = (int(last["txn_id"]), float(last["amount"]), int(arrived.iloc[-1]))
+            self.small.update(remembered)
+            self.handle.registerTimer(remembered[2] // 1000 + ALERT_WITHIN_SECONDS * 1000)
+        elif small is not None:
             self.small.clear()
-        else:
-            self.small.update(small)
-        if alerts:
-            yield pd.DataFrame(alerts, columns=["account_id", "txn_id", "ts", "amount", "small_txn_id",
-                                                "small_amount"])
+        if hit.any():
+            out = batch.loc[hit, ["txn_id", "ts", "amount"]].copy()
+            out.insert(0, "account_id", key[0])
+            out["small_txn_id"] = prev_id[hit].astype("int64").values
+            out["small_amount"] = prev_amount[hit].values
+            yield out
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         # Sixty seconds of arrival time have passed: forget the small transaction.
