@@ -113,7 +113,7 @@ def word_window_count(spark: SparkSession, folder: str) -> DataFrame:
     return window_word_counts(feed_lines(spark, folder))
 
 
-_WINDOW_SQL = "make_timestamp(CAST(floor(epoch_us(ts) / {us}) AS BIGINT) * {us})"
+_WINDOW_SQL = "CAST(make_timestamp(CAST(floor(epoch_us(ts) / {us}) AS BIGINT) * {us}) AS TIMESTAMPTZ)"
 _WINDOW_COUNTS_SQL = _TOKENS_SQL + f""",
 counts AS (SELECT {_WINDOW_SQL.format(us=5_000_000)} AS window_start, word, count(*) AS n
            FROM tokens GROUP BY ALL)

@@ -50,7 +50,7 @@ def student_grade_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 STUDENT_GRADE_SUMMARY_SQL = """
-SELECT student, count(*) AS n_rows, count(grade) AS n, sum(grade) AS total,
+SELECT student, count(*) AS n_rows, count(grade) AS n, CAST(sum(grade) AS BIGINT) AS total,
        avg(grade) AS mean, min(grade) AS min_grade, max(grade) AS max_grade,
        count(DISTINCT grade) AS n_distinct
 FROM grades GROUP BY student
@@ -119,7 +119,7 @@ def grade_grouping_sets(spark: SparkSession, folder: str) -> DataFrame:
 
 _SUBTOTAL_SQL = """
 SELECT student, course, CAST(grouping_id(student, course) AS INTEGER) AS gid,
-       sum(grade) AS total, count(grade) AS n
+       CAST(sum(grade) AS BIGINT) AS total, count(grade) AS n
 FROM grades GROUP BY {how}
 """
 GRADE_ROLLUP_SQL = _SUBTOTAL_SQL.format(how="ROLLUP (student, course)")
@@ -366,7 +366,7 @@ def running_grade_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 RUNNING_GRADE_TOTALS_SQL = """
 SELECT seq, course, grade,
-  CASE WHEN grade IS NULL THEN NULL ELSE sum(grade) OVER w END AS running_total,
+  CASE WHEN grade IS NULL THEN NULL ELSE CAST(sum(grade) OVER w AS BIGINT) END AS running_total,
   CASE WHEN grade IS NULL THEN NULL ELSE avg(grade) OVER w END AS running_mean
 FROM grades WINDOW w AS (PARTITION BY course ORDER BY grade ASC NULLS FIRST
                          RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
@@ -394,8 +394,8 @@ CUMULATIVE_AND_REMAINING_SQL = """
 SELECT seq, course, grade,
   avg(grade) OVER (PARTITION BY course ORDER BY grade ASC NULLS FIRST, seq
                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_mean,
-  sum(grade) OVER (PARTITION BY course ORDER BY grade ASC NULLS FIRST, seq
-                   ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS remaining_total
+  CAST(sum(grade) OVER (PARTITION BY course ORDER BY grade ASC NULLS FIRST, seq
+                        ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS BIGINT) AS remaining_total
 FROM grades
 """
 
@@ -461,7 +461,7 @@ SELECT seq, CAST((row_number() OVER (ORDER BY seq) - 1) // 10000 AS BIGINT) AS b
 # ------------------------------------------------------ SQL over views
 
 COURSE_TOTALS_SQL = """
-SELECT course, count(*) AS n_rows, count(grade) AS n, sum(grade) AS total, avg(grade) AS mean
+SELECT course, count(*) AS n_rows, count(grade) AS n, CAST(sum(grade) AS BIGINT) AS total, avg(grade) AS mean
 FROM {view} GROUP BY course
 """
 
@@ -490,7 +490,7 @@ def grade_subtotals_by_union(spark: SparkSession, folder: str) -> DataFrame:
 
 
 GRADE_SUBTOTALS_BY_UNION_SQL = """
-SELECT student, course, sum(grade) AS total, count(grade) AS n FROM grades GROUP BY student, course
+SELECT student, course, CAST(sum(grade) AS BIGINT) AS total, count(grade) AS n FROM grades GROUP BY student, course
 UNION ALL
-SELECT student, CAST(NULL AS INTEGER), sum(grade), count(grade) FROM grades GROUP BY student
+SELECT student, CAST(NULL AS INTEGER), CAST(sum(grade) AS BIGINT), count(grade) FROM grades GROUP BY student
 """

@@ -130,7 +130,8 @@ def account_window_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ACCOUNT_WINDOW_TOTALS_SQL = """
-SELECT account_id, make_timestamp(CAST(floor(epoch_us(ts) / 3600000000) AS BIGINT) * 3600000000) AS window_start,
+SELECT account_id,
+       CAST(make_timestamp(CAST(floor(epoch_us(ts) / 3600000000) AS BIGINT) * 3600000000) AS TIMESTAMPTZ) AS window_start,
        count(*) AS n, count(amount) AS n_amount, sum(amount) AS total
 FROM (SELECT DISTINCT txn_id, account_id, ts, amount FROM transactions) GROUP BY 1, 2
 """
