@@ -173,7 +173,8 @@ def word_window_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 WORD_WINDOW_SHARE_SQL = _WINDOW_COUNTS_SQL + """
-SELECT window_start, word, n, 100.0 * n / sum(n) OVER (PARTITION BY window_start) AS share FROM counts
+SELECT window_start, word, n, CAST(100.0 AS DOUBLE) * n / CAST(sum(n) OVER (PARTITION BY window_start) AS DOUBLE)
+  AS share FROM counts
 """
 
 

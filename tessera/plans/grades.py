@@ -270,7 +270,8 @@ COURSE_GRADE_RANKS_SQL = """
 SELECT seq, course, grade,
   CAST(rank() OVER w AS INTEGER) AS rank,
   CAST(dense_rank() OVER w AS INTEGER) AS dense_rank,
-  CASE WHEN count(*) OVER (PARTITION BY course) = 1 THEN 0.0 ELSE percent_rank() OVER w END AS percent_rank,
+  CASE WHEN count(*) OVER (PARTITION BY course) = 1 THEN CAST(0 AS DOUBLE) ELSE percent_rank() OVER w END
+    AS percent_rank,
   cume_dist() OVER w AS cume_dist
 FROM grades WINDOW w AS (PARTITION BY course ORDER BY grade DESC NULLS LAST)
 """
@@ -346,7 +347,7 @@ def neighbour_grade_means(spark: SparkSession, folder: str) -> DataFrame:
 
 NEIGHBOUR_GRADE_MEANS_SQL = """
 SELECT seq, student, grade,
-  (lag(grade) OVER w + grade + lead(grade) OVER w) / 3.0 AS neighbour_mean,
+  CAST(lag(grade) OVER w + grade + lead(grade) OVER w AS DOUBLE) / 3 AS neighbour_mean,
   avg(grade) OVER (PARTITION BY student ORDER BY seq ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING) AS centered_mean
 FROM grades WINDOW w AS (PARTITION BY student ORDER BY seq)
 """

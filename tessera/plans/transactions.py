@@ -119,9 +119,17 @@ def dedupe_transactions(spark: SparkSession, folder: str) -> DataFrame:
 DEDUPE_TRANSACTIONS_SQL = "SELECT DISTINCT txn_id, account_id, ts, amount, ingest_ts FROM transactions"
 
 
+# Money is summed as decimals: exact and independent of the order partitions add up in.
+MONEY = "decimal(38,9)"
+
+
+def money_sum(col: str):
+    return F.sum(F.col(col).cast(MONEY)).cast("double")
+
+
 def window_totals(txns: DataFrame, seconds: int = 3600) -> DataFrame:
     return txns.groupBy("account_id", F.window("ts", f"{seconds} seconds").start.alias("window_start")).agg(
-        F.count(F.lit(1)).alias("n"), F.count("amount").alias("n_amount"), F.sum("amount").alias("total"))
+        F.count(F.lit(1)).alias("n"), F.count("amount").alias("n_amount"), money_sum("amount").alias("total"))
 
 
 def account_window_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,7 +140,7 @@ def account_window_totals(spark: SparkSession, folder: str) -> DataFrame:
 ACCOUNT_WINDOW_TOTALS_SQL = """
 SELECT account_id,
        CAST(make_timestamp(CAST(floor(epoch_us(ts) / 3600000000) AS BIGINT) * 3600000000) AS TIMESTAMPTZ) AS window_start,
-       count(*) AS n, count(amount) AS n_amount, sum(amount) AS total
+       count(*) AS n, count(amount) AS n_amount, CAST(sum(CAST(amount AS DECIMAL(38,9))) AS DOUBLE) AS total
 FROM (SELECT DISTINCT txn_id, account_id, ts, amount FROM transactions) GROUP BY 1, 2
 """
 
@@ -141,7 +149,7 @@ def running_balance(txns: DataFrame) -> DataFrame:
     s = ordered_scan(
         _account_segments(txns), ["account_id"], order=_account_order(),
         segments={"_t": F.col("_seg")}, segment_order=[F.col("_t")],
-        cumulative={"running_total": F.col("amount")})
+        cumulative={"running_total": F.col("amount").cast(MONEY)})
     return s.select("txn_id", "account_id", "ts", "amount", F.col("running_total").cast("double"))
 
 
@@ -152,8 +160,8 @@ def account_running_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 ACCOUNT_RUNNING_BALANCE_SQL = """
 SELECT txn_id, account_id, ts, amount,
-  coalesce(sum(amount) OVER (PARTITION BY account_id ORDER BY ts, txn_id
-                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0.0) AS running_total
+  CAST(coalesce(sum(CAST(amount AS DECIMAL(38,9))) OVER (PARTITION BY account_id ORDER BY ts, txn_id
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS DOUBLE) AS running_total
 FROM (SELECT DISTINCT txn_id, account_id, ts, amount FROM transactions)
 """
 
