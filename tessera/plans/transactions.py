@@ -270,6 +270,9 @@ def split_transactions(spark: SparkSession, folder: str, seed: int = 7) -> DataF
     return split_column(transactions(spark, folder).select(*COLUMNS), [0.8, 0.2], seed)
 
 
+FOREACH_PARTITION_SIDE_EFFECT_SQL = "SELECT txn_id, account_id, ts, amount, ingest_ts FROM transactions"
+
+
 def foreach_partition_side_effect(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Send every partition of the transactions to an outside folder, then read what arrived."""
     out = target or job_folder(spark, "delivered")

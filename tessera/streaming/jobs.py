@@ -280,3 +280,6 @@ def feed_lines_to_topic_stream(spark, folder, paths=None, trigger=None, max_file
     return _run(spark, "feed_topic",
                 lambda p: start_publish_lines(feed_stream(spark, folder, max_files), p, trigger),
                 lambda p: read_appended(spark, p.output, TOPIC_DDL).distinct(), paths)
+
+
+FEED_LINES_TO_TOPIC_SQL = "SELECT DISTINCT CAST(seq AS VARCHAR) AS key, line AS value FROM feed_lines"
