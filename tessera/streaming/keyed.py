@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
@@ -42,35 +43,37 @@ class SmallThenLarge(StatefulProcessor):
         self.small = handle.getValueState("small", STATE_DDL)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
-        batch = batch.sort_values(["ingest_ts", "txn_id"], kind="mergesort").reset_index(drop=True)
-        arrived = pd.to_datetime(batch["ingest_ts"]).astype("int64") // 1000
-        amount = batch["amount"]
-        # One state read per key and batch; get() is None when nothing is remembered.
-        small = self.small.get()
+        frames = list(rows)
+        batch = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        # Plain arrays: a key holds few rows per batch, so pandas overhead would dominate.
+        arrived = batch["ingest_ts"].astype("int64").to_numpy() // 1000
+        ids = batch["txn_id"].to_numpy(dtype=np.int64)
+        amount = batch["amount"].to_numpy(dtype=np.float64, na_value=np.nan)
+        order = np.lexsort((ids, arrived))
+        arrived, ids, amount = arrived[order], ids[order], amount[order]
         # The transaction before each row: the previous row, or for the first
         # row the small one remembered from earlier batches (if any).
-        prev_amount = amount.shift(1)
-        prev_arrived = arrived.shift(1)
-        prev_id = batch["txn_id"].shift(1)
+        prev_amount = np.concatenate(([np.nan], amount[:-1]))
+        prev_arrived = np.concatenate(([0], arrived[:-1]))
+        prev_id = np.concatenate(([0], ids[:-1]))
+        small = self.small.get()
         if small is not None:
-            prev_amount.iloc[0], prev_arrived.iloc[0], prev_id.iloc[0] = small[1], small[2], small[0]
+            prev_amount[0], prev_arrived[0], prev_id[0] = small[1], small[2], small[0]
             self.handle.deleteTimer(int(small[2]) // 1000 + ALERT_WITHIN_SECONDS * 1000)
-        hit = ((prev_amount < SMALL_BELOW) & (amount > LARGE_ABOVE)
-               & (arrived - prev_arrived < ALERT_WITHIN_SECONDS * 1_000_000)).fillna(False)
-        last = batch.iloc[-1]
-        if pd.notna(last["amount"]) and last["amount"] < SMALL_BELOW:
-            remembered = (int(last["txn_id"]), float(last["amount"]), int(arrived.iloc[-1]))
+        with np.errstate(invalid="ignore"):
+            hit = ((prev_amount < SMALL_BELOW) & (amount > LARGE_ABOVE)
+                   & (arrived - prev_arrived < ALERT_WITHIN_SECONDS * 1_000_000))
+        if amount[-1] < SMALL_BELOW:
+            remembered = (int(ids[-1]), float(amount[-1]), int(arrived[-1]))
             self.small.update(remembered)
             self.handle.registerTimer(remembered[2] // 1000 + ALERT_WITHIN_SECONDS * 1000)
         elif small is not None:
             self.small.clear()
         if hit.any():
-            out = batch.loc[hit, ["txn_id", "ts", "amount"]].copy()
-            out.insert(0, "account_id", key[0])
-            out["small_txn_id"] = prev_id[hit].astype("int64").values
-            out["small_amount"] = prev_amount[hit].values
-            yield out
+            picked = order[hit]
+            yield pd.DataFrame({
+                "account_id": key[0], "txn_id": ids[hit], "ts": batch["ts"].to_numpy()[picked],
+                "amount": amount[hit], "small_txn_id": prev_id[hit], "small_amount": prev_amount[hit]})
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         # Sixty seconds of arrival time have passed: forget the small transaction.
