@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from tessera.plans.transactions import ALERT_WITHIN_SECONDS, LARGE_ABOVE, SMALL_BELOW
+from tessera.session import use_rocksdb_state
 from tessera.sources.tables import read_table_stream
 from tessera.streaming.runner import StreamPaths, finish, read_appended, start_append
 
@@ -86,6 +87,7 @@ class SmallThenLarge(StatefulProcessor):
 
 def arrival_alerts(txns: DataFrame) -> DataFrame:
     """Alerts from a stream of transactions, by the keyed state machine."""
+    use_rocksdb_state(txns.sparkSession)
     first = (txns.select("txn_id", "account_id", "ts", "amount", "ingest_ts")
              .withWatermark("ingest_ts", WATERMARK_DELAY)
              .dropDuplicatesWithinWatermark(["txn_id"]))
