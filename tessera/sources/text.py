@@ -1,23 +1,28 @@
-"""Read text files as numbered lines."""
+"""Read text files as numbered lines, with large files split across tasks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.broadcast import join_small
+
 
 def read_text_lines(spark: SparkSession, path: str, strip_folder: bool = True) -> DataFrame:
     """One row per line of each file: path (file name), line_no (from 1), value.
 
-    Lines keep quotes and backslashes untouched.  Each file is read whole so
-    its lines can be numbered; a file is the unit a writer lands, and the
-    files themselves spread over the tasks.  A final line break does not
-    start an extra empty line.
+    Lines keep quotes and backslashes untouched.  Files are read in splits,
+    so a large file spreads over many tasks: within a split, lines are
+    numbered in read order; one row per (file, split) with its line count
+    gives each split the number of lines before it in its file.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("_file"), F.col("value").alias("_text"))
+    lines = spark.read.text(path).select(
+        F.input_file_name().alias("_file"), F.input_file_block_start().alias("_block"),
+        F.monotonically_increasing_id().alias("_read"), "value")
+    local = lines.withColumn("_i", F.row_number().over(Window.partitionBy("_file", "_block").orderBy("_read")))
+    counts = lines.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_file", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    numbered = join_small(local, offsets, ["_file", "_block"], "inner")
     name = F.regexp_extract("_file", r"([^/]*)$", 1) if strip_folder else F.col("_file")
-    body = F.regexp_replace("_text", r"\r?\n$", "")
-    lines = files.select(name.alias("path"),
-                         F.posexplode(F.split(body, r"\r?\n", -1)).alias("_i", "value"))
-    return lines.select("path", (F.col("_i") + 1).cast("long").alias("line_no"), "value")
+    return numbered.select(name.alias("path"), (F.col("_off") + F.col("_i")).cast("long").alias("line_no"), "value")

@@ -237,3 +237,18 @@ def test_read_text_lines(spark, tmp_path):
     got = sorted(tuple(r) for r in read_text_lines(spark, str(tmp_path)).collect())
     assert got == [("a.txt", 1, '{"a":1}'), ("a.txt", 2, '"q"|x'), ("a.txt", 3, ""), ("a.txt", 4, "last"),
                    ("b.txt", 1, "one")]
+
+
+def test_read_text_lines_across_splits(spark, tmp_path):
+    from tessera.sources.text import read_text_lines
+    lines = [f'{{"n": {i}}}|line {i}' for i in range(3000)]
+    (tmp_path / "big.txt").write_text("\n".join(lines) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = read_text_lines(spark, str(tmp_path))
+        assert df.rdd.getNumPartitions() >= 1
+        got = sorted((r.line_no, r.value) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == [(i + 1, v) for i, v in enumerate(lines)]
