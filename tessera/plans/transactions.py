@@ -207,7 +207,9 @@ FROM (SELECT DISTINCT txn_id, amount, ts FROM transactions)
 
 
 # Candidate rows taken before de-duplicating: start at 2k, widen 8x, at most this many.
-TOP_CANDIDATES_MAX = 16_000
+# Every partition sends its own top rows to the one task that merges them, so this
+# bounds that task at (partitions x TOP_CANDIDATES_MAX) rows.
+TOP_CANDIDATES_MAX = 1_600
 
 
 def _top_order():
