@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,15 +35,42 @@ class StreamPaths:
         return StreamPaths.under(job_folder(spark, name))
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Start stream queries with ``n`` state partitions.
+
+    A stateful query keeps the partition count it first started with (the
+    checkpoint records it), and adaptive execution does not coalesce stateful
+    stages, so the count is chosen per job: many for a large stream, few for a
+    small one.  The query copies the session's settings when it starts, so the
+    previous value is restored right after.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
+def _start(writer, spark: SparkSession, partitions: int | None) -> StreamingQuery:
+    with state_partitions(spark, partitions):
+        return writer.start()
+
+
 def start_append(df: DataFrame, paths: StreamPaths, trigger: dict | None = None,
-                 name: str | None = None) -> StreamingQuery:
+                 name: str | None = None, partitions: int | None = None) -> StreamingQuery:
     """Append rows to Parquet files; each micro-batch is committed exactly once."""
     w = (df.writeStream.format("parquet").outputMode("append")
          .option("path", paths.output).option("checkpointLocation", paths.checkpoint)
          .trigger(**(trigger or AVAILABLE_NOW)))
     if name:
         w = w.queryName(name)
-    return w.start()
+    return _start(w, df.sparkSession, partitions)
 
 
 def write_version(batch: DataFrame, batch_id: int, output: str) -> None:
@@ -57,7 +85,8 @@ COMPACT_EVERY = 50
 def start_versions(df: DataFrame, paths: StreamPaths, trigger: dict | None = None,
                    name: str | None = None,
                    on_batch: Callable[[DataFrame, int], None] | None = None,
-                   keys: Sequence[str] | None = None, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+                   keys: Sequence[str] | None = None, compact_every: int = COMPACT_EVERY,
+                   partitions: int | None = None) -> StreamingQuery:
     """Run an aggregate in update mode; every micro-batch's changed rows become a version.
 
     With ``keys``, every ``compact_every`` batches the current result is also
@@ -77,17 +106,18 @@ def start_versions(df: DataFrame, paths: StreamPaths, trigger: dict | None = Non
          .option("checkpointLocation", paths.checkpoint).trigger(**(trigger or AVAILABLE_NOW)))
     if name:
         w = w.queryName(name)
-    return w.start()
+    return _start(w, df.sparkSession, partitions)
 
 
 def start_batches(df: DataFrame, paths: StreamPaths, process: Callable[[DataFrame, int], None],
-                  trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+                  trigger: dict | None = None, name: str | None = None,
+                  partitions: int | None = None) -> StreamingQuery:
     """Hand every micro-batch of new rows to ``process`` (which must be idempotent per batch id)."""
     w = (df.writeStream.outputMode("append").foreachBatch(process)
          .option("checkpointLocation", paths.checkpoint).trigger(**(trigger or AVAILABLE_NOW)))
     if name:
         w = w.queryName(name)
-    return w.start()
+    return _start(w, df.sparkSession, partitions)
 
 
 def finish(query: StreamingQuery) -> None:

@@ -165,3 +165,18 @@ def test_keyed_arrival_alerts_equal_batch(spark, staged, tmp_path):
     got, src = run_twice(spark, staged, tmp_path, "transactions", arrival_order_alerts_stream)
     want = TX.arrival_order_alerts(spark, str(src))
     assert bag(got) == bag(want) and want.count() > 0
+
+
+def test_state_partitions_are_chosen_per_job(spark, staged, tmp_path):
+    import json
+    from tessera.streaming import runner
+    src, _ = _feed(staged, tmp_path, "feed_lines", CHUNKS)
+    paths = StreamPaths.under(str(tmp_path / "job"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    lines = J.feed_stream(spark, str(src))
+    q = runner.start_append(FD.once_per_seq(lines), paths, partitions=3)
+    runner.finish(q)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    offsets = sorted((n for n in os.listdir(os.path.join(paths.checkpoint, "offsets")) if n.isdigit()), key=int)
+    meta = open(os.path.join(paths.checkpoint, "offsets", offsets[0])).read().splitlines()[1]
+    assert json.loads(meta)["conf"]["spark.sql.shuffle.partitions"] == "3"
