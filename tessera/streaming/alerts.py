@@ -26,10 +26,14 @@ from pyspark.sql import functions as F
 
 from tessera.operators.broadcast import join_small
 from tessera.plans import transactions as TX
-from tessera.streaming.runner import StreamPaths, finish, has_data, latest_versions, start_batches
+from tessera.streaming.runner import (StreamPaths, batch_folders, compact_versions, finish, has_data, has_versions,
+                                      latest_snapshot, latest_versions, newest_per_key, read_batches,
+                                      snapshot_folder, start_batches, versions_from)
 
 MINUTE = 60
 DAY = 86400
+# The history gets a compacted snapshot every this many batches.
+HISTORY_COMPACT_EVERY = 50
 ALERT_DDL = ("txn_id bigint, account_id bigint, ts timestamp, amount double, small_txn_id bigint, "
              "small_amount double, active boolean")
 ALERT_COLUMNS = ["account_id", "txn_id", "ts", "amount", "small_txn_id", "small_amount"]
@@ -45,11 +49,10 @@ def _partitioned_exists(path: str) -> bool:
 
 
 def _versions_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
-    """Alert versions written by earlier batches (not by an earlier attempt of this one)."""
-    versions = spark.read.parquet(folder).where(F.col("batch_id") < batch_id)
-    values = [c for c in ALERT_DDL_COLUMNS if c != "txn_id"]
-    newest = versions.groupBy("txn_id").agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return newest.select("txn_id", *[F.col("_v")[c].alias(c) for c in values]), versions
+    """The newest alert version of every txn_id from batches before ``batch_id``
+    (never from an earlier attempt of this batch).  Every version row was an
+    active alert at some point, so these txn_ids are exactly the ones sent."""
+    return newest_per_key(versions_from(spark, folder, upto=batch_id - 1), ["txn_id"])
 
 
 def write_alert_files(folder: str) -> Callable[[DataFrame, int], None]:
@@ -79,6 +82,8 @@ def alert_batch_processor(history: str, alerts: str,
         this_batch = os.path.join(history, f"batch_id={batch_id}")
         (staged.repartitionByRange(parts, "day", "account_id")
          .write.mode("overwrite").partitionBy("day").parquet(this_batch))
+        if batch_id > 0 and batch_id % HISTORY_COMPACT_EVERY == 0:
+            _compact_history(spark, history, batch_id)
         new = batch
         minute = _bucket("ts", MINUTE)
         if not _has_earlier_batches(history, batch_id):
@@ -97,19 +102,18 @@ def alert_batch_processor(history: str, alerts: str,
                 .distinct().collect()]
         if not days:
             return
-        rows = (spark.read.parquet(history).where(F.col("day").isin(days))
-                .withColumn("_m", minute))
+        rows = _history_rows(spark, history, batch_id).where(F.col("day").isin(days)).withColumn("_m", minute)
         rows = join_small(rows, context, ["account_id", "_m"], "left_semi")
         found = TX.small_then_large(rows.select("txn_id", "account_id", "ts", "amount"))
         found = join_small(found.withColumn("_m", minute), judged, ["account_id", "_m"], "left_semi").drop("_m")
         current = found.withColumn("active", F.lit(True))
-        if _partitioned_exists(alerts):
-            earlier, versions = _versions_before(spark, alerts, batch_id)
-            earlier = join_small(earlier.withColumn("_m", minute), judged, ["account_id", "_m"], "left_semi") \
+        if has_versions(alerts, upto=batch_id - 1):
+            newest = _versions_before(spark, alerts, batch_id)
+            earlier = join_small(newest.withColumn("_m", minute), judged, ["account_id", "_m"], "left_semi") \
                 .drop("_m")
             withdrawn = (earlier.where("active").join(current.select("txn_id"), "txn_id", "left_anti")
                          .withColumn("active", F.lit(False)))
-            sent_before = versions.where("active").select("txn_id").distinct()
+            sent_before = newest.select("txn_id")
         else:
             withdrawn = spark.createDataFrame([], ALERT_DDL)
             sent_before = None
@@ -118,6 +122,30 @@ def alert_batch_processor(history: str, alerts: str,
     return process
 
 
+def _history_rows(spark: SparkSession, history: str, upto: int) -> DataFrame:
+    """History up to batch ``upto``: the newest snapshot plus the batches after it."""
+    snap = latest_snapshot(history, upto)
+    cols = ["txn_id", "account_id", "ts", "amount", "day"]
+    parts = []
+    if snap is not None:
+        parts.append(spark.read.parquet(f"{snapshot_folder(history)}/upto={snap}").select(*cols))
+    paths = batch_folders(history, after=snap, upto=upto)
+    if paths:
+        parts.append(read_batches(spark, history, paths).select(*cols))
+    out = parts[0]
+    for more in parts[1:]:
+        out = out.unionByName(more)
+    return out
+
+
+def _compact_history(spark: SparkSession, history: str, batch_id: int) -> None:
+    """Write all history up to ``batch_id`` as one snapshot, partitioned by day."""
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    rows = _history_rows(spark, history, batch_id)
+    (rows.repartitionByRange(parts, "day", "account_id").write.mode("overwrite").partitionBy("day")
+     .parquet(f"{snapshot_folder(history)}/upto={batch_id}"))
+
+
 def _has_earlier_batches(folder: str, batch_id: int) -> bool:
     from pyarrow import fs as pafs
     path = folder if "://" in folder else f"file://{os.path.abspath(folder)}"
@@ -139,6 +167,8 @@ def _write_alerts(spark: SparkSession, current: DataFrame, withdrawn: DataFrame
     if withdrawn is not None:
         version = version.unionByName(withdrawn.select(*ALERT_DDL_COLUMNS))
     version.write.mode("overwrite").parquet(os.path.join(alerts, f"batch_id={batch_id}"))
+    if batch_id > 0 and batch_id % HISTORY_COMPACT_EVERY == 0:
+        compact_versions(spark, alerts, ["txn_id"], batch_id)
     if alert_sink is not None:
         fresh = spark.read.parquet(os.path.join(alerts, f"batch_id={batch_id}")).where("active")
         if sent_before is not None:

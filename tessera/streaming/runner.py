@@ -132,7 +132,7 @@ def snapshot_folder(output: str) -> str:
     return output.rstrip("/") + "_snapshots"
 
 
-def _latest_snapshot(output: str, upto: int | None = None) -> int | None:
+def latest_snapshot(output: str, upto: int | None = None) -> int | None:
     """Batch id covered by the newest complete snapshot (at most ``upto``)."""
     from pyarrow import fs as pafs
     folder = snapshot_folder(output)
@@ -150,19 +150,59 @@ def _latest_snapshot(output: str, upto: int | None = None) -> int | None:
     return best
 
 
-def _versions_from(spark: SparkSession, output: str, upto: int | None = None) -> DataFrame:
-    """Snapshot rows (as version N) plus the versions written after snapshot N."""
-    versions = spark.read.parquet(output)
-    if upto is not None:
-        versions = versions.where(F.col("batch_id") <= upto)
-    snap = _latest_snapshot(output, upto)
-    if snap is None:
-        return versions
-    base = spark.read.parquet(f"{snapshot_folder(output)}/upto={snap}").withColumn("batch_id", F.lit(snap))
-    return base.unionByName(versions.where(F.col("batch_id") > snap))
+def batch_folders(folder: str, after: int | None = None, upto: int | None = None) -> list[str]:
+    """The ``batch_id=N`` folders holding data, after ``after`` and up to ``upto``.
 
+    Listing one level and reading the chosen folders by name keeps a read
+    from listing every folder a long-running job has written.
+    """
+    from pyarrow import fs as pafs
+    uri = folder if "://" in folder else f"file://{os.path.abspath(folder)}"
+    filesystem, base = pafs.FileSystem.from_uri(uri)
+    if filesystem.get_file_info(base).type == pafs.FileType.NotFound:
+        return []
+    chosen = []
+    for entry in filesystem.get_file_info(pafs.FileSelector(base)):
+        if entry.type != pafs.FileType.Directory or not entry.base_name.startswith("batch_id="):
+            continue
+        n = int(entry.base_name.split("=", 1)[1])
+        if (after is None or n > after) and (upto is None or n <= upto):
+            files = filesystem.get_file_info(pafs.FileSelector(entry.path, recursive=True))
+            if any(f.type == pafs.FileType.File and f.path.endswith(".parquet") for f in files):
+                chosen.append((n, f"{folder.rstrip('/')}/{entry.base_name}"))
+    return [p for _, p in sorted(chosen)]
 
-def _newest_per_key(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+
+def has_versions(folder: str, upto: int | None = None) -> bool:
+    """True when a snapshot or a batch folder with data exists (up to ``upto``)."""
+    snap = latest_snapshot(folder, upto)
+    return snap is not None or bool(batch_folders(folder, after=snap, upto=upto))
+
+
+def read_batches(spark: SparkSession, folder: str, paths: list[str]) -> DataFrame:
+    """Read the given batch folders, keeping ``batch_id`` (and deeper partitions) as columns."""
+    return spark.read.option("basePath", folder).parquet(*paths)
+
+
+def versions_from(spark: SparkSession, output: str, upto: int | None = None) -> DataFrame:
+    """Snapshot rows (as version N) plus the versions written after snapshot N."""
+    snap = latest_snapshot(output, upto)
+    paths = batch_folders(output, after=snap, upto=upto)
+    parts = []
+    if snap is not None:
+        parts.append(spark.read.parquet(f"{snapshot_folder(output)}/upto={snap}").withColumn("batch_id", F.lit(snap)))
+    if paths:
+        parts.append(read_batches(spark, output, paths))
+    if not parts:
+        # Only empty batches so far: read everything, which yields no rows.
+        return spark.read.parquet(output)
+    out = parts[0]
+    for more in parts[1:]:
+        out = out.unionByName(more)
+    return out
+
+
+def newest_per_key(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = [c for c in versions.columns if c not in (*keys, "batch_id")]
     newest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return newest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
@@ -175,7 +215,7 @@ def compact_versions(spark: SparkSession, output: str, keys: Sequence[str], upto
     folders by partition pruning.  Nothing is deleted; a replayed batch
     rewrites the same snapshot.
     """
-    current = _newest_per_key(_versions_from(spark, output, upto), keys)
+    current = newest_per_key(versions_from(spark, output, upto), keys)
     current.write.mode("overwrite").parquet(f"{snapshot_folder(output)}/upto={upto}")
 
 
@@ -186,7 +226,7 @@ def latest_versions(spark: SparkSession, output: str, keys: Sequence[str],
         if schema is None:
             raise FileNotFoundError(output)
         return spark.createDataFrame([], schema)
-    return _newest_per_key(_versions_from(spark, output), keys)
+    return newest_per_key(versions_from(spark, output), keys)
 
 
 def read_appended(spark: SparkSession, output: str, schema: str | None = None) -> DataFrame:

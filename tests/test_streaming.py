@@ -180,3 +180,11 @@ def test_state_partitions_are_chosen_per_job(spark, staged, tmp_path):
     offsets = sorted((n for n in os.listdir(os.path.join(paths.checkpoint, "offsets")) if n.isdigit()), key=int)
     meta = open(os.path.join(paths.checkpoint, "offsets", offsets[0])).read().splitlines()[1]
     assert json.loads(meta)["conf"]["spark.sql.shuffle.partitions"] == "3"
+
+
+def test_alerts_with_compaction_every_batch(spark, staged, tmp_path, monkeypatch):
+    monkeypatch.setattr(AL, "HISTORY_COMPACT_EVERY", 1)
+    got, src = run_twice(spark, staged, tmp_path, "transactions", AL.small_then_large_alerts_stream)
+    assert bag(got) == bag(TX.small_then_large_alerts(spark, str(src)))
+    snaps = os.listdir(str(tmp_path / "job" / "output" / "history_snapshots"))
+    assert len(snaps) >= 2
