@@ -16,7 +16,7 @@ PIECES = "doc_id bigint, start bigint, length bigint, token_ids binary, doc_toke
          "sequence_id bigint, offset bigint"
 # A task packs its documents in blocks of about this many tokens, which bounds its memory.
 BLOCK_TOKENS = 4_000_000
-_REMEMBERED_WORDS = 300_000
+_REMEMBERED_WORDS = 1_000_000
 _WORD_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 
 
