@@ -18,17 +18,18 @@ _LANE = 21
 _BLOCK_BITS = 16
 
 
-def _words(line: Column) -> Column:
-    """The words of a line in lower case, without punctuation."""
-    return F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{N}]+"), "")
-
-
 def _lines(docs: DataFrame, doc_id: str, text: str, min_words: int) -> DataFrame:
-    """``doc_key, doc_id, pos, words, line`` for each line of at least ``min_words`` words."""
+    """``doc_key, doc_id, pos, words, line, letters`` for each line of at least ``min_words`` words.
+
+    ``words`` are in lower case and parted by any number of spaces; ``line``
+    is their hash; ``letters`` spells the line with one letter for each word.
+    """
+    words = F.array_remove(F.split(F.lower("col"), " "), "")
     return docs.select(_doc_key(doc_id, text).alias("doc_key"), F.col(doc_id).alias("doc_id"),
                        F.posexplode(F.split(F.col(text), "\n"))).select(
-        "doc_key", "doc_id", "pos", _words(F.col("col")).alias("words")).filter(
-        F.size("words") >= min_words).withColumn("line", F.xxhash64("words"))
+        "doc_key", "doc_id", "pos", words.alias("words")).filter(F.size("words") >= min_words).select(
+        "*", F.xxhash64("words").alias("line"),
+        F.array_join(F.transform("words", lambda w: F.chr(F.pmod(F.xxhash64(w), F.lit(255)) + 1)), "").alias("letters"))
 
 
 def _doc_key(doc_id: str, text: str) -> Column:
@@ -38,9 +39,10 @@ def _doc_key(doc_id: str, text: str) -> Column:
 def _with_simhash(lines: DataFrame) -> DataFrame:
     """The lines, without their words, with the SimHash of the words: a bit is set if over half the words set it."""
     spread = 1 | 1 << _LANE | 1 << 2 * _LANE
-    hashed = lines.select("doc_key", "doc_id", "pos", "line", F.explode("words").alias("word")).withColumn(
+    place = ["doc_key", "doc_id", "pos", "line", "letters"]
+    hashed = lines.select(*place, F.explode("words").alias("word")).withColumn(
         "hash", F.xxhash64("word"))
-    counted = hashed.groupBy("doc_key", "doc_id", "pos", "line").agg(
+    counted = hashed.groupBy(*place).agg(
         F.count("*").alias("words"), F.sum(F.shiftrightunsigned("hash", 63)).alias(f"sum{_LANE}"),
         *[F.sum(F.shiftrightunsigned("hash", j).bitwiseAND(F.lit(spread))).alias(f"sum{j}") for j in range(_LANE)])
     fingerprint = F.lit(0).cast("bigint")
@@ -50,7 +52,7 @@ def _with_simhash(lines: DataFrame) -> DataFrame:
         fingerprint = fingerprint.bitwiseOR(F.when(
             2 * lane.bitwiseAND(F.lit((1 << _LANE) - 1)) > F.col("words"), F.lit(value).cast("bigint")).otherwise(
             F.lit(0).cast("bigint")))
-    return counted.select("doc_key", "doc_id", "pos", "line", fingerprint.alias("simhash"))
+    return counted.select(*place, fingerprint.alias("simhash"))
 
 
 def _candidates(nodes: DataFrame) -> DataFrame:
@@ -72,26 +74,25 @@ def _candidates(nodes: DataFrame) -> DataFrame:
         F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose edit distance is at most ``1 - similarity`` of the longer line's length."""
-    needed = pairs.select(F.explode(F.array("src", "dst")).alias("line")).distinct()
-    texts = saved(lines.join(fresh_key(needed, "line"), "line", "left_semi").groupBy("line").agg(
-        F.first(F.array_join("words", " ")).alias("text")))
-    side = lambda name: texts.select(F.col("line").bitwiseXOR(F.lit(0).cast("bigint")).alias(name),
-                                     F.col("text").alias(f"{name}_text"))
-    both = pairs.join(side("src"), "src").join(side("dst"), "dst").withColumn(
-        "most", F.floor((1 - similarity) * F.greatest(F.length("src_text"), F.length("dst_text")) + 1e-9).cast("int"))
-    return both.filter("abs(length(src_text) - length(dst_text)) <= most").filter(
-        "levenshtein(src_text, dst_text, most) >= 0").select("src", "dst")
+def _verified(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose word edit distance is at most ``1 - similarity`` of the longer line's words.
+
+    Lines are compared by their letters: two different words share one once in 255 times.
+    """
+    side = lambda name: nodes.select(F.col("line").bitwiseXOR(F.lit(0).cast("bigint")).alias(name),
+                                     F.col("letters").alias(f"{name}_letters"))
+    both = pairs.join(side("src"), "src").join(side("dst"), "dst").withColumn("most", F.floor(
+        (1 - similarity) * F.greatest(F.length("src_letters"), F.length("dst_letters")) + 1e-9).cast("int"))
+    return both.filter("abs(length(src_letters) - length(dst_letters)) <= most").filter(
+        "levenshtein(src_letters, dst_letters, most) >= 0").select("src", "dst")
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 5,
                    similarity: float = 0.8) -> DataFrame:
     """``doc_key, positions``: for each document, the lines (from 0) that repeat an earlier one."""
-    lines = _lines(docs, doc_id, text, min_words)
-    marked = saved(_with_simhash(lines))
-    nodes = marked.groupBy("line").agg(F.min("simhash").alias("simhash"))
-    links = _verified(saved(_candidates(nodes)), lines, similarity)
+    marked = saved(_with_simhash(_lines(docs, doc_id, text, min_words)))
+    nodes = marked.groupBy("line", "letters").agg(F.min("simhash").alias("simhash"))
+    links = _verified(_candidates(nodes), nodes, similarity)
     groups = fresh_key(connected_components(links), "node")
     placed = marked.join(groups, marked.line == groups.node, "left").select(
         "doc_key", F.struct("doc_id", "pos", "doc_key").alias("place"), F.coalesce("component", "line").alias("group"))
@@ -105,7 +106,7 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     """``docs`` with every line removed from its text that repeats an earlier line.
 
     Lines are compared by their words in lower case.  Lines with nearly equal
-    SimHashes whose edit similarity is at least ``similarity`` are linked, and
+    SimHashes whose edit similarity, in words, is at least ``similarity`` are linked, and
     of each connected group the first line stays, in order of ``doc_id`` and
     place in the text.  Lines of fewer than ``min_words`` words always stay.
 
