@@ -5,6 +5,7 @@ Everything here is DataFrame functions; no Python runs on the executors.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 from tessera.llm.components import connected_components
 from tessera.llm.frames import fresh_key, saved
 
-# A fingerprint's bits are counted three to a bigint, each in a lane of so many bits.
-_LANE = 21
+# A fingerprint's bits are counted several to a bigint, each in a lane wide enough for a line's words:
+# narrow lanes for the many lines of under 512 words, wide ones for the rest.
+_NARROW, _WIDE = 9, 21
 _BLOCK_BITS = 16
 
 
@@ -38,21 +40,34 @@ def _doc_key(doc_id: str, text: str) -> Column:
 
 def _with_simhash(lines: DataFrame) -> DataFrame:
     """The lines, without their words, with the SimHash of the words: a bit is set if over half the words set it."""
-    spread = 1 | 1 << _LANE | 1 << 2 * _LANE
+    short = F.size("words") < 1 << _NARROW
+    return _counted_in_lanes(lines.filter(short), _NARROW).union(_counted_in_lanes(lines.filter(~short), _WIDE))
+
+
+def _counted_in_lanes(lines: DataFrame, lane: int) -> DataFrame:
+    """SimHashes of lines of fewer than ``2 ** lane`` words.
+
+    Sum j adds up the bits j, j + lane, j + 2 * lane, ... of the words' hashes, each in a lane of its own;
+    the bits that have no whole lane below the sign are added up once more, from the top.
+    """
+    lanes = 63 // lane
+    spread = sum(1 << k * lane for k in range(lanes))
+    rest = 64 - lanes * lane
     place = ["doc_key", "doc_id", "pos", "line", "letters"]
-    hashed = lines.select(*place, F.explode("words").alias("word")).withColumn(
-        "hash", F.xxhash64("word"))
+    hashed = lines.select(*place, F.explode("words").alias("word")).select(*place, F.xxhash64("word").alias("hash"))
+
+    top = F.shiftrightunsigned("hash", lanes * lane)
     counted = hashed.groupBy(*place).agg(
-        F.count("*").alias("words"), F.sum(F.shiftrightunsigned("hash", 63)).alias(f"sum{_LANE}"),
-        *[F.sum(F.shiftrightunsigned("hash", j).bitwiseAND(F.lit(spread))).alias(f"sum{j}") for j in range(_LANE)])
-    fingerprint = F.lit(0).cast("bigint")
+        F.count("*").alias("words"),
+        *[F.sum(F.shiftrightunsigned("hash", j).bitwiseAND(F.lit(spread))).alias(f"sum{j}") for j in range(lane)],
+        *[F.sum(F.shiftrightunsigned(top, j).bitwiseAND(F.lit(1))).alias(f"top{j}") for j in range(rest)])
+    bits = []
     for bit in range(64):
-        lane = F.shiftrightunsigned(f"sum{bit % _LANE if bit < 63 else _LANE}", bit // _LANE * _LANE if bit < 63 else 0)
-        value = (1 << bit) - (1 << 64 if bit == 63 else 0)
-        fingerprint = fingerprint.bitwiseOR(F.when(
-            2 * lane.bitwiseAND(F.lit((1 << _LANE) - 1)) > F.col("words"), F.lit(value).cast("bigint")).otherwise(
-            F.lit(0).cast("bigint")))
-    return counted.select(*place, fingerprint.alias("simhash"))
+        count = F.col(f"top{bit - lanes * lane}") if bit >= lanes * lane else F.shiftrightunsigned(
+            f"sum{bit % lane}", bit // lane * lane).bitwiseAND(F.lit((1 << lane) - 1))
+        value = F.lit((1 << bit) - (1 << 64 if bit == 63 else 0)).cast("bigint")
+        bits.append(F.when(2 * count > F.col("words"), value).otherwise(F.lit(0).cast("bigint")))
+    return counted.select(*place, reduce(Column.bitwiseOR, bits).alias("simhash"))
 
 
 def _candidates(nodes: DataFrame) -> DataFrame:
@@ -79,6 +94,8 @@ def _verified(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFram
 
     Lines are compared by their letters: two different words share one once in 255 times.
     """
+    needed = fresh_key(pairs.select(F.explode(F.array("src", "dst")).alias("line")).distinct(), "line")
+    nodes = saved(nodes.join(needed, "line", "left_semi"))
     side = lambda name: nodes.select(F.col("line").bitwiseXOR(F.lit(0).cast("bigint")).alias(name),
                                      F.col("letters").alias(f"{name}_letters"))
     both = pairs.join(side("src"), "src").join(side("dst"), "dst").withColumn("most", F.floor(
@@ -92,7 +109,7 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """``doc_key, positions``: for each document, the lines (from 0) that repeat an earlier one."""
     marked = saved(_with_simhash(_lines(docs, doc_id, text, min_words)))
     nodes = marked.groupBy("line", "letters").agg(F.min("simhash").alias("simhash"))
-    links = _verified(_candidates(nodes), nodes, similarity)
+    links = _verified(saved(_candidates(nodes)), nodes, similarity)
     groups = fresh_key(connected_components(links), "node")
     placed = marked.join(groups, marked.line == groups.node, "left").select(
         "doc_key", F.struct("doc_id", "pos", "doc_key").alias("place"), F.coalesce("component", "line").alias("group"))
