@@ -31,13 +31,64 @@ def _reject_constant(name):
     raise ValueError(f"not JSON: {name}")
 
 
+# One step of a JSON text: an opening or closing bracket, a comma, a key with its colon, or a plain value.
+_STEP = re.compile(r'''[ \t\n\r]*(?:
+    (?P<open>[\[{]) | (?P<close>[\]}]) | (?P<comma>,)
+  | (?P<string>"(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*")(?P<colon>[ \t\n\r]*:)?
+  | (?P<plain>true|false|null|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)
+)[ \t\n\r]*''', re.X)
+
+
+def _is_nested_json(text: str) -> bool:
+    """Whether ``text`` is one JSON array or object, nested to any depth."""
+    brackets: list[str] = []
+    # What may come next: a value, a key, or what follows a value; an empty bracket may also close.
+    expected, may_close, at = "value", False, 0
+    while at < len(text):
+        step = _STEP.match(text, at)
+        if not step:
+            return False
+        at = step.end()
+        if step["close"]:
+            if not brackets or brackets.pop() + step["close"] not in ("[]", "{}") or not (
+                    expected == "after" or may_close):
+                return False
+            expected, may_close = "after", False
+            if not brackets:
+                return at == len(text)
+        elif step["comma"]:
+            if expected != "after" or not brackets:
+                return False
+            expected, may_close = "key" if brackets[-1] == "{" else "value", False
+        elif step["colon"]:
+            if expected != "key":
+                return False
+            expected, may_close = "value", False
+        elif expected != "value":
+            return False
+        elif step["open"]:
+            brackets.append(step["open"])
+            expected, may_close = "key" if step["open"] == "{" else "value", True
+        else:
+            expected, may_close = "after", False
+    return False
+
+
 def parse(text):
-    """(True, value) for a JSON text, else (False, None)."""
+    """(True, value) for a JSON text, else (False, None).
+
+    Only the value's kind, and a string's content, can be relied on: integers
+    are not converted, as they may have any number of digits, and a value
+    nested too deeply for the parser is given as an empty one.
+    """
     if text is None:
         return False, None
     try:
-        return True, json.loads(text, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
+        return True, json.loads(text, parse_constant=_reject_constant, parse_int=lambda digits: 0)
+    except RecursionError:
+        found = _is_nested_json(text)
+        return found, ([] if text.lstrip(" \t\n\r").startswith("[") else {}) if found else None
+    except ValueError:
         return False, None
 
 

@@ -4,19 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _check_names(df: DataFrame, source: str, names: Sequence[str]) -> None:
-    if not names:
-        raise ValueError("at least one new column name is needed")
-    remaining = set(df.columns) - {source}
-    clash = [n for n in names if n in remaining]
-    if clash:
-        raise ValueError(f"new column names clash with existing columns: {clash}")
-
-
 def split_array(df: DataFrame, source: str, names: Sequence[str]) -> DataFrame:
     """Replace array column ``source`` by columns holding its first elements.
 
@@ -24,18 +15,21 @@ def split_array(df: DataFrame, source: str, names: Sequence[str]) -> DataFrame:
     new ones come last.  Extra elements are ignored; a missing element or a
     NULL array gives NULL.  Reusing the source's name is allowed.
     """
-    _check_names(df, source, names)
-    items = [F.get(F.col(source), i).alias(n) for i, n in enumerate(names)]
-    rest = [F.col(c) for c in df.columns if c != source]
-    return df.select(*rest, *items)
+    return _with_items(df, source, F.col(source), names)
 
 
 def split_column(df: DataFrame, source: str, names: Sequence[str], pattern: str) -> DataFrame:
     """Split string column ``source`` on regex ``pattern`` into named columns.
 
-    Empty pieces are kept, also leading and trailing ones.
+    Empty pieces are kept, also leading and trailing ones; otherwise as ``split_array``.
     """
-    _check_names(df, source, names)
-    tmp = "__split_parts"
-    parts = df.withColumn(tmp, F.split(F.col(source), pattern, -1)).drop(source)
-    return split_array(parts, tmp, names)
+    return _with_items(df, source, F.split(F.col(source), pattern, -1), names)
+
+
+def _with_items(df: DataFrame, source: str, array: Column, names: Sequence[str]) -> DataFrame:
+    others = [name for name in df.columns if name != source]
+    if not names:
+        raise ValueError("at least one new column name is needed")
+    if taken := sorted({*names} & {*others}):
+        raise ValueError(f"new column names clash with existing columns: {taken}")
+    return df.select(*others, *(F.get(array, place).alias(name) for place, name in enumerate(names)))

@@ -1,5 +1,4 @@
-"""Side effects on the workers: hand rows to an outside system per row or
-per partition.
+"""Side effects on the workers: hand rows to an outside system per partition.
 
 ``deliver_partitions`` is the pattern for "send rows elsewhere": each task
 streams its partition's Arrow batches into one Parquet file named by the
@@ -12,26 +11,17 @@ any filesystem pyarrow can open (local, HDFS, S3, ...).
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 
-def for_each_row(df: DataFrame, fn: Callable[[Row], None]) -> None:
-    """Call ``fn`` on every row, on the executors."""
-    df.foreach(fn)
-
-
-def for_each_partition(df: DataFrame, fn: Callable[[Iterable[Row]], None]) -> None:
-    """Call ``fn`` once per partition with an iterator of its rows."""
-    df.foreachPartition(fn)
-
-
-def deliver_partitions(df: DataFrame, target: str) -> int:
-    """Write each partition of ``df`` to ``target`` as part-<partition>.parquet.
+def deliver_partitions(df: DataFrame, target: str) -> tuple[str, int]:
+    """Write each partition of ``df`` as part-<partition>.parquet in a new folder under ``target``.
 
     Rows travel as Arrow batches, never one Python object per row.  Returns
-    the number of rows delivered (summed from one small row per partition).
+    the folder of this delivery, which exists even without rows, and the
+    number of rows delivered (summed from one small row per partition).  An
+    earlier delivery to the same target is left as it is.
     """
     import pyarrow as pa
     import pyarrow.parquet as pq
@@ -39,10 +29,13 @@ def deliver_partitions(df: DataFrame, target: str) -> int:
     from pyspark import TaskContext
     from pyspark.sql import functions as F
 
+    target = f"{target.rstrip('/')}/delivery-{uuid.uuid4().hex}"
+    filesystem, base = pafs.FileSystem.from_uri(target)
+    filesystem.create_dir(base, recursive=True)
+
     def send(batches):
         ctx = TaskContext.get()
         filesystem, base = pafs.FileSystem.from_uri(target)
-        filesystem.create_dir(base, recursive=True)
         tmp = f"{base}/.tmp-{uuid.uuid4().hex}"
         writer = None
         rows = 0
@@ -57,4 +50,4 @@ def deliver_partitions(df: DataFrame, target: str) -> int:
         yield pa.RecordBatch.from_pydict({"rows": [rows]}, schema=pa.schema([("rows", pa.int64())]))
 
     total = df.mapInArrow(send, "rows long").agg(F.sum("rows").alias("rows")).collect()[0]["rows"]
-    return int(total or 0)
+    return target, int(total or 0)

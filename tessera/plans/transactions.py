@@ -278,5 +278,6 @@ FOREACH_PARTITION_SIDE_EFFECT_SQL = "SELECT txn_id, account_id, ts, amount, inge
 def foreach_partition_side_effect(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Send every partition of the transactions to an outside folder, then read what arrived."""
     out = target or job_folder(spark, "delivered")
-    deliver_partitions(transactions(spark, folder).select(*COLUMNS), out)
-    return spark.read.parquet(out)
+    sent = transactions(spark, folder).select(*COLUMNS)
+    delivery, _ = deliver_partitions(sent, out)
+    return spark.read.schema(sent.schema).parquet(delivery)

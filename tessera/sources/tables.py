@@ -7,10 +7,15 @@ not infer schemas) and document the data model.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# A stream otherwise passes over new files whose modification time is over a week behind the newest file's.
+NEVER_TOO_OLD = "36500d"
+
 # Declared schemas of the record tables (Spark DDL).
 SCHEMAS = {
     "transactions": "txn_id bigint, account_id bigint, ts timestamp, amount double, ingest_ts timestamp",
@@ -48,13 +53,14 @@ def read_table_stream(spark: SparkSession, folder: str, name: str,
 
     A folder of Parquet files is a replayable, offset-tracked source: each
     micro-batch picks up files not yet seen, and the checkpoint records which
-    files were read, so a restarted query resumes where it stopped.
+    files were read, so a restarted query resumes where it stopped.  A file
+    counts whatever its modification time, so the record of read files grows
+    with the folder; move files that a stream has read out of it to bound both.
     """
     path = table_path(folder, name)
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", NEVER_TOO_OLD)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    import os
     if os.path.isfile(path):
         # A single file cannot be a stream source; watch its folder for it.
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))

@@ -8,10 +8,13 @@ first unread file with exactly-once output.
 
 from __future__ import annotations
 
+import os
 import time
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.session import job_folder
+from tessera.sources.tables import read_table
 from tessera.streaming.jobs import feed_stream, start_word_window_counts, word_counts_view
 from tessera.streaming.runner import AVAILABLE_NOW, EVERY_10_SECONDS, StreamPaths, finish
 
@@ -45,3 +48,15 @@ def resumable_word_window_count(spark: SparkSession, folder: str, paths: StreamP
     stop_after(query, stop_after_batches)
     finish(start_word_counts(spark, folder, paths, AVAILABLE_NOW))
     return word_counts_view(spark, paths)
+
+
+def word_window_count_resumable(spark: SparkSession, folder: str) -> DataFrame:
+    """The restartable count over the feed table, landed in arrival order as one file for each part Spark reads.
+
+    At least two files are landed, so that there is a batch to stop after.
+    """
+    lines = read_table(spark, folder, "feed_lines")
+    landing = job_folder(spark, "landed_feed")
+    lines.repartitionByRange(max(2, lines.rdd.getNumPartitions()), "seq").write.parquet(
+        os.path.join(landing, "feed_lines.parquet"))
+    return resumable_word_window_count(spark, landing, StreamPaths.fresh(spark, "word_counts_resumable"))

@@ -95,8 +95,9 @@ def test_delivery_round_trip(spark, odd, tmp_path):
     target = str(tmp_path / "out")
     got = TX.foreach_partition_side_effect(spark, odd, target)
     assert Counter(tuple(r) for r in got.collect()) == Counter(_rows(spark, odd))
-    files = [f for f in os.listdir(target) if f.startswith("part-")]
-    assert files and not [f for f in os.listdir(target) if f.startswith(".tmp")]
+    (delivery,) = os.listdir(target)
+    files = os.listdir(os.path.join(target, delivery))
+    assert [f for f in files if f.startswith("part-")] and not [f for f in files if f.startswith(".tmp")]
 
 
 def test_largest_with_crowding_copies(spark):
@@ -111,20 +112,16 @@ def test_largest_with_crowding_copies(spark):
     assert TX.largest(df, 100).count() == 52
 
 
-def test_side_effects_run_on_workers(spark, odd):
-    from tessera.operators.sinks import for_each_partition, for_each_row
-    df = spark.read.parquet(f"{odd}/transactions.parquet").repartition(5)
-    rows = spark.sparkContext.accumulator(0)
-    parts = spark.sparkContext.accumulator(0)
-    for_each_row(df, lambda r: rows.add(1))
-
-    def count_partition(it):
-        n = sum(1 for _ in it)
-        if n:
-            parts.add(1)
-
-    for_each_partition(df, count_partition)
-    assert rows.value == df.count() and 1 <= parts.value <= 5
+def test_deliveries_to_one_target_stay_apart(spark, tmp_path):
+    from tessera.operators.sinks import deliver_partitions
+    rows = spark.range(100)
+    first, sent = deliver_partitions(rows.repartition(5), str(tmp_path))
+    again, sent_again = deliver_partitions(rows.repartition(2), str(tmp_path))
+    assert sent == sent_again == 100
+    for folder in (first, again):
+        assert sorted(r.id for r in spark.read.parquet(folder).collect()) == list(range(100))
+    empty, none = deliver_partitions(rows.limit(0), str(tmp_path))
+    assert none == 0 and spark.read.schema(rows.schema).parquet(empty).count() == 0
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
