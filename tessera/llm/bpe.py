@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
@@ -91,7 +92,7 @@ def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class _SpacedWords(dict):
-    """Token ids, as little-endian 32-bit bytes, of a space and the word that follows it."""
+    """Token ids, as native 32-bit integers, of a space and the word that follows it."""
 
     def __init__(self, encoder: ByteEncoder):
         super().__init__()
@@ -130,10 +131,10 @@ class ByteEncoder:
             word = piece.encode()
             known = self.table.get(word)
             ids.extend([known] if known is not None else merge_bytes(word, self._ranks))
-        return np.array(ids, "<i4").tobytes()
+        return array("i", ids).tobytes()
 
     def encode(self, text: str) -> bytes:
-        """The ids of ``text``, as little-endian 32-bit bytes.
+        """The ids of ``text``, as native 32-bit integers.
 
         A space that has no white space on one of its sides always starts a
         new match of the split pattern, so a text of such is encoded word by word.
@@ -173,7 +174,7 @@ def encode_documents(docs: DataFrame, ranks_file: str | None = None, doc_id: str
                 found = [encoder.encode(value.as_py() or "") for value in part.column(1)]
                 offsets = np.zeros(len(found) + 1, np.int32)
                 np.cumsum([len(ids) // 4 for ids in found], out=offsets[1:])
-                values = pa.array(np.frombuffer(b"".join(found), "<i4"))
+                values = pa.array(np.frombuffer(b"".join(found), np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.ListArray.from_arrays(pa.array(offsets), values)], ["doc_id", "ids"])
 
@@ -188,7 +189,7 @@ def decode_ids(ids: Column, ranks_file: str | None = None) -> Column:
     @F.arrow_udf("binary")
     def decode(column: pa.Array) -> pa.Array:
         token = _encoder(ranks_file).tokens.__getitem__
-        return pa.array([None if row.values is None else b"".join(map(token, row.values.to_numpy()))
+        return pa.array([None if row.values is None else b"".join(map(token, row.values.to_numpy().tolist()))
                          for row in column], pa.binary())
 
     return decode(ids)
