@@ -14,60 +14,51 @@ from pyspark.sql import functions as F
 from tessera.llm.components import connected_components
 from tessera.llm.frames import fresh_key, saved
 
-# A fingerprint's bits are counted several to a bigint, each in a lane wide enough for a line's words:
-# narrow lanes for the many lines of under 512 words, wide ones for the rest.
-_NARROW, _WIDE = 9, 21
 _BLOCK_BITS = 16
 
 
+def _doc_key(doc_id: str, text: str) -> Column:
+    return F.xxhash64(F.col(doc_id), F.col(text))
+
+
 def _lines(docs: DataFrame, doc_id: str, text: str, min_words: int) -> DataFrame:
-    """``doc_key, doc_id, pos, words, line, letters`` for each line of at least ``min_words`` words.
+    """``doc_key, doc_id, pos, line, letters, simhash`` for each line of at least ``min_words`` words.
 
-    ``words`` are in lower case and parted by any number of spaces; ``line``
-    is their hash; ``letters`` spells the line with one letter for each word.
+    Words are in lower case and parted by any number of spaces; ``line`` is
+    the hash of a line's words, and ``letters`` spells it with one letter for each.
     """
-    words = F.array_remove(F.split(F.lower("col"), " "), "")
+    # Words become hashes before the lines are dealt out, so that the filter on their number splits no text again.
+    hashes = F.transform(F.split(F.lower(F.col(text)), "\n"), lambda line: F.transform(
+        F.array_remove(F.split(line, " "), ""), lambda word: F.xxhash64(word)))
+    letter = lambda word: F.chr(F.pmod(word, F.lit(255)) + 1)
     return docs.select(_doc_key(doc_id, text).alias("doc_key"), F.col(doc_id).alias("doc_id"),
-                       F.posexplode(F.split(F.col(text), "\n"))).select(
-        "doc_key", "doc_id", "pos", words.alias("words")).filter(F.size("words") >= min_words).select(
-        "*", F.xxhash64("words").alias("line"),
-        F.array_join(F.transform("words", lambda w: F.chr(F.pmod(F.xxhash64(w), F.lit(255)) + 1)), "").alias("letters"))
+                       F.posexplode(hashes).alias("pos", "words")).filter(F.size("words") >= min_words).select(
+        "doc_key", "doc_id", "pos", F.xxhash64("words").alias("line"),
+        F.array_join(F.transform("words", letter), "").alias("letters"), _simhash(F.col("words")).alias("simhash"))
 
 
-def _doc_key(doc_id: str, text: str) -> Column:
-    return F.xxhash64(F.col(doc_id), F.col(text))
+def _simhash(hashes: Column) -> Column:
+    """The SimHash of an array of 64-bit hashes: a bit is set if over half of them set it."""
+    return F.when(F.size(hashes) < 1 << 8, _majority(hashes, 8)).otherwise(_majority(hashes, 32))
 
 
-def _with_simhash(lines: DataFrame) -> DataFrame:
-    """The lines, without their words, with the SimHash of the words: a bit is set if over half the words set it."""
-    short = F.size("words") < 1 << _NARROW
-    return _counted_in_lanes(lines.filter(short), _NARROW).union(_counted_in_lanes(lines.filter(~short), _WIDE))
+def _majority(hashes: Column, lane: int) -> Column:
+    """The bits that over half of fewer than ``2 ** lane`` hashes set.
 
+    Sum j counts the bits j, j + lane, j + 2 * lane, ... at once, each in ``lane`` bits of its own.  A count starts
+    where just a majority carries it into its top bit, and the sum with its sign bit turned, so that it never overflows.
+    """
+    every = lambda value: sum(value << at for at in range(0, 64, lane))
+    sign, half = F.lit(-(1 << 63)), 1 << lane - 1
+    start = sign + F.lit(every(1)) * (F.lit(half - 1) - F.floor(F.size(hashes) / 2))
+    tops = F.lit(every(half) - (1 << 64))
 
-def _counted_in_lanes(lines: DataFrame, lane: int) -> DataFrame:
-    """SimHashes of lines of fewer than ``2 ** lane`` words.
+    def bits(j: int) -> Column:
+        counts = F.aggregate(hashes, start, lambda total, word: total + F.shiftrightunsigned(word, j).bitwiseAND(
+            F.lit(every(1))))
+        return F.shiftleft(F.shiftrightunsigned(counts.bitwiseXOR(sign).bitwiseAND(tops), lane - 1), j)
 
-    Sum j adds up the bits j, j + lane, j + 2 * lane, ... of the words' hashes, each in a lane of its own;
-    the bits that have no whole lane below the sign are added up once more, from the top.
-    """
-    lanes = 63 // lane
-    spread = sum(1 << k * lane for k in range(lanes))
-    rest = 64 - lanes * lane
-    place = ["doc_key", "doc_id", "pos", "line", "letters"]
-    hashed = lines.select(*place, F.explode("words").alias("word")).select(*place, F.xxhash64("word").alias("hash"))
-
-    top = F.shiftrightunsigned("hash", lanes * lane)
-    counted = hashed.groupBy(*place).agg(
-        F.count("*").alias("words"),
-        *[F.sum(F.shiftrightunsigned("hash", j).bitwiseAND(F.lit(spread))).alias(f"sum{j}") for j in range(lane)],
-        *[F.sum(F.shiftrightunsigned(top, j).bitwiseAND(F.lit(1))).alias(f"top{j}") for j in range(rest)])
-    bits = []
-    for bit in range(64):
-        count = F.col(f"top{bit - lanes * lane}") if bit >= lanes * lane else F.shiftrightunsigned(
-            f"sum{bit % lane}", bit // lane * lane).bitwiseAND(F.lit((1 << lane) - 1))
-        value = F.lit((1 << bit) - (1 << 64 if bit == 63 else 0)).cast("bigint")
-        bits.append(F.when(2 * count > F.col("words"), value).otherwise(F.lit(0).cast("bigint")))
-    return counted.select(*place, reduce(Column.bitwiseOR, bits).alias("simhash"))
+    return reduce(Column.bitwiseOR, map(bits, range(lane)))
 
 
 def _candidates(nodes: DataFrame) -> DataFrame:
@@ -107,7 +98,7 @@ def _verified(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFram
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 5,
                    similarity: float = 0.8) -> DataFrame:
     """``doc_key, positions``: for each document, the lines (from 0) that repeat an earlier one."""
-    marked = saved(_with_simhash(_lines(docs, doc_id, text, min_words)))
+    marked = saved(_lines(docs, doc_id, text, min_words))
     nodes = marked.groupBy("line", "letters").agg(F.min("simhash").alias("simhash"))
     links = _verified(saved(_candidates(nodes)), nodes, similarity)
     groups = fresh_key(connected_components(links), "node")

@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from tessera.llm import exact_dedup, fingerprints, line_dedup, simhash
 from tessera.llm.components import connected_components
@@ -98,6 +99,16 @@ def test_lines_that_repeat_go(spark):
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_line_fingerprints_hold_the_majority_of_each_bit(spark):
+    rng = random.Random(5)
+    rows = [[rng.randrange(-2**63, 2**63) for _ in range(n)] for n in (1, 2, 5, 100, 254, 255, 256, 1000)]
+    rows += [[-1] * 255, [0] * 255, [-1] * 256, [-1] * 3 + [0] * 3]
+    found = spark.createDataFrame([(row,) for row in rows], "words array<bigint>").select(
+        line_dedup._simhash(F.col("words"))).collect()
+    assert [value & (1 << 64) - 1 for value, in found] == [
+        sum(1 << bit for bit in range(64) if 2 * sum(word >> bit & 1 for word in row) > len(row)) for row in rows]
+
+
 def test_fingerprints_add_up():
     a, b, c = "first paragraph", "second one", "a third"
     of = lambda *parts: fingerprints.paragraph_sums(["\n".join(parts)])[0]
