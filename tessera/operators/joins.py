@@ -8,6 +8,7 @@ join them and split skewed keys adaptively; none needs a nested-loop join.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -147,3 +148,16 @@ def membership_flag(df: DataFrame, col: str, other: DataFrame, other_col: str, o
     joined = (df.where(present).join(keys, df[col] == keys["_member"], "left")
               .withColumn(out, F.coalesce(F.col("_hit"), F.lit(False))).drop("_member", "_hit"))
     return joined.unionByName(missing)
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` with NULL equal to NULL; each key appears once, then the other columns of both sides.
+
+    ``how`` is inner, left, right or full.  The other columns' names must differ between the sides.
+    """
+    marked = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})
+    same = reduce(Column.__and__, [left[key].eqNullSafe(marked[f"_right_{key}"]) for key in keys])
+    return left.join(marked, same, how).select(
+        *[F.coalesce(left[key], marked[f"_right_{key}"]).alias(key) for key in keys],
+        *[left[name] for name in left.columns if name not in keys],
+        *[marked[name] for name in right.columns if name not in keys])

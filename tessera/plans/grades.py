@@ -13,6 +13,8 @@ the segmented scans of ``tessera.operators.ordered``.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from tessera.functions.grading import (DEFAULT_THRESHOLDS, course_letter_grade,
                                        register_letter_grade)
 from tessera.operators.broadcast import join_small
+from tessera.operators.groups import map_ordered_groups
 from tessera.operators.ordered import (global_positions, null_safe_keys, ordered_scan,
                                        sequence_block)
 from tessera.operators.udaf import CountRows, aggregate_by_key, register_count_aggregate
@@ -495,3 +498,76 @@ SELECT student, course, CAST(sum(grade) AS BIGINT) AS total, count(grade) AS n F
 UNION ALL
 SELECT student, CAST(NULL AS INTEGER), CAST(sum(grade) AS BIGINT), count(grade) FROM grades GROUP BY student
 """
+
+
+def student_report_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Per student, the best grade of every course with its letter and its rank among all students' bests.
+
+    Ranks come from one row per course and best grade, not from sorting a course's students.
+    """
+    bests = _grades(spark, folder).groupBy("student", "course").agg(F.max("grade").alias("best"))
+    higher = Window.partitionBy("course").orderBy(F.desc("best")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = bests.filter("best IS NOT NULL").groupBy("course", "best").agg(F.count("*").alias("students")).select(
+        "course", "best", (F.coalesce(F.sum("students").over(higher), F.lit(0)) + 1).cast("int").alias("rank"))
+    course = F.struct("course", "best", course_letter_grade("best", "course").alias("letter"), "rank")
+    return join_small(bests, ranks, ["course", "best"], "left").groupBy("student").agg(
+        F.sort_array(F.collect_list(F.when(F.col("best").isNotNull(), course))).alias("courses")).select(
+        "student", F.size("courses").alias("n_courses"), "courses")
+
+
+STUDENT_REPORT_CARDS_SQL = """
+WITH bests AS (SELECT student, course, max(grade) AS best FROM grades GROUP BY student, course),
+limits AS (
+  SELECT *, CASE course WHEN 101 THEN [60, 70, 80, 90] WHEN 102 THEN [65, 75, 85, 95] ELSE [70, 80, 90, 95] END AS t
+  FROM bests),
+ranked AS (
+  SELECT student, course, best, CASE WHEN best < t[1] THEN 'F' WHEN best < t[2] THEN 'D' WHEN best < t[3] THEN 'C'
+    WHEN best < t[4] THEN 'B' ELSE 'A' END AS letter,
+    CAST(rank() OVER (PARTITION BY course ORDER BY best DESC NULLS LAST) AS INTEGER) AS rank
+  FROM limits)
+SELECT student, CAST(count(best) AS INTEGER) AS n_courses,
+  coalesce(list({'course': course, 'best': best, 'letter': letter, 'rank': rank} ORDER BY course)
+    FILTER (WHERE best IS NOT NULL), []) AS courses
+FROM ranked GROUP BY student
+"""
+
+
+def longest_climb(rows: Iterable[tuple[int, int | None]]) -> tuple:
+    """Over ``(seq, grade)`` rows: the number of grades, then the length, first and last seq and gain of the
+    first longest stretch in which they never fall."""
+    count = length = 0
+    best = (0, None, None, None)
+    for seq, grade in rows:
+        if grade is None:
+            continue
+        count += 1
+        if length and grade >= last:
+            length += 1
+        else:
+            length, start, low = 1, seq, grade
+        last = grade
+        if length > best[0]:
+            best = (length, start, seq, grade - low)
+    return count, *best
+
+
+def student_longest_climb(spark: SparkSession, folder: str, function=longest_climb,
+                          schema: str = "n_grades bigint, length bigint, start_seq bigint, end_seq bigint, gain int"
+                          ) -> DataFrame:
+    """What ``function`` finds in each student's grades, in order; by default their longest stretch without a fall."""
+    return map_ordered_groups(_grades(spark, folder), "student", ["seq"], ["seq", "grade"], function, schema)
+
+
+STUDENT_LONGEST_CLIMB_SQL = """
+WITH steps AS (
+  SELECT student, seq, grade, coalesce(grade < lag(grade) OVER (PARTITION BY student ORDER BY seq), true) AS starts
+  FROM grades WHERE grade IS NOT NULL),
+runs AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY student ORDER BY seq) AS run FROM steps),
+climbs AS (
+  SELECT student, count(*) AS length, min(seq) AS start_seq, max(seq) AS end_seq, max(grade) - min(grade) AS gain
+  FROM runs GROUP BY student, run
+  QUALIFY row_number() OVER (PARTITION BY student ORDER BY count(*) DESC, min(seq)) = 1),
+students AS (SELECT student, count(grade) AS n_grades FROM grades GROUP BY student)
+SELECT s.student, n_grades, coalesce(length, 0) AS length, start_seq, end_seq, gain
+FROM students s LEFT JOIN climbs c ON s.student IS NOT DISTINCT FROM c.student
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators.joins import (any_key_full_join, any_key_join, compare_side_by_side, full_join,
-                                     membership_flag, pairs_full_join)
+                                     membership_flag, null_safe_join, pairs_full_join)
 from tessera.sources.tables import read_table
 
 
@@ -276,3 +276,54 @@ def total_age(spark: SparkSession, folder: str) -> DataFrame:
 
 
 TOTAL_AGE_SQL = "SELECT CAST(sum(age) AS BIGINT) AS total, count(age) AS n FROM people"
+
+
+def friends_indexed_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Each person with each friend, as text: every field tagged with its index, and all fields in one line."""
+    text = lambda value: F.coalesce(value.cast("string"), F.lit("null"))
+    friend = F.when(F.col("friend").isNull(), "null").otherwise(
+        F.concat(F.lit("["), text(F.col("friend.name")), F.lit(","), text(F.col("friend.age")), F.lit("]")))
+    fields = {"name": text(F.col("name")), "age": text(F.col("age")), "friend": friend}
+    return _people(spark, folder).select(
+        "record_id", "name", "age", F.posexplode("friends").alias("pos", "friend")).select(
+        "record_id", "pos",
+        *[F.concat(F.lit(f"{index}-"), value).alias(f"index_{name}") for index, (name, value) in enumerate(fields.items())],
+        F.concat_ws(",", *fields.values()).alias("line"))
+
+
+FRIENDS_INDEXED_TEXT_SQL = """
+WITH pairs AS (
+  SELECT record_id, coalesce(name, 'null') AS name, coalesce(CAST(age AS VARCHAR), 'null') AS age,
+         unnest(friends) AS friend, CAST(generate_subscripts(friends, 1) - 1 AS INTEGER) AS pos FROM people),
+shown AS (
+  SELECT record_id, pos, name, age, CASE WHEN friend IS NULL THEN 'null' ELSE
+    '[' || coalesce(friend.name, 'null') || ',' || coalesce(CAST(friend.age AS VARCHAR), 'null') || ']' END AS friend
+  FROM pairs)
+SELECT record_id, pos, '0-' || name AS index_name, '1-' || age AS index_age, '2-' || friend AS index_friend,
+       name || ',' || age || ',' || friend AS line
+FROM shown
+"""
+
+
+def payroll_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and salaries per (name, age) in people and payroll, and where each pair occurs; NULL equals NULL."""
+    keys = ["name", "age"]
+    people = _people(spark, folder).groupBy(*keys).agg(F.count("*").alias("n_people"))
+    payroll = _payroll(spark, folder).groupBy(*keys).agg(
+        F.count("*").alias("n_payroll"), F.sum("salary").alias("salary_total"))
+    n_people, n_payroll = [F.coalesce(F.col(name), F.lit(0).cast("bigint")) for name in ("n_people", "n_payroll")]
+    return null_safe_join(people, payroll, keys, "full").select(
+        *keys, n_people.alias("n_people"), n_payroll.alias("n_payroll"), "salary_total",
+        (n_people - n_payroll).alias("row_diff"),
+        F.when(n_payroll == 0, "people_only").when(n_people == 0, "payroll_only").otherwise("both").alias("status"))
+
+
+PAYROLL_RECONCILE_SQL = """
+WITH counted AS (
+  SELECT name, age, 1 AS person, 0 AS pay, NULL AS salary FROM people
+  UNION ALL SELECT name, age, 0, 1, salary FROM payroll)
+SELECT name, age, CAST(sum(person) AS BIGINT) AS n_people, CAST(sum(pay) AS BIGINT) AS n_payroll,
+       CAST(sum(salary) AS BIGINT) AS salary_total, CAST(sum(person) - sum(pay) AS BIGINT) AS row_diff,
+       CASE WHEN sum(pay) = 0 THEN 'people_only' WHEN sum(person) = 0 THEN 'payroll_only' ELSE 'both' END AS status
+FROM counted GROUP BY name, age
+"""

@@ -120,3 +120,22 @@ SPLIT_DOTTED_COLUMNS_SQL = """
 SELECT list_id, string_split(dotted, '.')[1] AS d1, string_split(dotted, '.')[2] AS d2,
        string_split(dotted, '.')[3] AS d3 FROM score_lists
 """
+
+
+def label_weight_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per label: the maps that hold it, those that give it a weight, and the total and highest weight."""
+    entries = label_maps(_scores(spark, folder)).select(F.explode("label_map").alias("label", "weight"))
+    return entries.groupBy("label").agg(
+        F.count("*").alias("n_maps"), F.count("weight").alias("n_weights"),
+        F.sum("weight").alias("total_weight"), F.max("weight").alias("max_weight"))
+
+
+LABEL_WEIGHT_TOTALS_SQL = """
+WITH pairs AS (
+  SELECT list_id, unnest(labels) AS label, unnest(weights) AS weight, generate_subscripts(labels, 1) AS pos
+  FROM score_lists WHERE len(labels) = len(weights) AND list_count(labels) = len(labels)),
+entries AS (SELECT * FROM pairs QUALIFY row_number() OVER (PARTITION BY list_id, label ORDER BY pos DESC) = 1)
+SELECT label, count(*) AS n_maps, count(weight) AS n_weights, CAST(sum(weight) AS BIGINT) AS total_weight,
+       max(weight) AS max_weight
+FROM entries GROUP BY label
+"""

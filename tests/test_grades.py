@@ -23,6 +23,8 @@ CASES = [
     (G.trailing_range_mean, G.TRAILING_RANGE_MEAN_SQL),
     (G.top_grades_per_course, G.TOP_GRADES_PER_COURSE_SQL),
     (G.fixed_size_batches, G.FIXED_SIZE_BATCHES_SQL),
+    (G.student_report_cards, G.STUDENT_REPORT_CARDS_SQL),
+    (G.student_longest_climb, G.STUDENT_LONGEST_CLIMB_SQL),
 ]
 
 

@@ -19,6 +19,8 @@ CASES = [
     (P.person_row_summary, P.PERSON_ROW_SUMMARY_SQL),
     (P.people_describe, P.PEOPLE_DESCRIBE_SQL),
     (P.total_age, P.TOTAL_AGE_SQL),
+    (P.friends_indexed_text, P.FRIENDS_INDEXED_TEXT_SQL),
+    (P.payroll_reconcile, P.PAYROLL_RECONCILE_SQL),
 ]
 
 

@@ -11,6 +11,7 @@ CASES = [
     (R.topic_consume_strings, R.TOPIC_CONSUME_STRINGS_SQL),
     (R.triple_values_split, R.TRIPLE_VALUES_SPLIT_SQL),
     (R.person_avro_read_simple, R.PERSON_AVRO_READ_SIMPLE_SQL),
+    (R.greetings_keyed_records, R.GREETINGS_KEYED_RECORDS_SQL),
 ]
 
 

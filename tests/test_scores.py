@@ -7,6 +7,7 @@ CASES = [
     (S.explode_scores, S.EXPLODE_SCORES_SQL),
     (S.split_array_columns, S.SPLIT_ARRAY_COLUMNS_SQL),
     (S.split_dotted_columns, S.SPLIT_DOTTED_COLUMNS_SQL),
+    (S.label_weight_totals, S.LABEL_WEIGHT_TOTALS_SQL),
 ]
 
 
