@@ -99,8 +99,8 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    similarity: float = 0.8) -> DataFrame:
     """``doc_key, positions``: for each document, the lines (from 0) that repeat an earlier one."""
     marked = saved(_lines(docs, doc_id, text, min_words))
-    nodes = marked.groupBy("line", "letters").agg(F.min("simhash").alias("simhash"))
-    links = _verified(saved(_candidates(nodes)), nodes, similarity)
+    pairs = saved(_candidates(marked.groupBy("line").agg(F.min("simhash").alias("simhash"))))
+    links = _verified(pairs, marked.select("line", "letters").distinct(), similarity)
     groups = fresh_key(connected_components(links), "node")
     placed = marked.join(groups, marked.line == groups.node, "left").select(
         "doc_key", F.struct("doc_id", "pos", "doc_key").alias("place"), F.coalesce("component", "line").alias("group"))
@@ -124,10 +124,11 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     """
     found = fresh_key(repeated_lines(docs, doc_id, text, min_words, similarity), "doc_key")
     # The row rides along as one column, so that no name of ours can clash with its own.
-    rows = docs.select(_doc_key(doc_id, text).alias("doc_key"), F.struct("*").alias("row"), F.col(text).alias("text"))
-    parts = F.split("text", "\n")
-    left = F.array_sort(F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("positions")))
-    kept = F.when(F.col("positions").isNull(), F.col("text")).otherwise(
+    rows = docs.select(_doc_key(doc_id, text).alias("doc_key"), F.struct("*").alias("row"))
+    whole = F.col("row")[text]
+    parts = F.when(F.col("positions").isNotNull(), F.split(whole, "\n"))
+    left = F.array_sort(F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), F.col("positions")))
+    kept = F.when(F.col("positions").isNull(), whole).otherwise(
         F.array_join(F.transform(left, lambda k: F.get(F.col("parts"), k)), "\n"))
     return rows.join(found, "doc_key", "left").withColumn("parts", parts).select(
         F.col("row").withField(f"`{text}`", kept).alias("row")).select("row.*")
