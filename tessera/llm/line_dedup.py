@@ -117,6 +117,8 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     SimHashes whose edit similarity, in words, is at least ``similarity`` are linked, and
     of each connected group the first line stays, in order of ``doc_id`` and
     place in the text.  Lines of fewer than ``min_words`` words always stay.
+    Equal lines are always found; a nearly equal one can be missed where many
+    unlike lines share parts of its SimHash.
 
     All columns and rows are kept.  A null text stays null; a text that loses
     all its lines is empty.  Rows with equal ``doc_id`` and text count as one
