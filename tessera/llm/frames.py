@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,19 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept as a Parquet table in the shared checkpoint folder.
+
+    For wide tables that are read several times: every read takes only the
+    columns it needs, and the files are compressed.  They stay until the
+    checkpoint folder is cleared.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def fresh_key(df: DataFrame, key: str) -> DataFrame:
     """``df`` with its bigint column ``key`` as a new expression of equal value.
 

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.frames import fresh_key, saved
+from tessera.llm.frames import fresh_key, saved, written
 
-_BLOCK_BITS = 16
+# Lines whose SimHashes differ in so many bits are always compared.
+_MAX_DISTANCE = 2
 
 
 def _doc_key(doc_id: str, text: str) -> Column:
@@ -61,16 +62,27 @@ def _majority(hashes: Column, lane: int) -> Column:
     return reduce(Column.bitwiseOR, map(bits, range(lane)))
 
 
+def _block_masks(lines: int) -> list[int]:
+    """Masks of which two SimHashes at most ``_MAX_DISTANCE`` bits apart always agree in one.
+
+    The 64 bits are cut into blocks, and a mask leaves out ``_MAX_DISTANCE`` of them.  More lines get more blocks and so
+    longer masks, so that few unlike lines agree by chance however many there are.
+    """
+    count = 4
+    while (64 * (count - _MAX_DISTANCE) // count) < (8 * lines).bit_length():
+        count += 1
+    cuts = [64 * k // count for k in range(count + 1)]
+    blocks = [(1 << b) - (1 << a) for a, b in zip(cuts, cuts[1:])]
+    return [sum(chosen) for chosen in combinations(blocks, count - _MAX_DISTANCE)]
+
+
 def _candidates(nodes: DataFrame) -> DataFrame:
-    """``(src, dst)``: lines whose SimHashes agree in two of four blocks, each with the ends of its group.
+    """``(src, dst)``: lines whose SimHashes agree in all blocks but two, each with the ends of its group.
 
-    Fingerprints at most two bits apart always agree in two blocks.  A group
-    of lines that agree is compared with its smallest and its largest line,
-    not in all pairs, so the work is in proportion to the number of lines.
+    A group of lines that agree is compared with its smallest and its largest
+    line, not in all pairs, so the work is in proportion to the number of lines.
     """
-    blocks = [((1 << _BLOCK_BITS) - 1) << _BLOCK_BITS * k for k in range(4)]
-    masks = [a | b for a, b in combinations(blocks, 2)]
-    signed = [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
+    signed = [mask - (1 << 64) if mask >> 63 else mask for mask in _block_masks(nodes.count())]
     keys = F.array(*[F.xxhash64(F.lit(k), F.col("simhash").bitwiseAND(F.lit(mask).cast("bigint")))
                      for k, mask in enumerate(signed)])
     dealt = nodes.select("line", F.explode(keys).alias("key"))
@@ -99,14 +111,19 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    similarity: float = 0.8) -> DataFrame:
     """``doc_key, positions``: for each document, the lines (from 0) that repeat an earlier one."""
     marked = saved(_lines(docs, doc_id, text, min_words))
-    pairs = saved(_candidates(marked.groupBy("line").agg(F.min("simhash").alias("simhash"))))
+    place = F.struct("doc_id", "pos", "doc_key")
+    nodes = written(marked.groupBy("line").agg(
+        F.min("simhash").alias("simhash"), F.min(place).alias("first"), F.count("*").alias("lines")))
+    pairs = saved(_candidates(nodes.select("line", "simhash")))
     links = _verified(pairs, marked.select("line", "letters").distinct(), similarity)
     groups = fresh_key(connected_components(links), "node")
-    placed = marked.join(groups, marked.line == groups.node, "left").select(
-        "doc_key", F.struct("doc_id", "pos", "doc_key").alias("place"), F.coalesce("component", "line").alias("group"))
-    firsts = placed.groupBy("group").agg(F.min("place").alias("first"), F.count("*").alias("lines")).filter("lines > 1")
-    return placed.join(fresh_key(firsts, "group"), "group").filter(~F.col("place").eqNullSafe(F.col("first"))).groupBy(
-        "doc_key").agg(F.collect_set("place.pos").alias("positions"))
+    # A line that occurs once and is linked to no other repeats nothing.
+    alike = saved(nodes.join(groups, nodes.line == groups.node, "left").filter(
+        "lines > 1 or component is not null").select("line", "first", F.coalesce("component", "line").alias("group")))
+    firsts = fresh_key(alike.groupBy("group").agg(F.min("first").alias("stays")), "group")
+    repeated = fresh_key(alike.select("line", "group").join(firsts, "group").select("line", "stays"), "line")
+    return marked.select("line", "doc_id", "pos", "doc_key").join(repeated, "line").filter(
+        ~place.eqNullSafe(F.col("stays"))).groupBy("doc_key").agg(F.collect_set("pos").alias("positions"))
 
 
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 5,
