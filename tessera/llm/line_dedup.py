@@ -86,7 +86,8 @@ def _candidates(nodes: DataFrame) -> DataFrame:
     keys = F.array(*[F.xxhash64(F.lit(k), F.col("simhash").bitwiseAND(F.lit(mask).cast("bigint")))
                      for k, mask in enumerate(signed)])
     dealt = nodes.select("line", F.explode(keys).alias("key"))
-    ends = dealt.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).filter("low < high")
+    # Written first, so that the planner knows its size: a small table of ends goes to the lines, not the lines to it.
+    ends = written(dealt.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).filter("low < high"))
     return dealt.join(fresh_key(ends, "key"), "key").select(
         F.col("line").alias("src"), F.explode(F.array("low", "high")).alias("dst")).filter("src <> dst").select(
         F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
@@ -110,7 +111,7 @@ def _verified(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFram
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 5,
                    similarity: float = 0.8) -> DataFrame:
     """``doc_key, positions``: for each document, the lines (from 0) that repeat an earlier one."""
-    marked = saved(_lines(docs, doc_id, text, min_words))
+    marked = written(_lines(docs, doc_id, text, min_words))
     place = F.struct("doc_id", "pos", "doc_key")
     nodes = written(marked.groupBy("line").agg(
         F.min("simhash").alias("simhash"), F.min(place).alias("first"), F.count("*").alias("lines")))
@@ -141,7 +142,8 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     all its lines is empty.  Rows with equal ``doc_id`` and text count as one
     document and all keep what it keeps; a null ``doc_id`` comes first.
     """
-    found = fresh_key(repeated_lines(docs, doc_id, text, min_words, similarity), "doc_key")
+    # Written first, so that the texts are shuffled only if the planner finds the positions too large to broadcast.
+    found = fresh_key(written(repeated_lines(docs, doc_id, text, min_words, similarity)), "doc_key")
     # The row rides along as one column, so that no name of ours can clash with its own.
     rows = docs.select(_doc_key(doc_id, text).alias("doc_key"), F.struct("*").alias("row"))
     whole = F.col("row")[text]
