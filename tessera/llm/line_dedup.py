@@ -86,9 +86,11 @@ def _candidates(nodes: DataFrame) -> DataFrame:
     keys = F.array(*[F.xxhash64(F.lit(k), F.col("simhash").bitwiseAND(F.lit(mask).cast("bigint")))
                      for k, mask in enumerate(signed)])
     dealt = nodes.select("line", F.explode(keys).alias("key"))
-    # Written first, so that the planner knows its size: a small table of ends goes to the lines, not the lines to it.
-    ends = written(dealt.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).filter("low < high"))
-    return dealt.join(fresh_key(ends, "key"), "key").select(
+    # Most keys have one line; only their numbers are shuffled to find the others.
+    shared = dealt.groupBy("key").count().filter("count > 1").select("key")
+    members = saved(dealt.join(fresh_key(shared, "key"), "key", "left_semi"))
+    ends = members.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high"))
+    return members.join(fresh_key(ends, "key"), "key").select(
         F.col("line").alias("src"), F.explode(F.array("low", "high")).alias("dst")).filter("src <> dst").select(
         F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
 
@@ -116,7 +118,7 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     nodes = written(marked.groupBy("line").agg(
         F.min("simhash").alias("simhash"), F.min(place).alias("first"), F.count("*").alias("lines")))
     pairs = saved(_candidates(nodes.select("line", "simhash")))
-    links = _verified(pairs, marked.select("line", "letters").distinct(), similarity)
+    links = _verified(pairs, marked.groupBy("line").agg(F.min("letters").alias("letters")), similarity)
     groups = fresh_key(connected_components(links), "node")
     # A line that occurs once and is linked to no other repeats nothing.
     alike = saved(nodes.join(groups, nodes.line == groups.node, "left").filter(
@@ -142,8 +144,7 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     all its lines is empty.  Rows with equal ``doc_id`` and text count as one
     document and all keep what it keeps; a null ``doc_id`` comes first.
     """
-    # Written first, so that the texts are shuffled only if the planner finds the positions too large to broadcast.
-    found = fresh_key(written(repeated_lines(docs, doc_id, text, min_words, similarity)), "doc_key")
+    found = fresh_key(repeated_lines(docs, doc_id, text, min_words, similarity), "doc_key")
     # The row rides along as one column, so that no name of ours can clash with its own.
     rows = docs.select(_doc_key(doc_id, text).alias("doc_key"), F.struct("*").alias("row"))
     whole = F.col("row")[text]
