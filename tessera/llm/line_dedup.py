@@ -5,17 +5,18 @@ Everything here is DataFrame functions; no Python runs on the executors.
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.frames import fresh_key, saved, written
+from tessera.llm.frames import bounded_sample, fresh_key, saved, written
 
-# Lines whose SimHashes differ in so many bits are always compared.
-_MAX_DISTANCE = 2
+# Different letters that stand for words: all characters below the surrogates.
+_LETTERS = 0xD7FF
+# Bits of a word's number that hold its length.
+_LENGTH_BITS = 6
+# The words and pairs of words that occur most are learned from about so many documents, and so many of them are kept.
+_SAMPLE_DOCUMENTS, _COMMON = 2_000, 10_000
 
 
 def _doc_key(doc_id: str, text: str) -> Column:
@@ -23,89 +24,113 @@ def _doc_key(doc_id: str, text: str) -> Column:
 
 
 def _lines(docs: DataFrame, doc_id: str, text: str, min_words: int) -> DataFrame:
-    """``doc_key, doc_id, pos, line, letters, simhash`` for each line of at least ``min_words`` words.
+    """``doc_key, doc_id, pos, line, words`` for each line of at least ``min_words`` words.
 
-    Words are in lower case and parted by any number of spaces; ``line`` is
-    the hash of a line's words, and ``letters`` spells it with one letter for each.
+    Words are in lower case and parted by any number of spaces.  A word is a
+    number with its length in the top bits and its hash below; ``line`` is the hash of a line's words.
     """
-    # Words become hashes before the lines are dealt out, so that the filter on their number splits no text again.
-    hashes = F.transform(F.split(F.lower(F.col(text)), "\n"), lambda line: F.transform(
-        F.array_remove(F.split(line, " "), ""), lambda word: F.xxhash64(word)))
-    letter = lambda word: F.chr(F.pmod(word, F.lit(255)) + 1)
+    low = 63 - _LENGTH_BITS
+    code = lambda word: F.shiftleft(F.least(F.length(word), F.lit((1 << _LENGTH_BITS) - 1)).cast("bigint"), low).bitwiseOR(
+        F.xxhash64(word).bitwiseAND(F.lit((1 << low) - 1)))
+    # Words become numbers before the lines are dealt out, so that the filter on their number splits no text again.
+    words = F.transform(F.split(F.lower(F.col(text)), "\n"), lambda line: F.transform(
+        F.array_remove(F.split(line, " "), ""), code))
     return docs.select(_doc_key(doc_id, text).alias("doc_key"), F.col(doc_id).alias("doc_id"),
-                       F.posexplode(hashes).alias("pos", "words")).filter(F.size("words") >= min_words).select(
-        "doc_key", "doc_id", "pos", F.xxhash64("words").alias("line"),
-        F.array_join(F.transform("words", letter), "").alias("letters"), _simhash(F.col("words")).alias("simhash"))
+                       F.posexplode(words).alias("pos", "words")).filter(F.size("words") >= min_words).select(
+        "doc_key", "doc_id", "pos", F.xxhash64("words").alias("line"), "words")
 
 
-def _simhash(hashes: Column) -> Column:
-    """The SimHash of an array of 64-bit hashes: a bit is set if over half of them set it."""
-    return F.when(F.size(hashes) < 1 << 8, _majority(hashes, 8)).otherwise(_majority(hashes, 32))
+def _allowed(words: Column, similarity: float) -> Column:
+    """The most edits between a line of so many words and one that is no longer."""
+    return F.floor((1 - similarity) * words + 1e-9).cast("int")
 
 
-def _majority(hashes: Column, lane: int) -> Column:
-    """The bits that over half of fewer than ``2 ** lane`` hashes set.
+def _pairs(words: Column) -> Column:
+    """A number for each two neighbouring words of a line, with their length in the top bits as in a word's number."""
+    low = 63 - _LENGTH_BITS
+    pair = lambda a, b: F.shiftleft(F.shiftright(a, low) + F.shiftright(b, low), low - 1).bitwiseOR(
+        F.xxhash64(a, b).bitwiseAND(F.lit((1 << low - 1) - 1)))
+    return F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words)), pair)
 
-    Sum j counts the bits j, j + lane, j + 2 * lane, ... at once, each in ``lane`` bits of its own.  A count starts
-    where just a majority carries it into its top bit, and the sum with its sign bit turned, so that it never overflows.
-    """
-    every = lambda value: sum(value << at for at in range(0, 64, lane))
-    sign, half = F.lit(-(1 << 63)), 1 << lane - 1
-    start = sign + F.lit(every(1)) * (F.lit(half - 1) - F.floor(F.size(hashes) / 2))
-    tops = F.lit(every(half) - (1 << 64))
 
-    def bits(j: int) -> Column:
-        counts = F.aggregate(hashes, start, lambda total, word: total + F.shiftrightunsigned(word, j).bitwiseAND(
-            F.lit(every(1))))
-        return F.shiftleft(F.shiftrightunsigned(counts.bitwiseXOR(sign).bitwiseAND(tops), lane - 1), j)
+def _first(units: Column, common: list[int], count: Column) -> Column:
+    """The first ``count`` different numbers in an order that has long words first and the common ones, not negative, last."""
+    order = lambda unit: F.when(unit.isin(common), F.lit((1 << 63) - 1) - unit).otherwise(F.bitwise_not(unit))
+    return F.slice(F.sort_array(F.transform(F.array_distinct(units), order)), 1, count)
 
-    return reduce(Column.bitwiseOR, map(bits, range(lane)))
 
+def _keys(lines: DataFrame, similarity: float, common: list[int]) -> DataFrame:
+    """``key, line``: keys of each line, of which any two lines of the given edit similarity share one.
 
-def _block_masks(lines: int) -> list[int]:
-    """Masks of which two SimHashes at most ``_MAX_DISTANCE`` bits apart always agree in one.
+    An edit changes one word and at most two pairs of neighbouring words.  Put
+    in one order for all lines, the first word that two lines share therefore
+    comes after at most as many others as there are edits, and the first pair
+    after twice as many (and one more, if the other line is longer and so may
+    have one more edit).  Any order finds all; rare ones come first, so
+    that few unlike lines share a key.
 
-    The 64 bits are cut into blocks, and a mask leaves out ``_MAX_DISTANCE`` of them.  More lines get more blocks and so
-    longer masks, so that few unlike lines agree by chance however many there are.
+    Pairs are rarer than words and are the keys.  Where common pairs would be
+    among them, as in lines around the same passage, the line's first words
+    take their place: they tell lines apart that share less than they must.
+    Below a similarity of 0.75 short lines may share no pair, and all keys are words.
     """
-    count = 4
-    while (64 * (count - _MAX_DISTANCE) // count) < (8 * lines).bit_length():
-        count += 1
-    cuts = [64 * k // count for k in range(count + 1)]
-    blocks = [(1 << b) - (1 << a) for a, b in zip(cuts, cuts[1:])]
-    return [sum(chosen) for chosen in combinations(blocks, count - _MAX_DISTANCE)]
+    words, edits = F.col("words"), _allowed(F.size("words"), similarity)
+    singles = _first(words, common, edits + 1)
+    if similarity < 0.75:
+        return lines.select(F.explode(singles).alias("key"), "line")
+    # A column of its own, so that the pairs are put in order once.
+    ordered = lines.select("line", "words", _first(_pairs(words), common, 2 * edits + 2).alias("pairs"))
+    return ordered.select(F.explode(F.when(F.array_max("pairs") < 0, F.col("pairs")).otherwise(
+        F.concat(F.filter("pairs", lambda pair: pair < 0), singles))).alias("key"), "line")
+
+
+def _common_units(docs: DataFrame, doc_id: str, text: str, min_words: int) -> list[int]:
+    """The words and the pairs of neighbouring words that most lines of a sample have."""
+    sample = bounded_sample(docs.select(doc_id, text), doc_id, _SAMPLE_DOCUMENTS)
+    lines = saved(_lines(sample, doc_id, text, min_words).select("line", "words").dropDuplicates(["line"]))
+    return [row.unit for units in (F.col("words"), _pairs(F.col("words")))
+            for row in lines.select(F.explode(F.array_distinct(units)).alias("unit")).groupBy("unit").count().filter(
+                "count > 3").orderBy(F.desc("count"), "unit").limit(_COMMON).collect()]
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
 
 
-def _candidates(nodes: DataFrame) -> DataFrame:
-    """``(src, dst)``: lines whose SimHashes agree in all blocks but two, each with the ends of its group.
+def _links(lines: DataFrame, letters: DataFrame, similarity: float, common: list[int]) -> DataFrame:
+    """``(src, dst)`` links that connect all lines of the given edit similarity.
 
-    A group of lines that agree is compared with its smallest and its largest
-    line, not in all pairs, so the work is in proportion to the number of lines.
+    Lines that share a key are first compared with the smallest of them.
+    Then all of them that are not yet connected are compared with each other,
+    so that many copies of one line cost no more than their number.
     """
-    signed = [mask - (1 << 64) if mask >> 63 else mask for mask in _block_masks(nodes.count())]
-    keys = F.array(*[F.xxhash64(F.lit(k), F.col("simhash").bitwiseAND(F.lit(mask).cast("bigint")))
-                     for k, mask in enumerate(signed)])
-    dealt = nodes.select("line", F.explode(keys).alias("key"))
-    # Most keys have one line; only their numbers are shuffled to find the others.
-    shared = dealt.groupBy("key").count().filter("count > 1").select("key")
-    members = saved(dealt.join(fresh_key(shared, "key"), "key", "left_semi"))
-    ends = members.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high"))
-    return members.join(fresh_key(ends, "key"), "key").select(
-        F.col("line").alias("src"), F.explode(F.array("low", "high")).alias("dst")).filter("src <> dst").select(
-        F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
+    group = Window.partitionBy("key")
+    members = saved(_keys(lines, similarity, common).select(
+        "key", "line", F.min("line").over(group).alias("low"), F.max("line").over(group).alias("high")).filter(
+        "low < high").select("key", "line", "low").distinct())
+    near = saved(_verified(_ordered(members.filter("line > low").select(
+        F.col("line").alias("src"), F.col("low").alias("dst"))), letters, similarity))
+    parts = fresh_key(connected_components(near), "node")
+    apart = saved(members.join(parts, members.line == parts.node, "left").select(
+        "key", "line", F.coalesce("component", "line").alias("part")).select(
+        "key", "line", "part", F.min("part").over(group).alias("first"), F.max("part").over(group).alias("last")).filter(
+        "first < last").select("key", "line", "part"))
+    others = apart.select("key", F.col("line").alias("dst"), F.col("part").alias("other"))
+    rest = _ordered(apart.withColumnRenamed("line", "src").join(others, "key").filter("part < other"))
+    return near.union(_verified(saved(rest), letters, similarity))
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose word edit distance is at most ``1 - similarity`` of the longer line's words.
 
-    Lines are compared by their letters: two different words share one once in 255 times.
+    Lines are compared by their letters: two different words share one once in 55,295 times.
     """
     needed = fresh_key(pairs.select(F.explode(F.array("src", "dst")).alias("line")).distinct(), "line")
     nodes = saved(nodes.join(needed, "line", "left_semi"))
     side = lambda name: nodes.select(F.col("line").bitwiseXOR(F.lit(0).cast("bigint")).alias(name),
                                      F.col("letters").alias(f"{name}_letters"))
-    both = pairs.join(side("src"), "src").join(side("dst"), "dst").withColumn("most", F.floor(
-        (1 - similarity) * F.greatest(F.length("src_letters"), F.length("dst_letters")) + 1e-9).cast("int"))
+    both = pairs.join(side("src"), "src").join(side("dst"), "dst").withColumn("most", _allowed(
+        F.greatest(F.length("src_letters"), F.length("dst_letters")), similarity))
     return both.filter("abs(length(src_letters) - length(dst_letters)) <= most").filter(
         "levenshtein(src_letters, dst_letters, most) >= 0").select("src", "dst")
 
@@ -113,12 +138,15 @@ def _verified(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFram
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 5,
                    similarity: float = 0.8) -> DataFrame:
     """``doc_key, positions``: for each document, the lines (from 0) that repeat an earlier one."""
-    marked = written(_lines(docs, doc_id, text, min_words))
+    lines = _lines(docs, doc_id, text, min_words)
+    alphabet = F.split(F.lit("".join(map(chr, range(1, _LETTERS + 1)))), "")
+    letter = lambda word: F.get(alphabet, F.pmod(word, F.lit(_LETTERS)).cast("int"))
+    marked = written(lines.select("doc_key", "doc_id", "pos", "line",
+                                  F.array_join(F.transform("words", letter), "").alias("letters")))
     place = F.struct("doc_id", "pos", "doc_key")
-    nodes = written(marked.groupBy("line").agg(
-        F.min("simhash").alias("simhash"), F.min(place).alias("first"), F.count("*").alias("lines")))
-    pairs = saved(_candidates(nodes.select("line", "simhash")))
-    links = _verified(pairs, marked.groupBy("line").agg(F.min("letters").alias("letters")), similarity)
+    nodes = written(marked.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("lines")))
+    links = _links(lines, marked.groupBy("line").agg(F.min("letters").alias("letters")), similarity,
+                   _common_units(docs, doc_id, text, min_words))
     groups = fresh_key(connected_components(links), "node")
     # A line that occurs once and is linked to no other repeats nothing.
     alike = saved(nodes.join(groups, nodes.line == groups.node, "left").filter(
@@ -133,12 +161,10 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
                         similarity: float = 0.8) -> DataFrame:
     """``docs`` with every line removed from its text that repeats an earlier line.
 
-    Lines are compared by their words in lower case.  Lines with nearly equal
-    SimHashes whose edit similarity, in words, is at least ``similarity`` are linked, and
-    of each connected group the first line stays, in order of ``doc_id`` and
+    Lines are compared by their words in lower case.  Lines whose edit
+    similarity, in words, is at least ``similarity`` are linked, all of them,
+    and of each connected group the first line stays, in order of ``doc_id`` and
     place in the text.  Lines of fewer than ``min_words`` words always stay.
-    Equal lines are always found; a nearly equal one can be missed where many
-    unlike lines share parts of its SimHash.
 
     All columns and rows are kept.  A null text stays null; a text that loses
     all its lines is empty.  Rows with equal ``doc_id`` and text count as one

@@ -4,8 +4,8 @@ import random
 import re
 
 import numpy as np
+import pytest
 import xxhash
-from pyspark.sql import functions as F
 
 from tessera.llm import exact_dedup, fingerprints, line_dedup, simhash
 from tessera.llm.components import connected_components
@@ -99,14 +99,38 @@ def test_lines_that_repeat_go(spark):
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
-def test_line_fingerprints_hold_the_majority_of_each_bit(spark):
-    rng = random.Random(5)
-    rows = [[rng.randrange(-2**63, 2**63) for _ in range(n)] for n in (1, 2, 5, 100, 254, 255, 256, 1000)]
-    rows += [[-1] * 255, [0] * 255, [-1] * 256, [-1] * 3 + [0] * 3]
-    found = spark.createDataFrame([(row,) for row in rows], "words array<bigint>").select(
-        line_dedup._simhash(F.col("words"))).collect()
-    assert [value & (1 << 64) - 1 for value, in found] == [
-        sum(1 << bit for bit in range(64) if 2 * sum(word >> bit & 1 for word in row) > len(row)) for row in rows]
+def _edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(last + (x != y), row[j] + 1, row[j - 1] + 1)
+    return row[-1]
+
+
+@pytest.mark.parametrize("similarity", [0.8, 0.6])
+def test_all_lines_with_few_changed_added_or_missing_words_go(spark, similarity):
+    # Made-up lines: edited copies, lines around one common passage, and table rows that share most of their words.
+    rng = random.Random(4)
+    word = lambda: f"w{rng.randrange(3000)}"
+    passage = [word() for _ in range(14)]
+    lines = [[word() for _ in range(rng.choice((5, 6, 9, 10, 14, 20, 40)))] for _ in range(60)]
+    lines += [[word() for _ in range(rng.randint(2, 5))] + passage + [word()] for _ in range(40)]
+    lines += [[part for _ in range(6) for part in ("|", str(rng.randrange(12)))] for _ in range(60)]
+    for line in lines[:110]:
+        copy = list(line)
+        for _ in range(rng.randint(1, len(line) // 4 + 1)):
+            at = rng.randrange(len(copy))
+            copy[at:at + rng.randint(0, 1)] = [word()] * rng.randint(0, 1)
+        lines.append(copy)
+    lines = [line for line in lines if len(line) >= 5]
+    rng.shuffle(lines)
+    near = [(a, b) for b in range(len(lines)) for a in range(b) if _edits(lines[a], lines[b]) <= int(
+        (1 - similarity) * max(len(lines[a]), len(lines[b])) + 1e-9)]
+    first = _smallest_reachable(range(len(lines)), near)
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(
+        [(k, " ".join(line)) for k, line in enumerate(lines)], "doc_id bigint, text string"), similarity=similarity)
+    assert {r.doc_id for r in found.collect() if r.text} == {k for k, start in first.items() if k == start}
 
 
 def test_fingerprints_add_up():
