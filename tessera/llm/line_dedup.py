@@ -13,6 +13,9 @@ from tessera.llm.frames import bounded_sample, fresh_key, saved, written
 
 # Different letters that stand for words: all characters below the surrogates.
 _LETTERS = 0xD7FF
+# White space within a line, and letters of scripts that put no spaces between words.
+_SPACE = r"[\p{IsWhite_Space}&&[^ \n]]"
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 # Bits of a word's number that hold its length.
 _LENGTH_BITS = 6
 # The words and pairs of words that occur most are learned from about so many documents, and so many of them are kept.
@@ -26,14 +29,17 @@ def _doc_key(doc_id: str, text: str) -> Column:
 def _lines(docs: DataFrame, doc_id: str, text: str, min_words: int) -> DataFrame:
     """``doc_key, doc_id, pos, line, words`` for each line of at least ``min_words`` words.
 
-    Words are in lower case and parted by any number of spaces.  A word is a
+    Words are in lower case and parted by white space; each letter of a script
+    that puts no spaces between words is a word of its own.  A word is a
     number with its length in the top bits and its hash below; ``line`` is the hash of a line's words.
     """
     low = 63 - _LENGTH_BITS
     code = lambda word: F.shiftleft(F.least(F.length(word), F.lit((1 << _LENGTH_BITS) - 1)).cast("bigint"), low).bitwiseOR(
         F.xxhash64(word).bitwiseAND(F.lit((1 << low) - 1)))
     # Words become numbers before the lines are dealt out, so that the filter on their number splits no text again.
-    words = F.transform(F.split(F.lower(F.col(text)), "\n"), lambda line: F.transform(
+    parted = F.when(F.col(text).rlike(f"{_SPACE}|{_UNSPACED}"), F.regexp_replace(F.regexp_replace(
+        text, _SPACE, " "), _UNSPACED, " $0 ")).otherwise(F.col(text))
+    words = F.transform(F.split(F.lower(parted), "\n"), lambda line: F.transform(
         F.array_remove(F.split(line, " "), ""), code))
     return docs.select(_doc_key(doc_id, text).alias("doc_key"), F.col(doc_id).alias("doc_id"),
                        F.posexplode(words).alias("pos", "words")).filter(F.size("words") >= min_words).select(
@@ -141,11 +147,11 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     lines = _lines(docs, doc_id, text, min_words)
     alphabet = F.split(F.lit("".join(map(chr, range(1, _LETTERS + 1)))), "")
     letter = lambda word: F.get(alphabet, F.pmod(word, F.lit(_LETTERS)).cast("int"))
-    marked = written(lines.select("doc_key", "doc_id", "pos", "line",
+    marked = written(_lines(docs, doc_id, text, 1).select("doc_key", "doc_id", "pos", "line",
                                   F.array_join(F.transform("words", letter), "").alias("letters")))
     place = F.struct("doc_id", "pos", "doc_key")
     nodes = written(marked.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("lines")))
-    links = _links(lines, marked.groupBy("line").agg(F.min("letters").alias("letters")), similarity,
+    links = _links(_lines(docs, doc_id, text, min_words), marked.groupBy("line").agg(F.min("letters").alias("letters")), similarity,
                    _common_units(docs, doc_id, text, min_words))
     groups = fresh_key(connected_components(links), "node")
     # A line that occurs once and is linked to no other repeats nothing.
@@ -164,7 +170,9 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     Lines are compared by their words in lower case.  Lines whose edit
     similarity, in words, is at least ``similarity`` are linked, all of them,
     and of each connected group the first line stays, in order of ``doc_id`` and
-    place in the text.  Lines of fewer than ``min_words`` words always stay.
+    place in the text.  Lines of fewer than ``min_words`` words repeat only equal
+    ones, and blank lines always stay.  Where a script puts no spaces between
+    words, each of its letters counts as a word.
 
     All columns and rows are kept.  A null text stays null; a text that loses
     all its lines is empty.  Rows with equal ``doc_id`` and text count as one

@@ -94,11 +94,19 @@ def test_lines_that_repeat_go(spark):
     assert found.columns == docs.columns
     other = "quite another line of several words"
     assert sorted(map(tuple, found.collect()), key=str) == sorted([
-        (1, f"{line}\nshort line", None), (2, None, "kept"), (3, "short line", "kept"), (4, "", None),
+        (1, f"{line}\nshort line", None), (2, None, "kept"), (3, "", "kept"), (4, "", None),
         (5, other, "kept"), (5, other, "kept")], key=str)
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_short_lines_and_lines_without_spaces_go(spark):
+    tabs, thai = "one\ttwo\tthree\tfour\tfive\tsix", "ภาษาไทยไม่เว้นวรรคระหว่างคำ"
+    rows = [(1, f"}}\n\n{tabs}\n今日はとても良い天気ですね\n{thai}"),
+            (2, f"}}\n\n{tabs.replace('six', 'ten')}\n今日はとても良い天気ですよ\n{thai}ๆ\n明後日から雨が降るでしょう\nshort")]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == {1: rows[0][1], 2: "\n明後日から雨が降るでしょう\nshort"}
+
+
 def _edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
