@@ -16,6 +16,8 @@ _LETTERS = 0xD7FF
 # White space within a line, and letters of scripts that put no spaces between words.
 _SPACE = r"[\p{IsWhite_Space}&&[^ \n]]"
 _UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+# Whatever holds one of these has a character outside such ranges, which is far quicker to see.
+_ODD = r"[^\n\x20-\x7E\u00A1-\u0DFF]"
 # Bits of a word's number that hold its length.
 _LENGTH_BITS = 6
 # The words and pairs of words that occur most are learned from about so many documents, and so many of them are kept.
@@ -37,7 +39,7 @@ def _lines(docs: DataFrame, doc_id: str, text: str, min_words: int) -> DataFrame
     code = lambda word: F.shiftleft(F.least(F.length(word), F.lit((1 << _LENGTH_BITS) - 1)).cast("bigint"), low).bitwiseOR(
         F.xxhash64(word).bitwiseAND(F.lit((1 << low) - 1)))
     # Words become numbers before the lines are dealt out, so that the filter on their number splits no text again.
-    parted = F.when(F.col(text).rlike(f"{_SPACE}|{_UNSPACED}"), F.regexp_replace(F.regexp_replace(
+    parted = F.when(F.col(text).rlike(_ODD), F.regexp_replace(F.regexp_replace(
         text, _SPACE, " "), _UNSPACED, " $0 ")).otherwise(F.col(text))
     words = F.transform(F.split(F.lower(parted), "\n"), lambda line: F.transform(
         F.array_remove(F.split(line, " "), ""), code))
