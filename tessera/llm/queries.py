@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, exact_dedup, fingerprints, language, line_dedup, packing, quality, simhash, toxicity, warc
+from tessera.llm import bpe, exact_dedup, fingerprints, language, line_dedup, packing, quality, sharding, simhash, toxicity, warc
 from tessera.llm.frames import held_out
 from tessera.session import prepare
 from tessera.sources.tables import read_table
 
 # Scores from which a document counts as good, and as toxic.
 GOOD_QUALITY, TOXIC = 0.3, 0.5
+SHARDS = 24
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,3 +92,12 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs, read_table(spark, folder, "labels").filter(~out))
     return toxicity.judge_toxicity(docs, model).select(
         "doc_id", out.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"), "sentences")
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's shard of 24 equal ones by its id, its place there, and its shard if there were one more."""
+    sized = _documents(spark, folder).select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("bigint").alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
+    return sharding.assign_shards(sized, ["doc_id"], [1.0] * SHARDS).select(
+        "row.*", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
