@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import checkpoint_root
@@ -62,3 +64,49 @@ def bounded_sample(df: DataFrame, key: str, rows: int, groups: str | None = None
     for value, count in df.groupBy(group.alias("value")).count().collect():
         share = F.when(group.eqNullSafe(F.lit(value)), F.lit(min(scale, scale * rows // count + 1))).otherwise(share)
     return df.filter(F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(scale)) < share)
+
+
+class WorkFolder:
+    """A new folder in the shared checkpoint folder for tables that are only needed until a result is written.
+
+    Used as a context manager, it removes itself, and nothing else, at the end.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.path = f"{checkpoint_root(spark).rstrip('/')}/work-{uuid.uuid4().hex}"
+
+    def __enter__(self) -> WorkFolder:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def table(self, df: DataFrame) -> DataFrame:
+        """``df`` computed once and kept as a Parquet table."""
+        path = f"{self.path}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def sorted_table(self, df: DataFrame, buckets: int, key: str, place: str) -> DataFrame:
+        """``df`` kept in buckets of ``key``, each sorted by ``key`` and ``place``, so that joins by both need no shuffle."""
+        name = f"sorted_{uuid.uuid4().hex}"
+        df.write.bucketBy(buckets, key).sortBy(key, place).option("path", f"{self.path}/{name}").saveAsTable(name)
+        found = self.spark.table(name)
+        self.spark.sql(f"DROP TABLE {name}")  # only the name goes; the files are outside the warehouse
+        return found
+
+
+@contextmanager
+def settings(spark: SparkSession, **values: str) -> Iterator[None]:
+    """SQL settings (with ``__`` for each dot) that hold inside the block."""
+    before = {key.replace("__", "."): None for key in values}
+    for key, value in zip(before, values.values()):
+        before[key] = spark.conf.get(key, None)
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, exact_dedup, fingerprints, language, line_dedup, packing, quality, sharding, simhash, toxicity, warc
+from tessera.llm import (bpe, collocations, exact_dedup, fingerprints, language, line_dedup, packing, quality, sharding,
+                         simhash, toxicity, warc, whitening)
 from tessera.llm.frames import held_out
 from tessera.session import prepare
 from tessera.sources.tables import read_table
@@ -101,3 +102,14 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
     return sharding.assign_shards(sized, ["doc_id"], [1.0] * SHARDS).select(
         "row.*", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding on the four components that hold most variance, each scaled to variance 1."""
+    return whitening.whiten_embeddings(read_table(prepare(spark), folder, "embeddings"), components=4).withColumn(
+        "deviation", F.col("deviation").cast("bigint"))
+
+
+def mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words in each language."""
+    return collocations.mine_collocations(_documents(spark, folder), longest=4, least=30, covered=80, best=2000)
