@@ -18,8 +18,8 @@ from tessera.operators.broadcast import join_small
 
 # Marks and line ends that no phrase crosses.
 _ENDS, _SPACES = r"[.,;:!?\n\x0B\f\r]", " \t"
-# Tables of frequent phrases are broadcast up to so many rows of three numbers; word tables hold strings.
-_SMALL_PHRASES, _SMALL_WORDS = 1_000_000, 300_000
+# Tables of frequent phrases (three numbers a row) and words (two) are broadcast up to so many rows.
+_SMALL_PHRASES, _SMALL_WORDS = 1_000_000, 2_000_000
 # Most occurrences in a bucket of a relation.
 _BUCKET_ROWS = 5_000_000
 # Scores are whole numbers; a phrase whose parts never part has half of this.
@@ -32,16 +32,29 @@ def _exact(column: str | Column) -> Column:
 
 def _pieces(docs: DataFrame, text: str, group: str, other: str) -> DataFrame:
     """``lang, piece, copies`` for each different piece of text, so that what many documents share is mined once."""
-    return docs.select(
-        F.coalesce(F.col(group).cast("string"), F.lit(other)).alias("lang"),
-        F.explode(F.split(F.col(text), _ENDS)).alias("piece")).withColumn("piece", F.btrim("piece", F.lit(_SPACES))).filter(
-        "piece <> ''").groupBy("lang", "piece").agg(F.count("*").alias("copies"))
+    pieces = docs.select(F.coalesce(F.col(group).cast("string"), F.lit(other)).alias("lang"),
+                         F.explode(F.split(F.col(text), _ENDS)).alias("piece"))
+    # Texts of A-Z alone are lowered in a far quicker way.
+    lower = F.when(F.length("piece") == F.octet_length("piece"), F.lower("piece")).otherwise(
+        F.translate("piece", string.ascii_uppercase, string.ascii_lowercase))
+    return pieces.withColumn("piece", F.btrim(lower, F.lit(_SPACES))).filter("piece <> ''").groupBy("lang", "piece").agg(
+        F.count("*").alias("copies"))
 
 
 def _words() -> Column:
     return F.split("piece", f"[{_SPACES}]+")
 
 
+def _counted_words(pieces: DataFrame, work: WorkFolder) -> DataFrame:
+    """``lang, word, count, code`` for each different word; ``code`` is a hash that no other word has."""
+    counted = work.table(pieces.select("lang", "copies", F.explode(_words()).alias("word")).groupBy("lang", "word").agg(
+        F.sum("copies").alias("count")))
+    seed = 0
+    while counted.groupBy(F.xxhash64(F.lit(seed), "lang", "word").alias("code")).count().filter("count > 1").limit(1).count():
+        seed += 1
+    return counted.withColumn("code", F.xxhash64(F.lit(seed), "lang", "word")).withColumn("seed", F.lit(seed))
+
+
 def _frequent(counted: DataFrame, least: int, work: WorkFolder) -> DataFrame:
     """The frequent groups, each with a number of its own."""
     return work.table(counted.filter(F.col("count") >= least).withColumn("id", F.monotonically_increasing_id()))
@@ -56,26 +69,27 @@ def frequent_phrases(docs: DataFrame, work: WorkFolder, text: str = "text", grou
     """
     spark = docs.sparkSession
     pieces = work.table(_pieces(docs, text, group, other))
-    # Letters are lowered once for each different word.
-    words = work.table(pieces.select("lang", "copies", F.explode(_words()).alias("word")).groupBy("lang", "word").agg(
-        F.sum("copies").alias("count")).withColumn("lower", F.translate(
-            "word", string.ascii_uppercase, string.ascii_lowercase)))
-    totals = work.table(words.groupBy("lang").agg(F.sum("count").alias("n")))
-    single = _frequent(words.groupBy("lang", "lower").agg(F.sum("count").alias("count")), least, work)
-    spelled = work.table(words.select("lang", "word", "lower").join(single, ["lang", "lower"]).select("lang", "word", "id"))
-    rows = totals.agg(F.sum("n")).first()[0] or 0
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows // _BUCKET_ROWS + 1)
-
-    several = pieces.filter(F.col("piece").rlike(f"[{_SPACES}]")).withColumn("piece_id", F.monotonically_increasing_id())
-    occurrences = join_small(several.repartition(buckets, "piece_id").select(
-        "piece_id", "lang", "copies", F.posexplode(_words()).alias("place", "word")), spelled, ["lang", "word"],
-        row_limit=_SMALL_WORDS).select("piece_id", "place", "id", "copies")
-    if spelled.count() > _SMALL_WORDS:  # the join dealt the rows out by word
-        occurrences = occurrences.repartition(buckets, "piece_id")
-    items = ended = work.sorted_table(occurrences, buckets, "piece_id", "place")
+    words = _counted_words(pieces, work)
+    totals = work.table(words.groupBy("lang").agg(F.sum("count").alias("n"), F.first("seed").alias("seed")))
+    total, seed = totals.agg(F.sum("n"), F.first("seed")).first()
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), (total or 0) // _BUCKET_ROWS + 1)
+
+    frequent = work.table(words.filter(F.col("count") >= least))
+    occurrences = pieces.filter(F.col("piece").rlike(f"[{_SPACES}]")).withColumn(
+        "piece_id", F.monotonically_increasing_id()).repartition(buckets, "piece_id").select(
+        "piece_id", "lang", "copies", F.posexplode(_words()).alias("place", "word")).select(
+        "piece_id", "place", F.xxhash64(F.lit(seed or 0), "lang", "word").alias("code"), "copies")
+    if frequent.count() <= _SMALL_WORDS:
+        # Small numbers take less room than hashes, and rare words need not be kept.
+        frequent = work.table(frequent.repartition(1).sortWithinPartitions(F.desc("count")).withColumn(
+            "id", F.monotonically_increasing_id()))
+        occurrences = occurrences.join(F.broadcast(frequent.select("code", "id")), "code")
+    else:
+        frequent, occurrences = (df.withColumn("id", F.col("code")) for df in (frequent, occurrences))
+    items = ended = work.sorted_table(occurrences.select("piece_id", "place", "id", "copies"), buckets, "piece_id", "place")
     following = items.select("piece_id", "place", F.col("id").alias("item"))
-    texts = found = single.select("lang", F.array("lower").alias("words"), "count", "id")
-    item = single.select(F.col("id").alias("item"), "lower")
+    texts = found = frequent.select("lang", F.array("word").alias("words"), "count", "id")
+    item = frequent.select(F.col("id").alias("item"), "word")
     for size in range(2, longest + 1):
         # Buckets of pieces are enough to join by piece and place where they lie.
         with settings(spark, spark__sql__requireAllClusterKeysForCoPartition="false"):
@@ -86,9 +100,9 @@ def frequent_phrases(docs: DataFrame, work: WorkFolder, text: str = "text", grou
             groups = _frequent(longer.groupBy("prefix", "item").agg(F.sum("copies").alias("count")), least, work)
             ended = join_small(longer, groups.select("prefix", "item", "id"), ["prefix", "item"], row_limit=_SMALL_PHRASES)
         found = work.table(groups.join(found.select(F.col("id").alias("prefix"), "lang", "words"), "prefix").join(
-            item, "item").select("lang", F.concat("words", F.array("lower")).alias("words"), "count", "id"))
+            item, "item").select("lang", F.concat("words", F.array("word")).alias("words"), "count", "id"))
         texts = texts.union(found)
-    return texts.drop("id"), totals
+    return texts.drop("id"), totals.drop("seed")
 
 
 def _parts(words: Column, start: int | Column, size: int | Column) -> Column:

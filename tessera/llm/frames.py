@@ -83,16 +83,23 @@ class WorkFolder:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
+    def _tidy(self):
+        # Nothing reads a table's shuffle files once it is written.
+        return settings(self.spark, spark__sql__classic__shuffleDependency__fileCleanup__enabled="true")
+
     def table(self, df: DataFrame) -> DataFrame:
         """``df`` computed once and kept as a Parquet table."""
         path = f"{self.path}/{uuid.uuid4().hex}"
-        df.write.parquet(path)
+        with self._tidy():
+            df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def sorted_table(self, df: DataFrame, buckets: int, key: str, place: str) -> DataFrame:
         """``df`` kept in buckets of ``key``, each sorted by ``key`` and ``place``, so that joins by both need no shuffle."""
         name = f"sorted_{uuid.uuid4().hex}"
-        df.write.bucketBy(buckets, key).sortBy(key, place).option("path", f"{self.path}/{name}").saveAsTable(name)
+        with self._tidy():
+            df.write.bucketBy(buckets, key).sortBy(key, place).option("path", f"{self.path}/{name}").option(
+                "parquet.dictionary.page.size", 8 << 20).saveAsTable(name)
         found = self.spark.table(name)
         self.spark.sql(f"DROP TABLE {name}")  # only the name goes; the files are outside the warehouse
         return found
