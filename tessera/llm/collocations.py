@@ -22,6 +22,10 @@ _ENDS, _SPACES = r"[.,;:!?\n\x0B\f\r]", " \t"
 _SMALL_PHRASES, _SMALL_WORDS = 1_000_000, 2_000_000
 # Most occurrences in a bucket of a relation.
 _BUCKET_ROWS = 5_000_000
+# Relations are joined where they lie: buckets of pieces are enough to join by piece and place, and they are sorted.
+_IN_PLACE = {"spark__sql__requireAllClusterKeysForCoPartition": "false",
+             "spark__sql__sources__bucketing__autoBucketedScan__enabled": "false",
+             "spark__sql__legacy__bucketedTableScan__outputOrdering": "true"}
 # Scores are whole numbers; a phrase whose parts never part has half of this.
 SCALE = 2_000_000
 
@@ -76,7 +80,7 @@ def frequent_phrases(docs: DataFrame, work: WorkFolder, text: str = "text", grou
 
     frequent = work.table(words.filter(F.col("count") >= least))
     occurrences = pieces.filter(F.col("piece").rlike(f"[{_SPACES}]")).withColumn(
-        "piece_id", F.monotonically_increasing_id()).repartition(buckets, "piece_id").select(
+        "piece_id", F.monotonically_increasing_id()).repartition(buckets, "piece_id").sortWithinPartitions("piece_id").select(
         "piece_id", "lang", "copies", F.posexplode(_words()).alias("place", "word")).select(
         "piece_id", "place", F.xxhash64(F.lit(seed or 0), "lang", "word").alias("code"), "copies")
     if frequent.count() <= _SMALL_WORDS:
@@ -86,19 +90,20 @@ def frequent_phrases(docs: DataFrame, work: WorkFolder, text: str = "text", grou
         occurrences = occurrences.join(F.broadcast(frequent.select("code", "id")), "code")
     else:
         frequent, occurrences = (df.withColumn("id", F.col("code")) for df in (frequent, occurrences))
-    items = ended = work.sorted_table(occurrences.select("piece_id", "place", "id", "copies"), buckets, "piece_id", "place")
-    following = items.select("piece_id", "place", F.col("id").alias("item"))
+    items = work.sorted_table(occurrences.select("piece_id", "place", "id", "copies"), buckets, "piece_id", "place")
+    following = items.select("piece_id", F.col("place").alias("next"), F.col("id").alias("item"))
+    ended = items.select("piece_id", (F.col("place") + 1).alias("next"), "id", "copies")
     texts = found = frequent.select("lang", F.array("word").alias("words"), "count", "id")
     item = frequent.select(F.col("id").alias("item"), "word")
     for size in range(2, longest + 1):
-        # Buckets of pieces are enough to join by piece and place where they lie.
-        with settings(spark, spark__sql__requireAllClusterKeysForCoPartition="false"):
-            longer = ended.select("piece_id", (F.col("place") + 1).alias("place"), F.col("id").alias("prefix"), "copies").join(
-                following, ["piece_id", "place"])
+        with settings(spark, **_IN_PLACE):
+            longer = ended.withColumnRenamed("id", "prefix").join(following, ["piece_id", "next"]).select(
+                "piece_id", (F.col("next") + 1).alias("next"), "prefix", "item", "copies")
             if size < longest:
-                longer = work.sorted_table(longer, buckets, "piece_id", "place")
+                longer = work.sorted_table(longer, buckets, "piece_id", "next")
             groups = _frequent(longer.groupBy("prefix", "item").agg(F.sum("copies").alias("count")), least, work)
-            ended = join_small(longer, groups.select("prefix", "item", "id"), ["prefix", "item"], row_limit=_SMALL_PHRASES)
+            ended = join_small(longer, groups.select("prefix", "item", "id"), ["prefix", "item"],
+                               row_limit=_SMALL_PHRASES).select("piece_id", "next", "id", "copies")
         found = work.table(groups.join(found.select(F.col("id").alias("prefix"), "lang", "words"), "prefix").join(
             item, "item").select("lang", F.concat("words", F.array("word")).alias("words"), "count", "id"))
         texts = texts.union(found)
