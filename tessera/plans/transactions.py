@@ -37,34 +37,42 @@ def once_per_txn(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["txn_id"])
 
 
-def _account_order():
-    return [F.col("ts").asc(), F.col("txn_id").asc()]
+def _account_order(time: str = "ts"):
+    return [F.col(time).asc(), F.col("txn_id").asc()]
 
 
-def _account_segments(txns: DataFrame) -> DataFrame:
-    """Transactions with a segment id cutting each account's (ts, txn_id)
-    order into runs of bounded size (see ``range_segments``)."""
-    return range_segments(txns.select("txn_id", "account_id", "ts", "amount"), ["account_id"], _account_order())
+def _account_segments(txns: DataFrame, time: str = "ts") -> DataFrame:
+    """Transactions with a segment id cutting each account's order in time
+    into runs of bounded size (see ``range_segments``)."""
+    return range_segments(txns.select(*{"txn_id": 0, "account_id": 0, "ts": 0, "amount": 0, time: 0}), ["account_id"],
+                          _account_order(time))
 
 
 # ----------------------------------------------------------------- alerts
 
-def small_then_large(txns: DataFrame, small_below: float = SMALL_BELOW, large_above: float = LARGE_ABOVE,
-                     within_seconds: int = ALERT_WITHIN_SECONDS) -> DataFrame:
+def direct_successors(txns: DataFrame, time: str = "ts", small_below: float = SMALL_BELOW,
+                      large_above: float = LARGE_ABOVE, within_seconds: int = ALERT_WITHIN_SECONDS) -> DataFrame:
     """Transactions above ``large_above`` whose account's directly preceding
     transaction, less than ``within_seconds`` earlier, was below ``small_below``.
 
-    Per account the order is (ts, txn_id).  A NULL amount is neither small
-    nor large but still separates its neighbours.
+    Per account the order is (``time``, txn_id).  A NULL amount is neither
+    small nor large but still separates its neighbours.
     """
     s = ordered_scan(
-        _account_segments(txns), ["account_id"], order=_account_order(),
+        _account_segments(txns, time), ["account_id"], order=_account_order(time),
         segments={"_t": F.col("_seg")}, segment_order=[F.col("_t")],
-        lag={"_pa": "amount", "_pts": "ts", "_pid": "txn_id"})
-    gap = F.unix_micros("ts") - F.unix_micros("_pts")
+        lag={"_pa": "amount", "_pts": time, "_pid": "txn_id"})
+    gap = F.unix_micros(time) - F.unix_micros("_pts")
     alert = (F.col("_pa") < small_below) & (F.col("amount") > large_above) & (gap < within_seconds * 1_000_000)
-    return s.where(alert).select("account_id", "txn_id", "ts", "amount",
-                                 F.col("_pid").alias("small_txn_id"), F.col("_pa").alias("small_amount"))
+    return s.where(alert).withColumnsRenamed({"_pid": "small_txn_id", "_pa": "small_amount"}).drop("_pts", "_seg")
+
+
+_ALERT = ["account_id", "txn_id", "ts", "amount", "small_txn_id", "small_amount"]
+
+
+def small_then_large(txns: DataFrame, **limits: float) -> DataFrame:
+    """The alerts of ``direct_successors`` in event time."""
+    return direct_successors(txns, "ts", **limits).select(*_ALERT)
 
 
 def small_then_large_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,25 +89,9 @@ FROM l WHERE pa < 1.0 AND amount > 500.0 AND epoch_us(ts) - epoch_us(pts) < 6000
 """
 
 
-def arrival_order(txns: DataFrame, small_below: float = SMALL_BELOW, large_above: float = LARGE_ABOVE,
-                  within_seconds: int = ALERT_WITHIN_SECONDS) -> DataFrame:
-    """Alerts of the keyed state machine, in closed form: per account, in
-    arrival order (ingest_ts, txn_id), a transaction above ``large_above``
-    directly after one below ``small_below`` that arrived less than
-    ``within_seconds`` earlier."""
-    order = [F.col("ingest_ts").asc(), F.col("txn_id").asc()]
-    cut = range_segments(txns.select("txn_id", "account_id", "ts", "amount", "ingest_ts"), ["account_id"], order)
-    s = ordered_scan(cut, ["account_id"], order=order, segments={"_t": F.col("_seg")}, segment_order=[F.col("_t")],
-                     lag={"_pa": "amount", "_parr": "ingest_ts", "_pid": "txn_id"})
-    gap = F.unix_micros("ingest_ts") - F.unix_micros("_parr")
-    alert = (F.col("_pa") < small_below) & (F.col("amount") > large_above) & (gap < within_seconds * 1_000_000)
-    return s.where(alert).select("account_id", "txn_id", "ts", "amount",
-                                 F.col("_pid").alias("small_txn_id"), F.col("_pa").alias("small_amount"))
-
-
 def arrival_order_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Alerts of the keyed small-then-large state machine run in arrival order."""
-    return arrival_order(once_per_txn(transactions(spark, folder)))
+    """The small-then-large alerts with each account's transactions in order of arrival."""
+    return direct_successors(once_per_txn(transactions(spark, folder)), "ingest_ts").select(*_ALERT)
 
 
 ARRIVAL_ORDER_ALERTS_SQL = """

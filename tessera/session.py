@@ -51,19 +51,6 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Select the RocksDB state store, which keyed stateful processors require.
-
-    It applies to stream queries started from now on; a restarted query keeps
-    the store its checkpoint was made with.
-    """
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB_STATE:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output.
 

@@ -1,19 +1,15 @@
 """The small-then-large alert as a stream job.
 
-An alert for transaction t says: t is above 500.00 and the account's
-directly preceding transaction p (in (ts, txn_id) order) is below 1.00 and
-less than 60 s earlier.  Rows may arrive late, so a new row can create an
-alert or break one (by landing between p and t).  Every alert decision,
-though, depends only on the account's rows within 60 s before t.
-
-So the job keeps the de-duplicated transactions as its state, in a history
-table partitioned by day, and for each micro-batch re-decides only the
-neighbourhood of the new rows: the new rows' minute buckets and the ones
-next to them, read with the two minutes before them for context.  Alerts
-are written as versions (active or withdrawn) keyed by txn_id, and an alert
-is handed to the alert sink the first time it becomes active, once per
-txn_id.  State older than the 60-s horizon around new rows is never read,
-however long the history grows.
+A transaction above 500.00 raises an alert if the account's directly preceding
+one was below 1.00 and less than 60 s earlier.  So a small amount is only
+remembered for 60 s: a micro-batch judges the minutes around its own rows, and
+of what came before it reads these accounts' last minute alone.  The rest stays in slices of
+time that no batch opens, however long the job runs, until a late row falls
+into one: it can raise an alert there, or withdraw one by landing between its
+two transactions.
+
+Alerts are kept as raised or withdrawn, and each is handed to the alert sink
+once, when it is first raised.  The same job works in event time or in order of arrival.
 """
 
 from __future__ import annotations
@@ -24,180 +20,99 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.broadcast import join_small
 from tessera.plans import transactions as TX
-from tessera.streaming.runner import (StreamPaths, batch_folders, compact_versions, finish, has_data, has_versions,
-                                      latest_snapshot, latest_versions, newest_per_key, read_batches,
-                                      snapshot_folder, start_batches, versions_from)
+from tessera.sources.tables import SCHEMAS, read_table_stream
+from tessera.streaming.runner import StreamPaths, finish, start_batches
+from tessera.streaming.slices import SliceLog
 
 MINUTE = 60
-DAY = 86400
-# The history gets a compacted snapshot every this many batches.
-HISTORY_COMPACT_EVERY = 50
-ALERT_DDL = ("txn_id bigint, account_id bigint, ts timestamp, amount double, small_txn_id bigint, "
-             "small_amount double, active boolean")
 ALERT_COLUMNS = ["account_id", "txn_id", "ts", "amount", "small_txn_id", "small_amount"]
-ALERT_DDL_COLUMNS = ["txn_id", "account_id", "ts", "amount", "small_txn_id", "small_amount", "active"]
+_ALERT_DDL = ("account_id bigint, txn_id bigint, ts timestamp, amount double, small_txn_id bigint, small_amount double, "
+              "at timestamp, active boolean")
 
+AlertSink = Callable[[DataFrame, int], None]
 
-def _bucket(col: str, seconds: int):
-    return F.floor(F.unix_micros(col) / F.lit(seconds * 1_000_000)).cast("long")
 
-
-def _partitioned_exists(path: str) -> bool:
-    return has_data(path)
-
-
-def _versions_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
-    """The newest alert version of every txn_id from batches before ``batch_id``
-    (never from an earlier attempt of this batch).  Every version row was an
-    active alert at some point, so these txn_ids are exactly the ones sent."""
-    return newest_per_key(versions_from(spark, folder, upto=batch_id - 1), ["txn_id"])
-
-
-def write_alert_files(folder: str) -> Callable[[DataFrame, int], None]:
+def write_alert_files(folder: str) -> AlertSink:
     """An alert sink writing each batch's new alerts to ``folder/batch_id=N``."""
     def sink(alerts: DataFrame, batch_id: int) -> None:
         alerts.write.mode("overwrite").parquet(os.path.join(folder, f"batch_id={batch_id}"))
     return sink
 
 
-def alert_batch_processor(history: str, alerts: str,
-                          alert_sink: Callable[[DataFrame, int], None] | None) -> Callable[[DataFrame, int], None]:
-    """The per-micro-batch step; idempotent for a replayed batch id."""
+class AlertJob:
+    """The step for each micro-batch, in order of the column ``time``; a replayed batch writes the same again."""
+
+    def __init__(self, folder: str, time: str = "ts", alert_sink: AlertSink | None = None) -> None:
+        self.time, self.alert_sink = time, alert_sink
+        self.history = SliceLog(f"{folder}/history", ["txn_id"], time, SCHEMAS["transactions"], unique=True)
+        self.alerts = SliceLog(f"{folder}/alerts", ["txn_id"], "at", _ALERT_DDL)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        # The micro-batch feeds several actions, so it is computed once and kept.
-        batch = batch.select("txn_id", "account_id", "ts", "amount").persist()
-        try:
-            step(batch, batch_id)
-        finally:
-            batch.unpersist()
+    def _minute(self, time: str):
+        return F.floor(F.unix_micros(time) / F.lit(MINUTE * 1_000_000)).cast("long").alias("minute")
 
-    def step(batch: DataFrame, batch_id: int) -> None:
+    def _around(self, rows: DataFrame, before: int, after: int) -> DataFrame:
+        """The accounts of ``rows`` with the minutes from ``before`` to ``after`` around them."""
+        minutes = rows.select("account_id", self._minute(self.time)).distinct()
+        return minutes.select("account_id", F.explode(F.sequence(
+            F.col("minute") - before, F.col("minute") + after)).alias("minute")).distinct()
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        staged = batch.withColumn("day", _bucket("ts", DAY))
-        # Range-cluster by (day, account) so each task writes one or two day folders.
-        parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-        this_batch = os.path.join(history, f"batch_id={batch_id}")
-        (staged.repartitionByRange(parts, "day", "account_id")
-         .write.mode("overwrite").partitionBy("day").parquet(this_batch))
-        if batch_id > 0 and batch_id % HISTORY_COMPACT_EVERY == 0:
-            _compact_history(spark, history, batch_id)
-        new = batch
-        minute = _bucket("ts", MINUTE)
-        if not _has_earlier_batches(history, batch_id):
-            # Nothing arrived before: this batch is the whole history.
-            current = TX.small_then_large(new.select("txn_id", "account_id", "ts", "amount")) \
-                .withColumn("active", F.lit(True))
-            _write_alerts(spark, current, None, None, alerts, batch_id, alert_sink)
-            return
-        keys = new.select("account_id", minute.alias("_m")).distinct()
-        context = keys.select("account_id", F.explode(F.sequence(F.col("_m") - 2, F.col("_m") + 1)).alias("_m")) \
-            .distinct()
-        judged = keys.select("account_id", F.explode(F.sequence(F.col("_m") - 1, F.col("_m") + 1)).alias("_m")) \
-            .distinct()
-        # One value per day the batch touches, so the list is bounded by the time span, not the row count.
-        days = [r[0] for r in context.select(F.floor(F.col("_m") * MINUTE / DAY).cast("long"))
-                .distinct().collect()]
-        if not days:
-            return
-        rows = _history_rows(spark, history, batch_id).where(F.col("day").isin(days)).withColumn("_m", minute)
-        rows = join_small(rows, context, ["account_id", "_m"], "left_semi")
-        found = TX.small_then_large(rows.select("txn_id", "account_id", "ts", "amount"))
-        found = join_small(found.withColumn("_m", minute), judged, ["account_id", "_m"], "left_semi").drop("_m")
-        current = found.withColumn("active", F.lit(True))
-        if has_versions(alerts, upto=batch_id - 1):
-            newest = _versions_before(spark, alerts, batch_id)
-            earlier = join_small(newest.withColumn("_m", minute), judged, ["account_id", "_m"], "left_semi") \
-                .drop("_m")
-            withdrawn = (earlier.where("active").join(current.select("txn_id"), "txn_id", "left_anti")
-                         .withColumn("active", F.lit(False)))
-            sent_before = newest.select("txn_id")
+        self.history.merge(spark, batch_id)
+        self.alerts.merge(spark, batch_id)
+        batch = batch.select(*TX.COLUMNS)
+        # Copies of a transaction share its times, so the slices around the batch hold any earlier copy.
+        slices = self.history.touched(batch, 3 * MINUTE, 3 * MINUTE)
+        before = self.history.read(spark, slices, before=batch_id)
+        self.history.write(TX.once_per_txn(batch).join(before.select("txn_id"), "txn_id", "left_anti").select(
+            *TX.COLUMNS), batch_id)
+        new = self.history.read_batch(spark, batch_id)
+        rows = new
+        if known := bool(self.history.pieces(slices, before=batch_id)):
+            near = before.withColumn("minute", self._minute(self.time))
+            rows = new.unionByName(near.join(self._around(new, 2, 1), ["account_id", "minute"], "left_semi").drop("minute"))
+        raised = TX.direct_successors(rows, self.time).select(
+            *ALERT_COLUMNS, F.col(self.time).alias("at"), F.lit(True).alias("active"))
+        if known:
+            judged = self._around(new, 1, 1)
+            part = lambda alerts: alerts.withColumn("minute", self._minute("at")).join(
+                judged, ["account_id", "minute"], "left_semi").drop("minute")
+            raised = part(raised)
+            earlier = part(self.alerts.read(spark, slices, before=batch_id))
+            stands = earlier.where("active")
+            changed = raised.join(stands, ["txn_id", "small_txn_id"], "left_anti").select(*raised.columns)
+            withdrawn = stands.join(raised, "txn_id", "left_anti").withColumn("active", F.lit(False))
+            self.alerts.write(changed.unionByName(withdrawn), batch_id)
         else:
-            withdrawn = spark.createDataFrame([], ALERT_DDL)
-            sent_before = None
-        _write_alerts(spark, current, withdrawn, sent_before, alerts, batch_id, alert_sink)
-
-    return process
-
-
-def _history_rows(spark: SparkSession, history: str, upto: int) -> DataFrame:
-    """History up to batch ``upto``: the newest snapshot plus the batches after it."""
-    snap = latest_snapshot(history, upto)
-    cols = ["txn_id", "account_id", "ts", "amount", "day"]
-    parts = []
-    if snap is not None:
-        parts.append(spark.read.parquet(f"{snapshot_folder(history)}/upto={snap}").select(*cols))
-    paths = batch_folders(history, after=snap, upto=upto)
-    if paths:
-        parts.append(read_batches(spark, history, paths).select(*cols))
-    out = parts[0]
-    for more in parts[1:]:
-        out = out.unionByName(more)
-    return out
-
-
-def _compact_history(spark: SparkSession, history: str, batch_id: int) -> None:
-    """Write all history up to ``batch_id`` as one snapshot, partitioned by day."""
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    rows = _history_rows(spark, history, batch_id)
-    (rows.repartitionByRange(parts, "day", "account_id").write.mode("overwrite").partitionBy("day")
-     .parquet(f"{snapshot_folder(history)}/upto={batch_id}"))
-
-
-def _has_earlier_batches(folder: str, batch_id: int) -> bool:
-    from pyarrow import fs as pafs
-    path = folder if "://" in folder else f"file://{os.path.abspath(folder)}"
-    filesystem, base = pafs.FileSystem.from_uri(path)
-    if filesystem.get_file_info(base).type == pafs.FileType.NotFound:
-        return False
-    for entry in filesystem.get_file_info(pafs.FileSelector(base)):
-        name = entry.base_name
-        if name.startswith("batch_id=") and int(name.split("=", 1)[1]) < batch_id:
-            return True
-    return False
-
-
-def _write_alerts(spark: SparkSession, current: DataFrame, withdrawn: DataFrame | None,
-                  sent_before: DataFrame | None, alerts: str, batch_id: int,
-                  alert_sink: Callable[[DataFrame, int], None] | None) -> None:
-    """Write this batch's alert version and hand first-time alerts to the sink."""
-    version = current.select(*ALERT_DDL_COLUMNS)
-    if withdrawn is not None:
-        version = version.unionByName(withdrawn.select(*ALERT_DDL_COLUMNS))
-    version.write.mode("overwrite").parquet(os.path.join(alerts, f"batch_id={batch_id}"))
-    if batch_id > 0 and batch_id % HISTORY_COMPACT_EVERY == 0:
-        compact_versions(spark, alerts, ["txn_id"], batch_id)
-    if alert_sink is not None:
-        fresh = spark.read.parquet(os.path.join(alerts, f"batch_id={batch_id}")).where("active")
-        if sent_before is not None:
-            fresh = fresh.join(sent_before, "txn_id", "left_anti")
-        alert_sink(fresh.select(*ALERT_COLUMNS), batch_id)
-
-
-
-def start_alerts(txns: DataFrame, paths: StreamPaths, alert_sink=None, trigger=None):
-    history = os.path.join(paths.output, "history")
-    alerts = os.path.join(paths.output, "alerts")
-    process = alert_batch_processor(history, alerts, alert_sink)
-    return start_batches(TX.once_per_txn(txns).select("txn_id", "account_id", "ts", "amount"),
-                         paths, process, trigger)
-
-
-def alerts_view(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The alerts in force: the latest version of each txn_id, if active."""
-    folder = os.path.join(paths.output, "alerts")
-    if not _partitioned_exists(folder):
-        return spark.createDataFrame([], ALERT_DDL).select(*ALERT_COLUMNS)
-    return latest_versions(spark, folder, ["txn_id"], ALERT_DDL).where("active").select(*ALERT_COLUMNS)
+            earlier = None
+            self.alerts.write(raised, batch_id)
+        if self.alert_sink is not None:
+            fresh = self.alerts.read_batch(spark, batch_id).where("active")
+            if earlier is not None:
+                fresh = fresh.join(earlier, "txn_id", "left_anti")
+            self.alert_sink(fresh.select(*ALERT_COLUMNS), batch_id)
+
+    def in_force(self, spark: SparkSession) -> DataFrame:
+        """The alerts that stand now."""
+        return self.alerts.read(spark).where("active").select(*ALERT_COLUMNS)
+
+
+def _run(spark: SparkSession, folder: str, name: str, time: str, paths: StreamPaths | None, trigger, max_files,
+         alert_sink: AlertSink | None) -> DataFrame:
+    paths = paths or StreamPaths.fresh(spark, name)
+    job = AlertJob(paths.output, time, alert_sink or write_alert_files(os.path.join(paths.output, "sent")))
+    finish(start_batches(read_table_stream(spark, folder, "transactions", max_files), paths, job, trigger))
+    return job.in_force(spark)
 
 
 def small_then_large_alerts_stream(spark: SparkSession, folder: str, paths: StreamPaths | None = None,
-                                   trigger=None, max_files=None, alert_sink=None) -> DataFrame:
-    """Run the alert job over the transactions folder; return the alerts in force."""
-    from tessera.sources.tables import read_table_stream
-    paths = paths or StreamPaths.fresh(spark, "alerts")
-    sink = alert_sink or write_alert_files(os.path.join(paths.output, "sent"))
-    finish(start_alerts(read_table_stream(spark, folder, "transactions", max_files), paths, sink, trigger))
-    return alerts_view(spark, paths)
+                                   trigger=None, max_files=None, alert_sink: AlertSink | None = None) -> DataFrame:
+    """Run the alert job over the transactions as they arrive; return the alerts in force."""
+    return _run(spark, folder, "alerts", "ts", paths, trigger, max_files, alert_sink)
+
+
+def arrival_order_alerts_stream(spark: SparkSession, folder: str, paths: StreamPaths | None = None,
+                                trigger=None, max_files=None, alert_sink: AlertSink | None = None) -> DataFrame:
+    """The same alerts with transactions in order of their arrival time, whatever the order they are read in."""
+    return _run(spark, folder, "arrival_alerts", "ingest_ts", paths, trigger, max_files, alert_sink)

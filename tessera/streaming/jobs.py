@@ -20,8 +20,10 @@ from tessera.plans import feed as FD
 from tessera.plans import transactions as TX
 from tessera.sources.tables import read_table_stream
 from tessera.sources.topics import decode_records, to_topic_records
-from tessera.streaming.runner import (StreamPaths, finish, latest_versions, read_appended, start_append,
-                                      start_versions)
+from tessera.streaming.running import count_tokens, counted_tokens
+from tessera.streaming.runner import StreamPaths, finish, read_appended, start_append, start_batches, start_result
+from tessera.streaming.slices import SliceLog
+from tessera.streaming.window_join import WindowJoin
 
 
 def feed_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -76,17 +78,19 @@ def feed_union_all_stream(spark, folder, paths=None, trigger=None, max_files=Non
 
 # --------------------------------------------------------- window counts
 
-WORD_COUNTS_DDL = "window_start timestamp, word string, n bigint"
+
+def word_counts_log(paths: StreamPaths) -> SliceLog:
+    return SliceLog(paths.output, ["window_start", "word"], "window_start", "window_start timestamp, word string, n bigint")
 
 
 def start_word_window_counts(lines: DataFrame, paths: StreamPaths, trigger=None, seconds=FD.WINDOW_SECONDS):
     counts = FD.token_rows(FD.once_per_seq(lines)).groupBy(
         window_start("ts", seconds).alias("window_start"), "word").agg(F.count(F.lit(1)).alias("n"))
-    return start_versions(counts, paths, trigger, keys=["window_start", "word"])
+    return start_result(counts, word_counts_log(paths), paths, trigger)
 
 
 def word_counts_view(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return latest_versions(spark, paths.output, ["window_start", "word"], WORD_COUNTS_DDL)
+    return word_counts_log(paths).read(spark)
 
 
 def _word_counts(spark, folder, paths, trigger, max_files, derive):
@@ -115,7 +119,10 @@ def word_window_share_stream(spark, folder, paths=None, trigger=None, max_files=
     return _word_counts(spark, folder, paths, trigger, max_files, FD.window_shares)
 
 
-SIDE_COUNTS_DDL = "window_start timestamp, word string, left_n bigint, right_n bigint"
+
+def side_counts_log(paths: StreamPaths) -> SliceLog:
+    return SliceLog(paths.output, ["window_start", "word"], "window_start",
+                    "window_start timestamp, word string, left_n bigint, right_n bigint")
 
 
 def start_window_side_counts(left: DataFrame, right: DataFrame, paths: StreamPaths, trigger=None,
@@ -123,14 +130,13 @@ def start_window_side_counts(left: DataFrame, right: DataFrame, paths: StreamPat
     toks = FD.token_rows(FD.once_per_seq(left.unionByName(right)))
     counts = toks.groupBy(window_start("ts", seconds).alias("window_start"), "word").agg(
         F.count_if(F.col("side") == FD.LEFT).alias("left_n"), F.count_if(F.col("side") == FD.RIGHT).alias("right_n"))
-    return start_versions(counts, paths, trigger, keys=["window_start", "word"])
+    return start_result(counts, side_counts_log(paths), paths, trigger)
 
 
 def _side_counts(spark, folder, paths, trigger, max_files, derive):
     return _run(spark, "window_side_counts",
                 lambda p: start_window_side_counts(*side_streams(spark, folder, max_files), p, trigger),
-                lambda p: derive(latest_versions(spark, p.output, ["window_start", "word"], SIDE_COUNTS_DDL)),
-                paths)
+                lambda p: derive(side_counts_log(p).read(spark)), paths)
 
 
 def two_feed_window_count_join_stream(spark, folder, paths=None, trigger=None, max_files=None) -> DataFrame:
@@ -144,20 +150,21 @@ def two_feed_latest_pair_stream(spark, folder, paths=None, trigger=None, max_fil
     return _side_counts(spark, folder, paths, trigger, max_files, FD.pair_latest_counts)
 
 
-LINE_LISTS_DDL = ("window_start timestamp, lines array<struct<ts:timestamp,seq:bigint,line:string>>, "
-                  "total_length bigint")
+
+def line_lists_log(paths: StreamPaths) -> SliceLog:
+    return SliceLog(paths.output, ["window_start"], "window_start",
+                    "window_start timestamp, lines array<struct<ts:timestamp,seq:bigint,line:string>>, total_length bigint")
 
 
 def start_window_lines(lines: DataFrame, paths: StreamPaths, seconds: int, trigger=None):
-    return start_versions(FD.window_line_lists(lines, seconds), paths, trigger, keys=["window_start"])
+    return start_result(FD.window_line_lists(lines, seconds), line_lists_log(paths), paths, trigger)
 
 
 def line_window_concat_stream(spark, folder, paths=None, trigger=None, max_files=None) -> DataFrame:
     """Per 5-second window, its lines joined in arrival order, maintained by a stream."""
     return _run(spark, "line_window_concat",
                 lambda p: start_window_lines(feed_stream(spark, folder, max_files), p, FD.WINDOW_SECONDS, trigger),
-                lambda p: FD.joined_window_lines(latest_versions(spark, p.output, ["window_start"], LINE_LISTS_DDL)),
-                paths)
+                lambda p: FD.joined_window_lines(line_lists_log(p).read(spark)), paths)
 
 
 def two_feed_window_concat_stream(spark, folder, paths=None, trigger=None, max_files=None) -> DataFrame:
@@ -166,59 +173,38 @@ def two_feed_window_concat_stream(spark, folder, paths=None, trigger=None, max_f
         left, right = side_streams(spark, folder, max_files)
         return start_window_lines(left.unionByName(right), p, FD.UNION_WINDOW_SECONDS, trigger)
     return _run(spark, "two_feed_window_concat", start,
-                lambda p: FD.joined_window_lines(latest_versions(spark, p.output, ["window_start"], LINE_LISTS_DDL)),
-                paths)
+                lambda p: FD.joined_window_lines(line_lists_log(p).read(spark)), paths)
 
 
-# -------------------------------------------------------- token tables
-
-TOKENS_DDL = "seq bigint, ts timestamp, side int, pos int, word string"
-
-
-def start_tokens(lines: DataFrame, paths: StreamPaths, trigger=None):
-    """Append every token of every first-seen line."""
-    return start_append(FD.token_rows(FD.once_per_seq(lines)), paths, trigger)
-
+# -------------------------------------------------------- running counts
 
 def word_running_count_stream(spark, folder, paths=None, trigger=None, max_files=None) -> DataFrame:
-    """Running word counts over the token table the stream maintains."""
-    return _run(spark, "tokens",
-                lambda p: start_tokens(feed_stream(spark, folder, max_files), p, trigger),
-                lambda p: FD.running_counts_of_tokens(read_appended(spark, p.output, TOKENS_DDL)), paths)
+    """Running word counts, kept up to date slice by slice as lines arrive."""
+    counts = {"n": F.lit(1)}
+    return _run(spark, "running_counts",
+                lambda p: start_batches(feed_stream(spark, folder, max_files), p, count_tokens(p.output, counts), trigger),
+                lambda p: counted_tokens(spark, p.output, counts).select("seq", "pos", "word", "n"), paths)
 
 
 def two_feed_running_counts_stream(spark, folder, paths=None, trigger=None, max_files=None) -> DataFrame:
-    """Per-side running word counts over the two-source token table the stream maintains."""
+    """Running word counts of each side, kept up to date slice by slice as the two sources arrive."""
+    counts = {"left_n": (F.col("side") == FD.LEFT).cast("int"), "right_n": (F.col("side") == FD.RIGHT).cast("int")}
+
     def start(p):
         left, right = side_streams(spark, folder, max_files)
-        return start_tokens(left.unionByName(right), p, trigger)
-    return _run(spark, "two_side_tokens", start,
-                lambda p: FD.running_side_counts_of_tokens(read_appended(spark, p.output, TOKENS_DDL)), paths)
-
-
-PAIRS_DDL = "word string, window_start timestamp, left_seq bigint, left_pos int, right_seq bigint, right_pos int"
-
-
-def start_window_join(left: DataFrame, right: DataFrame, paths: StreamPaths, trigger=None,
-                      seconds=FD.WINDOW_SECONDS):
-    """Stream-stream inner join of the two sides' tokens on (word, window).
-
-    Without a watermark both sides stay in the join state, so a late token
-    still meets every token of its window.
-    """
-    def side(df, tag):
-        toks = FD.token_rows(FD.once_per_seq(df)).withColumn("window_start", window_start("ts", seconds))
-        return toks.select("word", "window_start", F.col("seq").alias(f"{tag}_seq"), F.col("pos").alias(f"{tag}_pos"))
-    pairs = side(left, "left").join(side(right, "right"), ["word", "window_start"], "inner")
-    return start_append(pairs.select("word", "window_start", "left_seq", "left_pos", "right_seq", "right_pos"),
-                        paths, trigger)
+        return start_batches(left.unionByName(right), p, count_tokens(p.output, counts), trigger)
+    return _run(spark, "side_running_counts", start,
+                lambda p: counted_tokens(spark, p.output, counts).select("seq", "pos", "word", "side", "left_n", "right_n"),
+                paths)
 
 
-def two_feed_window_join_stream(spark, folder, paths=None, trigger=None, max_files=None) -> DataFrame:
-    """Every left token paired with every right token of its word and window, on streams."""
-    return _run(spark, "window_join",
-                lambda p: start_window_join(*side_streams(spark, folder, max_files), p, trigger),
-                lambda p: read_appended(spark, p.output, PAIRS_DDL), paths)
+def two_feed_window_join_stream(spark, folder, paths=None, trigger=None, max_files=None,
+                                seconds=FD.WINDOW_SECONDS) -> DataFrame:
+    """Every left token paired with every right token of its word and window, as the two sources arrive."""
+    def start(p):
+        left, right = side_streams(spark, folder, max_files)
+        return start_batches(left.unionByName(right), p, WindowJoin(p.output, seconds), trigger)
+    return _run(spark, "window_join", start, lambda p: WindowJoin(p.output, seconds).pairs.read(spark), paths)
 
 
 # ---------------------------------------------------------- transactions
@@ -238,15 +224,18 @@ def dedupe_transactions_stream(spark, folder, paths=None, trigger=None, max_file
                 lambda p: read_appended(spark, p.output, TXN_DDL), paths)
 
 
-TOTALS_DDL = "account_id bigint, window_start timestamp, n bigint, n_amount bigint, total double"
+
+def account_totals_log(paths: StreamPaths) -> SliceLog:
+    return SliceLog(paths.output, ["account_id", "window_start"], "window_start",
+                    "account_id bigint, window_start timestamp, n bigint, n_amount bigint, total double", seconds=86_400)
 
 
 def account_window_totals_stream(spark, folder, paths=None, trigger=None, max_files=None) -> DataFrame:
     """Hourly per-account totals maintained by a stream."""
     return _run(spark, "account_window_totals",
-                lambda p: start_versions(TX.window_totals(TX.once_per_txn(txn_stream(spark, folder, max_files))),
-                                         p, trigger, keys=["account_id", "window_start"]),
-                lambda p: latest_versions(spark, p.output, ["account_id", "window_start"], TOTALS_DDL), paths)
+                lambda p: start_result(TX.window_totals(TX.once_per_txn(txn_stream(spark, folder, max_files))),
+                                       account_totals_log(p), p, trigger),
+                lambda p: account_totals_log(p).read(spark), paths)
 
 
 # ---------------------------------------------------------- topic records

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.session import job_folder
+from tessera.streaming.slices import SliceLog
 
 # Default trigger: run everything available now, then stop.
 AVAILABLE_NOW = {"availableNow": True}
@@ -73,34 +73,13 @@ def start_append(df: DataFrame, paths: StreamPaths, trigger: dict | None = None,
     return _start(w, df.sparkSession, partitions)
 
 
-def write_version(batch: DataFrame, batch_id: int, output: str) -> None:
-    """Write one micro-batch's rows as version ``batch_id`` (replays overwrite it)."""
-    batch.write.mode("overwrite").parquet(os.path.join(output, f"batch_id={batch_id}"))
-
-
-# Versioned outputs get a snapshot of the current result every this many batches.
-COMPACT_EVERY = 50
-
-
-def start_versions(df: DataFrame, paths: StreamPaths, trigger: dict | None = None,
-                   name: str | None = None,
-                   on_batch: Callable[[DataFrame, int], None] | None = None,
-                   keys: Sequence[str] | None = None, compact_every: int = COMPACT_EVERY,
-                   partitions: int | None = None) -> StreamingQuery:
-    """Run an aggregate in update mode; every micro-batch's changed rows become a version.
-
-    With ``keys``, every ``compact_every`` batches the current result is also
-    written as a snapshot, so reading it never has to go through more than
-    ``compact_every`` versions.
-    """
-    output = paths.output
+def start_result(df: DataFrame, log: SliceLog, paths: StreamPaths, trigger: dict | None = None,
+                 name: str | None = None, partitions: int | None = None) -> StreamingQuery:
+    """Run an aggregate in update mode; the changed rows of every micro-batch go to ``log``."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, batch_id, output)
-        if keys and compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            compact_versions(batch.sparkSession, output, keys, batch_id)
-        if on_batch is not None:
-            on_batch(batch, batch_id)
+        log.merge(batch.sparkSession, batch_id)
+        log.write(batch, batch_id)
 
     w = (df.writeStream.outputMode("update").foreachBatch(sink)
          .option("checkpointLocation", paths.checkpoint).trigger(**(trigger or AVAILABLE_NOW)))
@@ -128,107 +107,6 @@ def finish(query: StreamingQuery) -> None:
         raise RuntimeError(f"stream job failed: {exc}")
 
 
-def snapshot_folder(output: str) -> str:
-    return output.rstrip("/") + "_snapshots"
-
-
-def latest_snapshot(output: str, upto: int | None = None) -> int | None:
-    """Batch id covered by the newest complete snapshot (at most ``upto``)."""
-    from pyarrow import fs as pafs
-    folder = snapshot_folder(output)
-    filesystem, base = pafs.FileSystem.from_uri(folder if "://" in folder else f"file://{os.path.abspath(folder)}")
-    if filesystem.get_file_info(base).type == pafs.FileType.NotFound:
-        return None
-    best = None
-    for entry in filesystem.get_file_info(pafs.FileSelector(base)):
-        if not entry.base_name.startswith("upto="):
-            continue
-        n = int(entry.base_name.split("=", 1)[1])
-        done = filesystem.get_file_info(f"{entry.path}/_SUCCESS").type == pafs.FileType.File
-        if done and (upto is None or n <= upto) and (best is None or n > best):
-            best = n
-    return best
-
-
-def batch_folders(folder: str, after: int | None = None, upto: int | None = None) -> list[str]:
-    """The ``batch_id=N`` folders holding data, after ``after`` and up to ``upto``.
-
-    Listing one level and reading the chosen folders by name keeps a read
-    from listing every folder a long-running job has written.
-    """
-    from pyarrow import fs as pafs
-    uri = folder if "://" in folder else f"file://{os.path.abspath(folder)}"
-    filesystem, base = pafs.FileSystem.from_uri(uri)
-    if filesystem.get_file_info(base).type == pafs.FileType.NotFound:
-        return []
-    chosen = []
-    for entry in filesystem.get_file_info(pafs.FileSelector(base)):
-        if entry.type != pafs.FileType.Directory or not entry.base_name.startswith("batch_id="):
-            continue
-        n = int(entry.base_name.split("=", 1)[1])
-        if (after is None or n > after) and (upto is None or n <= upto):
-            files = filesystem.get_file_info(pafs.FileSelector(entry.path, recursive=True))
-            if any(f.type == pafs.FileType.File and f.path.endswith(".parquet") for f in files):
-                chosen.append((n, f"{folder.rstrip('/')}/{entry.base_name}"))
-    return [p for _, p in sorted(chosen)]
-
-
-def has_versions(folder: str, upto: int | None = None) -> bool:
-    """True when a snapshot or a batch folder with data exists (up to ``upto``)."""
-    snap = latest_snapshot(folder, upto)
-    return snap is not None or bool(batch_folders(folder, after=snap, upto=upto))
-
-
-def read_batches(spark: SparkSession, folder: str, paths: list[str]) -> DataFrame:
-    """Read the given batch folders, keeping ``batch_id`` (and deeper partitions) as columns."""
-    return spark.read.option("basePath", folder).parquet(*paths)
-
-
-def versions_from(spark: SparkSession, output: str, upto: int | None = None) -> DataFrame:
-    """Snapshot rows (as version N) plus the versions written after snapshot N."""
-    snap = latest_snapshot(output, upto)
-    paths = batch_folders(output, after=snap, upto=upto)
-    parts = []
-    if snap is not None:
-        parts.append(spark.read.parquet(f"{snapshot_folder(output)}/upto={snap}").withColumn("batch_id", F.lit(snap)))
-    if paths:
-        parts.append(read_batches(spark, output, paths))
-    if not parts:
-        # Only empty batches so far: read everything, which yields no rows.
-        return spark.read.parquet(output)
-    out = parts[0]
-    for more in parts[1:]:
-        out = out.unionByName(more)
-    return out
-
-
-def newest_per_key(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    values = [c for c in versions.columns if c not in (*keys, "batch_id")]
-    newest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return newest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
-
-
-def compact_versions(spark: SparkSession, output: str, keys: Sequence[str], upto: int) -> None:
-    """Write the result as of batch ``upto`` as a snapshot.
-
-    Later reads start from the newest complete snapshot and skip older version
-    folders by partition pruning.  Nothing is deleted; a replayed batch
-    rewrites the same snapshot.
-    """
-    current = newest_per_key(versions_from(spark, output, upto), keys)
-    current.write.mode("overwrite").parquet(f"{snapshot_folder(output)}/upto={upto}")
-
-
-def latest_versions(spark: SparkSession, output: str, keys: Sequence[str],
-                    schema: str | None = None) -> DataFrame:
-    """The current result of a versioned output: the newest row of every key."""
-    if not has_data(output):
-        if schema is None:
-            raise FileNotFoundError(output)
-        return spark.createDataFrame([], schema)
-    return newest_per_key(versions_from(spark, output), keys)
-
-
 def read_appended(spark: SparkSession, output: str, schema: str | None = None) -> DataFrame:
     """Rows committed by an append job."""
     if not has_data(output):

@@ -1,5 +1,6 @@
 """Each stream job equals its batch form, across several micro-batches and a restart."""
 
+import datetime as dt
 import os
 import shutil
 from collections import Counter
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tessera.plans import feed as FD
 from tessera.plans import records as R
 from tessera.plans import transactions as TX
+from tessera.sources.tables import SCHEMAS
 from tessera.streaming import alerts as AL
 from tessera.streaming import jobs as J
 from tessera.streaming.runner import StreamPaths
@@ -126,7 +128,6 @@ def test_publish_lines(spark, staged, tmp_path):
 
 def test_alerts_sent_once_and_late_rows_withdraw(spark, tmp_path):
     # Made-up transactions: an alert that a late row later breaks, and one that stays.
-    import datetime as dt
     schema = "txn_id long, account_id long, ts timestamp, amount double, ingest_ts timestamp"
     t0 = dt.datetime(2026, 3, 2, 12, 0, 0)
     s = lambda x: t0 + dt.timedelta(seconds=x)
@@ -147,22 +148,8 @@ def test_alerts_sent_once_and_late_rows_withdraw(spark, tmp_path):
     assert sorted(sent_ids) == [2, 4]
 
 
-def test_versions_with_snapshots(spark, staged, tmp_path):
-    from tessera.streaming import runner
-    src, files = _feed(staged, tmp_path, "feed_lines", CHUNKS)
-    paths = StreamPaths.under(str(tmp_path / "job"))
-    lines = J.feed_stream(spark, str(src), max_files=1)
-    counts = FD.token_rows(FD.once_per_seq(lines)).groupBy(
-        FD.window_start("ts", 5).alias("window_start"), "word").agg(F.count(F.lit(1)).alias("n"))
-    runner.finish(runner.start_versions(counts, paths, keys=["window_start", "word"], compact_every=2))
-    assert os.path.isdir(runner.snapshot_folder(paths.output) + "/upto=2")
-    got = runner.latest_versions(spark, paths.output, ["window_start", "word"])
-    assert bag(got) == bag(FD.word_window_count(spark, str(src)))
-
-
-def test_keyed_arrival_alerts_equal_batch(spark, staged, tmp_path):
-    from tessera.streaming.keyed import arrival_order_alerts_stream
-    got, src = run_twice(spark, staged, tmp_path, "transactions", arrival_order_alerts_stream)
+def test_arrival_alerts_equal_batch(spark, staged, tmp_path):
+    got, src = run_twice(spark, staged, tmp_path, "transactions", AL.arrival_order_alerts_stream)
     want = TX.arrival_order_alerts(spark, str(src))
     assert bag(got) == bag(want) and want.count() > 0
 
@@ -182,9 +169,25 @@ def test_state_partitions_are_chosen_per_job(spark, staged, tmp_path):
     assert json.loads(meta)["conf"]["spark.sql.shuffle.partitions"] == "3"
 
 
-def test_alerts_with_compaction_every_batch(spark, staged, tmp_path, monkeypatch):
-    monkeypatch.setattr(AL, "HISTORY_COMPACT_EVERY", 1)
-    got, src = run_twice(spark, staged, tmp_path, "transactions", AL.small_then_large_alerts_stream)
-    assert bag(got) == bag(TX.small_then_large_alerts(spark, str(src)))
-    snaps = os.listdir(str(tmp_path / "job" / "output" / "history_snapshots"))
-    assert len(snaps) >= 2
+def test_a_batch_reads_and_stores_as_much_late_as_early(spark, tmp_path):
+    # Made-up transactions: a small and a large one in each minute, and rows late by hours that raise or break an alert.
+    start = dt.datetime(2026, 3, 2)
+    at = lambda minute, second=0: start + dt.timedelta(minutes=minute, seconds=second)
+    job = AL.AlertJob(str(tmp_path / "job"))
+    reads, kept = [], []
+    read = job.history.read
+    job.history.read = lambda *a, **k: (rows := read(*a, **k), reads.append(rows.count()))[0]
+    rows, number = [], 0
+    for batch_id in range(27):
+        new = [(number + k, k % 3, at(9 * batch_id + k, s), amount, at(9 * batch_id + 9))
+               for k in range(9) for s, amount in ((0, 0.5), (20, 600.0)) for number in [100 * batch_id + 50 * (s > 0)]]
+        if batch_id % 9 == 8:
+            late = 9 * (batch_id - 7)
+            new += [(10_000 + batch_id, 0, at(late, 10), 3.0, at(0)), (20_000 + batch_id, 2, at(late + 2, 25), 900.0, at(0)),
+                    new[0], rows[-1]]
+        rows += new
+        job(spark.createDataFrame(new, SCHEMAS["transactions"]), batch_id)
+        kept.append(sum(file.stat().st_size for file in (tmp_path / "job" / "history").rglob("*.parquet")) / len(rows))
+    want = TX.small_then_large(TX.once_per_txn(spark.createDataFrame(rows, SCHEMAS["transactions"])))
+    assert bag(job.in_force(spark)) == bag(want) and want.count() > 230
+    assert max(reads[-9:]) <= 2 * max(reads[:9]) and kept[-1] <= 2 * kept[8]
