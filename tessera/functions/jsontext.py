@@ -18,6 +18,7 @@ import json
 import re
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -139,3 +140,63 @@ def json_inspect(text: str | Column) -> Column:
         _UDF = F.pandas_udf(_inspect_batch, INSPECT_TYPE)
     c = F.col(text) if isinstance(text, str) else text
     return _UDF(c)
+
+
+FIELDS_TYPE = "array<struct<field:string,kind:string>>"
+
+
+def _value_kind(value) -> str:
+    if isinstance(value, str):
+        return "string"
+    if isinstance(value, (dict, list)):
+        return "nested"
+    return "other" if value is None or isinstance(value, bool) else "number"
+
+
+def _outer_fields(text: str) -> dict[str, str]:
+    """The fields of an object that is nested too deeply for the parser, with a character of their kind."""
+    fields, depth, at, name = {}, 0, 0, None
+    while at < len(text):
+        step = _STEP.match(text, at)
+        at = step.end()
+        if depth == 1 and step["colon"]:
+            name = json.loads(step["string"])
+        elif depth == 1 and name is not None:
+            plain = step["plain"]
+            fields[name] = ("nested" if step["open"] else "string" if step["string"] else
+                            "other" if plain in ("true", "false", "null") else "number")
+            name = None
+        depth += bool(step["open"]) - bool(step["close"])
+    return fields
+
+
+def object_fields(text: str | None) -> dict[str, str]:
+    """The top-level fields of a JSON object, or of one inside a JSON string, with the kind of each value.
+
+    Kinds are string, number, nested (an object or array) and other (true,
+    false, null).  A repeated name has its last value; any other text has no fields.
+    """
+    for _ in range(2):
+        _, value = parse(text)
+        if isinstance(value, dict):
+            return {name: _value_kind(kind) for name, kind in value.items()} or (
+                _outer_fields(text) if text.strip(" \t\n\r") != "{}" else {})
+        if not isinstance(value, str):
+            return {}
+        text = value
+    return {}
+
+
+def json_fields(text: Column) -> Column:
+    """``array<struct<field, kind>>``: what ``object_fields`` finds in each text."""
+    @F.arrow_udf(FIELDS_TYPE)
+    def fields(texts: pa.Array) -> pa.Array:
+        found = [object_fields(text) for text in texts.to_pylist()]
+        offsets = [0]
+        for each in found:
+            offsets.append(offsets[-1] + len(each))
+        names = pa.array([_safe(name) for each in found for name in each], pa.string())
+        kinds = pa.array([kind for each in found for kind in each.values()], pa.string())
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays([names, kinds], ["field", "kind"]))
+
+    return fields(text)

@@ -30,6 +30,24 @@ def _all_present(df: DataFrame, cols: Sequence[str]) -> Column:
     return cond
 
 
+def _distinct_keys(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Each combination of keys once, as new expressions of equal value.
+
+    A key that is repeated on this side then weighs one row.  The new
+    expressions hide that the keys are already partitioned, so both sides of a join are shuffled for it, which
+    adaptive execution needs to split a key that is hot on the other side.
+    """
+    keys = df.where(_all_present(df, cols)).select(*cols).distinct()
+    return keys.select(*[F.greatest(F.col(c), F.col(c)).alias(f"_key{i}") for i, c in enumerate(cols)])
+
+
+def _alone(df: DataFrame, cols: Sequence[str], other: DataFrame, other_cols: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose ``cols`` equal no ``other_cols`` of ``other``; rows with a NULL key skip the join."""
+    present, keys = _all_present(df, cols), _distinct_keys(other, other_cols)
+    same = reduce(Column.__and__, [df[c] == keys[f"_key{i}"] for i, c in enumerate(cols)])
+    return df.where(~present).unionByName(df.where(present).join(keys, same, "left_anti"))
+
+
 def full_join(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Full outer equi-join on (left, right) column pairs, skew-safe.
 
@@ -44,10 +62,8 @@ def full_join(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]
         c = left[lc] == right[rc]
         cond = c if cond is None else cond & c
     lkeys, rkeys = [lc for lc, _ in pairs], [rc for _, rc in pairs]
-    l_ok, r_ok = _all_present(left, lkeys), _all_present(right, rkeys)
     inner = left.join(right, cond, "inner")
-    left_alone = left.where(~l_ok).unionByName(left.where(l_ok).join(right, cond, "left_anti"))
-    right_alone = right.where(~r_ok).unionByName(right.where(r_ok).join(left, cond, "left_anti"))
+    left_alone, right_alone = _alone(left, lkeys, right, rkeys), _alone(right, rkeys, left, lkeys)
     cols = [*left.columns, *right.columns]
     return (inner.select(*cols)
             .unionByName(left_alone.select("*", *_pad(right)))
@@ -81,20 +97,13 @@ def any_key_full_join(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[s
     matched = any_key_join(left, right, pairs)
     lonely_left, lonely_right = left, right
     for lc, rc in pairs:
-        lonely_left = _unmatched(lonely_left, lc, right, rc)
-        lonely_right = _unmatched(lonely_right, rc, left, lc)
+        lonely_left = _alone(lonely_left, [lc], right, [rc])
+        lonely_right = _alone(lonely_right, [rc], left, [lc])
     return (matched
             .unionByName(lonely_left.select("*", *_pad(right)))
             .unionByName(lonely_right.select(*_pad(left), "*")))
 
 
-def _unmatched(df: DataFrame, col: str, other: DataFrame, other_col: str) -> DataFrame:
-    """Rows of ``df`` whose ``col`` equals no ``other[other_col]``; NULLs skip the join."""
-    keys = other.select(F.col(other_col).alias("_k")).where(F.col("_k").isNotNull())
-    present = df[col].isNotNull()
-    return df.where(~present).unionByName(df.where(present).join(keys, F.col(col) == F.col("_k"), "left_anti"))
-
-
 def pairs_full_join(left: DataFrame, right: DataFrame, on: Sequence[tuple[str, str]],
                     left_name: str, right_name: str) -> DataFrame:
     """Full outer join returning each side as one struct column.
@@ -153,7 +162,8 @@ def membership_flag(df: DataFrame, col: str, other: DataFrame, other_col: str, o
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` with NULL equal to NULL; each key appears once, then the other columns of both sides.
 
-    ``how`` is inner, left, right or full.  The other columns' names must differ between the sides.
+    ``how`` is inner, left, right or full.  All rows with the same NULLs in their keys are one group, which a full
+    join handles in one task: total or reduce the rows by key first where many keys are NULL.  The other columns' names must differ between the sides.
     """
     marked = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})
     same = reduce(Column.__and__, [left[key].eqNullSafe(marked[f"_right_{key}"]) for key in keys])

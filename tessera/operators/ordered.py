@@ -205,23 +205,24 @@ def global_positions(df: DataFrame, order: Sequence[Column], out: str,
     """Number rows 1..N in one total order without a single-partition window.
 
     Rows are range-partitioned on the order (the sampled bounds split even a
-    heavily repeated leading value, as long as the order is total), the
-    partitioned rows are checkpointed so every later branch sees the same
-    bounds, each range is numbered locally, and a running sum of the range
+    heavily repeated leading value, as long as the order is total) and sorted
+    and numbered there, so they are shuffled once.  They are checkpointed so
+    that every later branch sees the same bounds, and a running sum of the range
     sizes (one row per range, so its size is bounded by ``ranges``) is
     broadcast to offset the local numbers.
     """
     spark = df.sparkSession
     n = ranges or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    ranged = df.repartitionByRange(n, *order).withColumn("_r", F.spark_partition_id())
+    # Sorted ranges number their own rows: the id counts rows in its lower 33 bits and has the range above them.
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id())
     checkpoint_root(spark)
-    ranged = ranged.checkpoint(eager=True)
+    ranged = ranged.checkpoint(eager=True).withColumn("_r", F.shiftright("_id", 33))
     sizes = ranged.groupBy("_r").agg(F.count(F.lit(1)).alias("_c"))
     offsets = sizes.select(
         "_r",
         F.coalesce(F.sum("_c").over(Window.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_off"))
-    local = ranged.withColumn("_li", F.row_number().over(Window.partitionBy("_r").orderBy(*order)))
-    return (local.join(F.broadcast(offsets), "_r")
-            .withColumn(out, (F.col("_li") + F.col("_off")).cast("long"))
-            .drop("_r", "_li", "_off"))
+    place = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    return (ranged.join(F.broadcast(offsets), "_r")
+            .withColumn(out, (F.col("_off") + place).cast("long"))
+            .drop("_r", "_id", "_off"))

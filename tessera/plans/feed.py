@@ -55,6 +55,12 @@ def word_count_totals(spark: SparkSession, folder: str) -> DataFrame:
     return count_words(feed_lines(spark, folder))
 
 
+def count_text_words(spark: SparkSession, path: str) -> DataFrame:
+    """Total occurrences of every word in a text file, or in those of a folder."""
+    return spark.read.text(path).select(F.explode(tokens("value")).alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("n"))
+
+
 _TOKENS_SQL = """
 WITH lines AS (SELECT DISTINCT seq, ts, side, line FROM feed_lines),
 toks AS (

@@ -16,15 +16,14 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.grading import (DEFAULT_THRESHOLDS, course_letter_grade,
                                        register_letter_grade)
 from tessera.operators.broadcast import join_small
 from tessera.operators.groups import map_ordered_groups
-from tessera.operators.ordered import (global_positions, null_safe_keys, ordered_scan,
-                                       sequence_block)
+from tessera.operators.ordered import global_positions, null_safe_keys, ordered_scan, range_segments
 from tessera.operators.udaf import CountRows, aggregate_by_key, register_count_aggregate
 from tessera.sources.tables import read_table
 
@@ -280,14 +279,17 @@ FROM grades WINDOW w AS (PARTITION BY course ORDER BY grade DESC NULLS LAST)
 """
 
 
+def _grade_scan(g: DataFrame, key: str, order: list[Column], **values) -> DataFrame:
+    """An ordered scan over each key's grades, cut into ranges of about equal size however large a key is."""
+    return ordered_scan(range_segments(g, [key], order), [key], order=order, segments={"_t": F.col("_seg")},
+                        segment_order=[F.col("_t")], **values)
+
+
 def course_row_number_ntile(spark: SparkSession, folder: str, buckets: int = 3) -> DataFrame:
     """Row number per course by (grade desc, seq) and a cut into near-equal buckets."""
     g = _grades(spark, folder)
-    scanned = ordered_scan(
-        g, ["course"],
-        order=[F.col("grade").desc_nulls_last(), F.col("seq").asc()],
-        segments={"_g": F.col("grade"), "_b": sequence_block("seq")},
-        segment_order=[F.col("_g").desc_nulls_last(), F.col("_b").asc()],
+    scanned = _grade_scan(
+        g, "course", [F.col("grade").desc_nulls_last(), F.col("seq").asc()],
         position="row_number", key_size="_n")
     n, k = F.col("_n"), F.col("row_number")
     q = F.floor(n / buckets)
@@ -309,11 +311,8 @@ FROM grades WINDOW w AS (PARTITION BY course ORDER BY grade DESC NULLS LAST, seq
 def gap_to_best_and_next(spark: SparkSession, folder: str, last_default: int = 100) -> DataFrame:
     """Distance of each grade to the student's best and to the next grade up."""
     g = _grades(spark, folder)
-    s = ordered_scan(
-        g, ["student"],
-        order=[F.col("grade").asc_nulls_first(), F.col("seq").asc()],
-        segments={"_g": F.col("grade"), "_b": sequence_block("seq")},
-        segment_order=[F.col("_g").asc_nulls_first(), F.col("_b").asc()],
+    s = _grade_scan(
+        g, "student", [F.col("grade").asc_nulls_first(), F.col("seq").asc()],
         lead={"_next": "grade"}, key_last={"_best": "grade"}, position="_pos", key_size="_n")
     next_grade = F.when(F.col("_pos") == F.col("_n"), F.lit(last_default)).otherwise(F.col("_next"))
     return s.select(
@@ -335,9 +334,8 @@ FROM grades WINDOW w AS (PARTITION BY student ORDER BY grade ASC NULLS FIRST, se
 def neighbour_grade_means(spark: SparkSession, folder: str) -> DataFrame:
     """Mean of previous, current and next grade per student, strict and shrinking."""
     g = _grades(spark, folder)
-    s = ordered_scan(
-        g, ["student"], order=[F.col("seq").asc()],
-        segments={"_b": sequence_block("seq")}, segment_order=[F.col("_b").asc()],
+    s = _grade_scan(
+        g, "student", [F.col("seq").asc()],
         lag={"_p": "grade"}, lead={"_x": "grade"})
     p, c, x = F.col("_p"), F.col("grade"), F.col("_x")
     present = p.isNotNull().cast("int") + c.isNotNull().cast("int") + x.isNotNull().cast("int")
@@ -381,11 +379,8 @@ def cumulative_and_remaining(spark: SparkSession, folder: str) -> DataFrame:
     """Mean from the course's first row to this one; total from this row to the last."""
     g = _grades(spark, folder)
     graded = F.col("grade").isNotNull().cast("long")
-    s = ordered_scan(
-        g, ["course"],
-        order=[F.col("grade").asc_nulls_first(), F.col("seq").asc()],
-        segments={"_g": F.col("grade"), "_b": sequence_block("seq")},
-        segment_order=[F.col("_g").asc_nulls_first(), F.col("_b").asc()],
+    s = _grade_scan(
+        g, "course", [F.col("grade").asc_nulls_first(), F.col("seq").asc()],
         cumulative={"_cs": F.col("grade").cast("long"), "_cn": graded},
         remaining={"_rs": F.col("grade").cast("long"), "_rn": graded})
     return s.select(

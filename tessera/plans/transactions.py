@@ -13,13 +13,16 @@ account's order is cut into sampled ranges (see ``tessera.operators.ordered``).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.ordered import global_positions, ordered_scan, range_segments
 from tessera.operators.sampling import bernoulli_sample, poisson_sample, split_column
 from tessera.operators.sinks import deliver_partitions
-from tessera.session import checkpoint_root, job_folder
+from tessera.session import job_folder
 from tessera.sources.tables import read_table
 
 SMALL_BELOW = 1.00
@@ -89,6 +92,40 @@ FROM l WHERE pa < 1.0 AND amount > 500.0 AND epoch_us(ts) - epoch_us(pts) < 6000
 """
 
 
+def alerted_accounts(txns: DataFrame) -> DataFrame:
+    """Each account with a small-then-large alert: its alerts in total, next to all that it did."""
+    # A NaN amount tells as little as a missing one.
+    txns = txns.withColumn("amount", F.when(~F.isnan("amount"), F.col("amount")))
+    alerts = small_then_large(txns).groupBy("account_id").agg(
+        F.count("*").alias("n_alerts"), money_sum("amount").alias("alert_total"),
+        F.min("ts").alias("first_alert_ts"), F.max("ts").alias("last_alert_ts"))
+    amount = F.col("amount").cast(MONEY)
+    part = lambda rows: F.coalesce(F.sum(F.when(rows, amount)), F.lit(0)).cast("double")
+    activity = txns.groupBy("account_id").agg(
+        F.count("*").alias("n_transactions"), part(F.col("amount") > 0).alias("paid"),
+        part(F.col("amount") < 0).alias("reversed"))
+    return alerts.join(activity, "account_id")
+
+
+def alerted_accounts_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts that raised an alert, for an investigator to work through."""
+    return alerted_accounts(once_per_txn(transactions(spark, folder)))
+
+
+ALERTED_ACCOUNTS_REPORT_SQL = """
+WITH t AS (SELECT DISTINCT txn_id, account_id, ts, CASE WHEN NOT isnan(amount) THEN amount END AS amount FROM transactions),
+l AS (SELECT *, lag(amount) OVER w AS pa, lag(ts) OVER w AS pts
+      FROM t WINDOW w AS (PARTITION BY account_id ORDER BY ts, txn_id)),
+marked AS (SELECT *, CAST(amount AS DECIMAL(38,9)) AS money,
+                  coalesce(pa < 1.0 AND amount > 500.0 AND epoch_us(ts) - epoch_us(pts) < 60000000, false) AS alert FROM l)
+SELECT account_id, count(*) FILTER (alert) AS n_alerts, CAST(sum(money) FILTER (alert) AS DOUBLE) AS alert_total,
+  min(ts) FILTER (alert) AS first_alert_ts, max(ts) FILTER (alert) AS last_alert_ts, count(*) AS n_transactions,
+  CAST(coalesce(sum(money) FILTER (amount > 0), 0) AS DOUBLE) AS paid,
+  CAST(coalesce(sum(money) FILTER (amount < 0), 0) AS DOUBLE) AS reversed
+FROM marked GROUP BY account_id HAVING count(*) FILTER (alert) > 0
+"""
+
+
 def arrival_order_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The small-then-large alerts with each account's transactions in order of arrival."""
     return direct_successors(once_per_txn(transactions(spark, folder)), "ingest_ts").select(*_ALERT)
@@ -198,42 +235,34 @@ FROM (SELECT DISTINCT txn_id, amount, ts FROM transactions)
 """
 
 
-# Candidate rows taken before de-duplicating: start at 2k, widen 8x, at most this many.
-# Every partition sends its own top rows to the one task that merges them, so this
-# bounds that task at (partitions x TOP_CANDIDATES_MAX) rows.
-TOP_CANDIDATES_MAX = 1_600
-
-
 def _top_order():
     return [F.col("amount").desc(), F.col("txn_id").asc()]
 
 
-def _ranked(top: DataFrame, k: int) -> DataFrame:
-    top = top.orderBy(*_top_order()).limit(k)
-    # At most k rows remain, so one ordered window over them is cheap.
-    return top.select(F.row_number().over(Window.orderBy(*_top_order())).cast("int").alias("rank"),
-                      "txn_id", "account_id", "ts", "amount")
-
-
 def largest(txns: DataFrame, k: int = 100) -> DataFrame:
     """The k largest distinct transactions by amount, ties broken by txn_id.
 
-    Copies of a transaction are equal rows, so they sit next to each other in
-    the order.  The top m rows (each partition keeps its own top m; no full
-    shuffle) are therefore enough as soon as they hold k distinct txn_ids.
-    m starts at 2k and widens a few times; if copies still crowd the top, the
-    whole table is de-duplicated first (a map-side-combined aggregate).
+    Each task keeps the k largest different transactions it has seen and
+    passes only these on, so one pass is enough, however many copies crowd the top.
     """
+    order = [("amount", "descending"), ("txn_id", "ascending")]
+
+    def largest_here(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        top = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch] if top is None else [*top.to_batches(), batch])
+            rows = rows.append_column("place", pa.array(range(rows.num_rows)))
+            # Copies are equal, so the first of each will do.
+            firsts = rows.group_by("txn_id").aggregate([("place", "min")]).column("place_min")
+            top = rows.take(firsts).drop_columns("place").sort_by(order).slice(0, k)
+        if top is not None:
+            yield from top.combine_chunks().to_batches()
+
     base = txns.where(F.col("amount").isNotNull()).select("txn_id", "account_id", "ts", "amount")
-    checkpoint_root(txns.sparkSession)
-    m = 2 * k
-    while m <= TOP_CANDIDATES_MAX:
-        candidates = base.orderBy(*_top_order()).limit(m).checkpoint(eager=True)
-        distinct = candidates.dropDuplicates(["txn_id"])
-        if candidates.count() < m or distinct.count() >= k:
-            return _ranked(distinct, k)
-        m *= 8
-    return _ranked(once_per_txn(base), k)
+    top = once_per_txn(base.mapInArrow(largest_here, base.schema)).orderBy(*_top_order()).limit(k)
+    # At most k rows remain, so one ordered window over them is cheap.
+    return top.select(F.row_number().over(Window.orderBy(*_top_order())).cast("int").alias("rank"),
+                      "txn_id", "account_id", "ts", "amount")
 
 
 def largest_transactions(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:

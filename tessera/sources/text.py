@@ -26,3 +26,14 @@ def read_text_lines(spark: SparkSession, path: str, strip_folder: bool = True) -
     numbered = join_small(local, offsets, ["_file", "_block"], "inner")
     name = F.regexp_extract("_file", r"([^/]*)$", 1) if strip_folder else F.col("_file")
     return numbered.select(name.alias("path"), (F.col("_off") + F.col("_i")).cast("long").alias("line_no"), "value")
+
+
+def read_landed_text(spark: SparkSession, folder: str) -> DataFrame:
+    """``path, value`` for every line of the text files below a landing folder.
+
+    ``path`` is the file's name.  Where each source has a folder ``path=NAME``
+    with any number of files, as Spark writes them, it is that name.
+    """
+    if "path" in spark.read.text(folder).columns:
+        return spark.read.schema("value string, path string").text(folder).select("path", "value")
+    return spark.read.text(folder).select(F.col("_metadata.file_name").alias("path"), "value")

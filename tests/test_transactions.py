@@ -9,6 +9,7 @@ from tests.oracle import assert_same, duck_rows
 
 CASES = [
     (TX.small_then_large_alerts, TX.SMALL_THEN_LARGE_ALERTS_SQL),
+    (TX.alerted_accounts_report, TX.ALERTED_ACCOUNTS_REPORT_SQL),
     (TX.dedupe_transactions, TX.DEDUPE_TRANSACTIONS_SQL),
     (TX.account_window_totals, TX.ACCOUNT_WINDOW_TOTALS_SQL),
     (TX.account_running_balance, TX.ACCOUNT_RUNNING_BALANCE_SQL),
