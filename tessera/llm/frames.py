@@ -31,7 +31,8 @@ def written(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    with without_old_shuffles(spark):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -83,21 +84,17 @@ class WorkFolder:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
-    def _tidy(self):
-        # Nothing reads a table's shuffle files once it is written.
-        return settings(self.spark, spark__sql__classic__shuffleDependency__fileCleanup__enabled="true")
-
     def table(self, df: DataFrame) -> DataFrame:
         """``df`` computed once and kept as a Parquet table."""
         path = f"{self.path}/{uuid.uuid4().hex}"
-        with self._tidy():
+        with without_old_shuffles(self.spark):
             df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def sorted_table(self, df: DataFrame, buckets: int, key: str, place: str) -> DataFrame:
         """``df`` kept in buckets of ``key``, each sorted by ``key`` and ``place``, so that joins by both need no shuffle."""
         name = f"sorted_{uuid.uuid4().hex}"
-        with self._tidy():
+        with without_old_shuffles(self.spark):
             df.write.bucketBy(buckets, key).sortBy(key, place).option("path", f"{self.path}/{name}").option(
                 "parquet.dictionary.page.size", 8 << 20).saveAsTable(name)
         found = self.spark.table(name)
@@ -117,3 +114,8 @@ def settings(spark: SparkSession, **values: str) -> Iterator[None]:
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def without_old_shuffles(spark: SparkSession):
+    """Inside the block, shuffle files go when the action that made them ends: nothing reads them once a table is written."""
+    return settings(spark, spark__sql__classic__shuffleDependency__fileCleanup__enabled="true")

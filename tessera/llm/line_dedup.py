@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.frames import bounded_sample, fresh_key, saved, written
+from tessera.llm.frames import WorkFolder, bounded_sample, fresh_key, saved, written
 
 # Different letters that stand for words: all characters below the surrogates.
 _LETTERS = 0xD7FF
@@ -67,8 +67,10 @@ def _first(units: Column, common: list[int], count: Column) -> Column:
     return F.slice(F.sort_array(F.transform(F.array_distinct(units), order)), 1, count)
 
 
-def _keys(lines: DataFrame, similarity: float, common: list[int]) -> DataFrame:
-    """``key, line``: keys of each line, of which any two lines of the given edit similarity share one.
+def _keyed(lines: DataFrame, similarity: float, common: list[int], min_words: int) -> DataFrame:
+    """``lines`` with the column ``keys``, of which any two lines of the given edit similarity share one.
+
+    Lines of fewer than ``min_words`` words have none.
 
     An edit changes one word and at most two pairs of neighbouring words.  Put
     in one order for all lines, the first word that two lines share therefore
@@ -83,13 +85,13 @@ def _keys(lines: DataFrame, similarity: float, common: list[int]) -> DataFrame:
     Below a similarity of 0.75 short lines may share no pair, and all keys are words.
     """
     words, edits = F.col("words"), _allowed(F.size("words"), similarity)
-    singles = _first(words, common, edits + 1)
+    long, singles = F.size("words") >= min_words, _first(words, common, edits + 1)
     if similarity < 0.75:
-        return lines.select(F.explode(singles).alias("key"), "line")
+        return lines.withColumn("keys", F.when(long, singles))
     # A column of its own, so that the pairs are put in order once.
-    ordered = lines.select("line", "words", _first(_pairs(words), common, 2 * edits + 2).alias("pairs"))
-    return ordered.select(F.explode(F.when(F.array_max("pairs") < 0, F.col("pairs")).otherwise(
-        F.concat(F.filter("pairs", lambda pair: pair < 0), singles))).alias("key"), "line")
+    ordered = lines.withColumn("pairs", F.when(long, _first(_pairs(words), common, 2 * edits + 2)))
+    return ordered.withColumn("keys", F.when(F.array_max("pairs") < 0, F.col("pairs")).otherwise(
+        F.concat(F.filter("pairs", lambda pair: pair < 0), singles))).drop("pairs")
 
 
 def _common_units(docs: DataFrame, doc_id: str, text: str, min_words: int) -> list[int]:
@@ -105,7 +107,7 @@ def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
 
 
-def _links(lines: DataFrame, letters: DataFrame, similarity: float, common: list[int]) -> DataFrame:
+def _links(keys: DataFrame, letters: DataFrame, similarity: float, work: WorkFolder) -> DataFrame:
     """``(src, dst)`` links that connect all lines of the given edit similarity.
 
     Lines that share a key are first compared with the smallest of them.
@@ -113,28 +115,28 @@ def _links(lines: DataFrame, letters: DataFrame, similarity: float, common: list
     so that many copies of one line cost no more than their number.
     """
     group = Window.partitionBy("key")
-    members = saved(_keys(lines, similarity, common).select(
+    members = work.table(keys.select(
         "key", "line", F.min("line").over(group).alias("low"), F.max("line").over(group).alias("high")).filter(
         "low < high").select("key", "line", "low").distinct())
-    near = saved(_verified(_ordered(members.filter("line > low").select(
-        F.col("line").alias("src"), F.col("low").alias("dst"))), letters, similarity))
+    near = work.table(_verified(_ordered(members.filter("line > low").select(
+        F.col("line").alias("src"), F.col("low").alias("dst"))), letters, similarity, work))
     parts = fresh_key(connected_components(near), "node")
-    apart = saved(members.join(parts, members.line == parts.node, "left").select(
+    apart = work.table(members.join(parts, members.line == parts.node, "left").select(
         "key", "line", F.coalesce("component", "line").alias("part")).select(
         "key", "line", "part", F.min("part").over(group).alias("first"), F.max("part").over(group).alias("last")).filter(
         "first < last").select("key", "line", "part"))
     others = apart.select("key", F.col("line").alias("dst"), F.col("part").alias("other"))
     rest = _ordered(apart.withColumnRenamed("line", "src").join(others, "key").filter("part < other"))
-    return near.union(_verified(saved(rest), letters, similarity))
+    return near.union(_verified(work.table(rest), letters, similarity, work))
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
+def _verified(pairs: DataFrame, nodes: DataFrame, similarity: float, work: WorkFolder) -> DataFrame:
     """The pairs whose word edit distance is at most ``1 - similarity`` of the longer line's words.
 
     Lines are compared by their letters: two different words share one once in 55,295 times.
     """
     needed = fresh_key(pairs.select(F.explode(F.array("src", "dst")).alias("line")).distinct(), "line")
-    nodes = saved(nodes.join(needed, "line", "left_semi"))
+    nodes = work.table(nodes.join(needed, "line", "left_semi"))
     side = lambda name: nodes.select(F.col("line").bitwiseXOR(F.lit(0).cast("bigint")).alias(name),
                                      F.col("letters").alias(f"{name}_letters"))
     both = pairs.join(side("src"), "src").join(side("dst"), "dst").withColumn("most", _allowed(
@@ -146,23 +148,25 @@ def _verified(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFram
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 5,
                    similarity: float = 0.8) -> DataFrame:
     """``doc_key, positions``: for each document, the lines (from 0) that repeat an earlier one."""
-    lines = _lines(docs, doc_id, text, min_words)
-    alphabet = F.split(F.lit("".join(map(chr, range(1, _LETTERS + 1)))), "")
-    letter = lambda word: F.get(alphabet, F.pmod(word, F.lit(_LETTERS)).cast("int"))
-    marked = written(_lines(docs, doc_id, text, 1).select("doc_key", "doc_id", "pos", "line",
-                                  F.array_join(F.transform("words", letter), "").alias("letters")))
-    place = F.struct("doc_id", "pos", "doc_key")
-    nodes = written(marked.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("lines")))
-    links = _links(_lines(docs, doc_id, text, min_words), marked.groupBy("line").agg(F.min("letters").alias("letters")), similarity,
-                   _common_units(docs, doc_id, text, min_words))
-    groups = fresh_key(connected_components(links), "node")
-    # A line that occurs once and is linked to no other repeats nothing.
-    alike = saved(nodes.join(groups, nodes.line == groups.node, "left").filter(
-        "lines > 1 or component is not null").select("line", "first", F.coalesce("component", "line").alias("group")))
-    firsts = fresh_key(alike.groupBy("group").agg(F.min("first").alias("stays")), "group")
-    repeated = fresh_key(alike.select("line", "group").join(firsts, "group").select("line", "stays"), "line")
-    return marked.select("line", "doc_id", "pos", "doc_key").join(repeated, "line").filter(
-        ~place.eqNullSafe(F.col("stays"))).groupBy("doc_key").agg(F.collect_set("pos").alias("positions"))
+    with WorkFolder(docs.sparkSession) as work:
+        alphabet = F.split(F.lit("".join(map(chr, range(1, _LETTERS + 1)))), "")
+        letter = lambda word: F.get(alphabet, F.pmod(word, F.lit(_LETTERS)).cast("int"))
+        # Texts are split into words once; all that follows reads this table.
+        keyed = _keyed(_lines(docs, doc_id, text, 1), similarity, _common_units(docs, doc_id, text, min_words), min_words)
+        marked = work.table(keyed.select("doc_key", "doc_id", "pos", "line", "keys",
+                                         F.array_join(F.transform("words", letter), "").alias("letters")))
+        place = F.struct("doc_id", "pos", "doc_key")
+        nodes = work.table(marked.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("lines")))
+        links = _links(marked.select(F.explode("keys").alias("key"), "line"),
+                       marked.groupBy("line").agg(F.min("letters").alias("letters")), similarity, work)
+        groups = fresh_key(connected_components(links), "node")
+        # A line that occurs once and is linked to no other repeats nothing.
+        alike = work.table(nodes.join(groups, nodes.line == groups.node, "left").filter(
+            "lines > 1 or component is not null").select("line", "first", F.coalesce("component", "line").alias("group")))
+        firsts = fresh_key(alike.groupBy("group").agg(F.min("first").alias("stays")), "group")
+        repeated = fresh_key(alike.select("line", "group").join(firsts, "group").select("line", "stays"), "line")
+        return written(marked.select("line", "doc_id", "pos", "doc_key").join(repeated, "line").filter(
+            ~place.eqNullSafe(F.col("stays"))).groupBy("doc_key").agg(F.collect_set("pos").alias("positions")))
 
 
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 5,
