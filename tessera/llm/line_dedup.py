@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.frames import WorkFolder, bounded_sample, fresh_key, saved, written
+from tessera.llm.frames import WorkFolder, bounded_sample, fresh_key, saved, without_old_shuffles, written
 
 # Different letters that stand for words: all characters below the surrogates.
 _LETTERS = 0xD7FF
@@ -148,7 +148,7 @@ def _verified(pairs: DataFrame, nodes: DataFrame, similarity: float, work: WorkF
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 5,
                    similarity: float = 0.8) -> DataFrame:
     """``doc_key, positions``: for each document, the lines (from 0) that repeat an earlier one."""
-    with WorkFolder(docs.sparkSession) as work:
+    with WorkFolder(docs.sparkSession) as work, without_old_shuffles(docs.sparkSession):
         alphabet = F.split(F.lit("".join(map(chr, range(1, _LETTERS + 1)))), "")
         letter = lambda word: F.get(alphabet, F.pmod(word, F.lit(_LETTERS)).cast("int"))
         # Texts are split into words once; all that follows reads this table.
