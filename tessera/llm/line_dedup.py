@@ -103,11 +103,20 @@ def _common_units(docs: DataFrame, doc_id: str, text: str, min_words: int) -> li
                 "count > 3").orderBy(F.desc("count"), "unit").limit(_COMMON).collect()]
 
 
+def _parities() -> list[Column]:
+    """128 bits of a line: which of as many classes of words it has an odd number of.
+
+    An edit changes at most two of them, so lines that differ in more than twice the allowed edits need no comparison.
+    """
+    return [F.expr(f"aggregate(words, 0L, (bits, word) -> bits ^ if((word & 64) = {half}, "
+                   "shiftleft(1L, cast(word & 63 as int)), 0L))").alias(f"parity{half}") for half in (0, 64)]
+
+
 def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
 
 
-def _links(keys: DataFrame, letters: DataFrame, similarity: float, work: WorkFolder) -> DataFrame:
+def _links(keys: DataFrame, nodes: DataFrame, similarity: float, work: WorkFolder) -> DataFrame:
     """``(src, dst)`` links that connect all lines of the given edit similarity.
 
     Lines that share a key are first compared with the smallest of them.
@@ -119,7 +128,7 @@ def _links(keys: DataFrame, letters: DataFrame, similarity: float, work: WorkFol
         "key", "line", F.min("line").over(group).alias("low"), F.max("line").over(group).alias("high")).filter(
         "low < high").select("key", "line", "low").distinct())
     near = work.table(_verified(_ordered(members.filter("line > low").select(
-        F.col("line").alias("src"), F.col("low").alias("dst"))), letters, similarity, work))
+        F.col("line").alias("src"), F.col("low").alias("dst"))), nodes, similarity, work))
     parts = fresh_key(connected_components(near), "node")
     apart = work.table(members.join(parts, members.line == parts.node, "left").select(
         "key", "line", F.coalesce("component", "line").alias("part")).select(
@@ -127,7 +136,7 @@ def _links(keys: DataFrame, letters: DataFrame, similarity: float, work: WorkFol
         "first < last").select("key", "line", "part"))
     others = apart.select("key", F.col("line").alias("dst"), F.col("part").alias("other"))
     rest = _ordered(apart.withColumnRenamed("line", "src").join(others, "key").filter("part < other"))
-    return near.union(_verified(work.table(rest), letters, similarity, work))
+    return near.union(_verified(work.table(rest), nodes, similarity, work))
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, similarity: float, work: WorkFolder) -> DataFrame:
@@ -135,14 +144,16 @@ def _verified(pairs: DataFrame, nodes: DataFrame, similarity: float, work: WorkF
 
     Lines are compared by their letters: two different words share one once in 55,295 times.
     """
-    needed = fresh_key(pairs.select(F.explode(F.array("src", "dst")).alias("line")).distinct(), "line")
-    nodes = work.table(nodes.join(needed, "line", "left_semi"))
-    side = lambda name: nodes.select(F.col("line").bitwiseXOR(F.lit(0).cast("bigint")).alias(name),
-                                     F.col("letters").alias(f"{name}_letters"))
-    both = pairs.join(side("src"), "src").join(side("dst"), "dst").withColumn("most", _allowed(
-        F.greatest(F.length("src_letters"), F.length("dst_letters")), similarity))
-    return both.filter("abs(length(src_letters) - length(dst_letters)) <= most").filter(
-        "levenshtein(src_letters, dst_letters, most) >= 0").select("src", "dst")
+    own = lambda name, *columns: nodes.select(F.col("line").bitwiseXOR(F.lit(0).cast("bigint")).alias(name), *[
+        F.col(column).alias(f"{name}_{column}") for column in columns])
+    with_both = lambda pairs, *columns: pairs.join(own("src", *columns), "src").join(own("dst", *columns), "dst")
+    # Few pairs pass the quick look, and only these need their letters.
+    changed = sum(F.bit_count(F.col(f"src_{half}").bitwiseXOR(F.col(f"dst_{half}"))) for half in ("parity0", "parity64"))
+    most = _allowed(F.greatest("src_size", "dst_size"), similarity)
+    close = work.table(with_both(pairs, "size", "parity0", "parity64").filter(
+        (F.abs(F.col("src_size") - F.col("dst_size")) <= most) & (changed <= 2 * most)).select(
+        "src", "dst", most.alias("most")))
+    return with_both(close, "letters").filter("levenshtein(src_letters, dst_letters, most) >= 0").select("src", "dst")
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 5,
@@ -153,12 +164,13 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         letter = lambda word: F.get(alphabet, F.pmod(word, F.lit(_LETTERS)).cast("int"))
         # Texts are split into words once; all that follows reads this table.
         keyed = _keyed(_lines(docs, doc_id, text, 1), similarity, _common_units(docs, doc_id, text, min_words), min_words)
-        marked = work.table(keyed.select("doc_key", "doc_id", "pos", "line", "keys",
+        marked = work.table(keyed.select("doc_key", "doc_id", "pos", "line", "keys", F.size("words").alias("size"), *_parities(),
                                          F.array_join(F.transform("words", letter), "").alias("letters")))
         place = F.struct("doc_id", "pos", "doc_key")
         nodes = work.table(marked.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("lines")))
+        different = marked.select("line", "size", "parity0", "parity64", "letters").dropDuplicates(["line"])
         links = _links(marked.select(F.explode("keys").alias("key"), "line"),
-                       marked.groupBy("line").agg(F.min("letters").alias("letters")), similarity, work)
+                       work.table(different), similarity, work)
         groups = fresh_key(connected_components(links), "node")
         # A line that occurs once and is linked to no other repeats nothing.
         alike = work.table(nodes.join(groups, nodes.line == groups.node, "left").filter(
