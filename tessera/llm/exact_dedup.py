@@ -35,8 +35,8 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     hashes, not texts; the last reads whole texts but only for survivors.
 
     A null text counts as empty, so null and empty texts are one group.  Rows
-    that share a ``doc_id`` are one document and give one row per distinct
-    text.  Other columns are not read; no rows give no rows.
+    are followed by their ``doc_id``, which must be unique and not null.
+    Other columns are not read; no rows give no rows.
     """
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     sized = saved(source.select(

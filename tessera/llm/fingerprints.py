@@ -26,6 +26,7 @@ def paragraph_sums(texts: list[str]) -> np.ndarray:
     Every paragraph is hashed to a wide vector of +1 and -1 and the vectors
     are added modulo 2**16.  Sums do not depend on the order of paragraphs,
     and adding or subtracting a paragraph's vector inserts or deletes it.
+    Counters wrap: 65,536 copies of one paragraph in a text add nothing.
     """
     sums = np.zeros((len(texts), LANES), np.uint16)
     hashes, owners = [], []

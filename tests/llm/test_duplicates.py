@@ -146,6 +146,7 @@ def test_fingerprints_add_up():
     of = lambda *parts: fingerprints.paragraph_sums(["\n".join(parts)])[0]
     assert (of(a, b, c) == of(c, a, b)).all() and (of(a, b, c) - of(b) == of(a, c)).all()
     assert (of(a, a) != of(a)).any() and not of("").any()
+    assert (of(b, *[a] * 65_536) == of(b)).all() and (of(b, *[a] * 30_000) != of(b)).any()
 
 
 def test_each_document_meets_the_next(spark):
