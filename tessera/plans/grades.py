@@ -24,7 +24,7 @@ from tessera.functions.grading import (DEFAULT_THRESHOLDS, course_letter_grade,
 from tessera.operators.broadcast import join_small
 from tessera.operators.groups import map_ordered_groups
 from tessera.operators.ordered import global_positions, null_safe_keys, ordered_scan, range_segments
-from tessera.operators.udaf import CountRows, aggregate_by_key, register_count_aggregate
+from tessera.operators.udaf import CountRows, aggregate_by_key, register_aggregate
 from tessera.sources.tables import read_table
 
 
@@ -134,10 +134,14 @@ GRADE_GROUPING_SETS_SQL = _SUBTOTAL_SQL.format(how="GROUPING SETS ((course), (st
 def count_with_nulls_udaf(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per student counted by a user-defined mergeable aggregate.
 
-    The aggregate is also registered for SQL as ``count_rows``.
+    It is called from SQL as ``count_rows``, the name that it is registered under.
     """
-    register_count_aggregate(spark, "count_rows")
-    return aggregate_by_key(_grades(spark, folder), ["student"], "grade", CountRows(), "n")
+    register_aggregate(spark, "count_rows", CountRows(), "student string", "n")
+    return spark.sql("""
+        SELECT * FROM count_rows(TABLE(
+            SELECT * FROM count_rows_partial(TABLE(SELECT student, grade FROM {grades}))
+            DISTRIBUTE BY student SORT BY student))
+    """, grades=_grades(spark, folder))
 
 
 COUNT_WITH_NULLS_UDAF_SQL = "SELECT student, count(*) AS n FROM grades GROUP BY student"

@@ -1,5 +1,9 @@
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tessera.operators import udaf
 from tessera.plans import grades as G
 from tests.oracle import assert_same
 
@@ -72,14 +76,73 @@ def test_letter_function_callable_from_sql(spark, odd):
     assert tuple(got) == ("F", "D", "A", None, "F")
 
 
-def test_count_aggregate_in_sql(spark, odd):
-    from tessera.operators.udaf import register_count_aggregate
-    register_count_aggregate(spark, "count_rows")
+class Extent(udaf.MergeableAggregate):
+    """Largest minus smallest value."""
+
+    result_type = "int"
+    buffer_type = "struct<low:int,high:int>"
+
+    def zero(self):
+        return {"low": None, "high": None}
+
+    def update(self, buffer, values):
+        found = values.drop_null().to_pylist()
+        return self.merge(buffer, {"low": min(found, default=None), "high": max(found, default=None)})
+
+    def merge(self, a, b):
+        pick = lambda choose, side: choose((x[side] for x in (a, b) if x[side] is not None), default=None)
+        return {"low": pick(min, "low"), "high": pick(max, "high")}
+
+    def finish(self, buffer):
+        return None if buffer["low"] is None else buffer["high"] - buffer["low"]
+
+
+def test_user_aggregate_merges_partial_results(spark, odd):
+    grades = spark.read.parquet(f"{odd}/grades.parquet").repartition(5)
+    want = {tuple(r) for r in grades.groupBy("student", "course").agg(F.max("grade") - F.min("grade")).collect()}
+    assert {tuple(r) for r in udaf.aggregate_by_key(grades, ["student", "course"], "grade", Extent(), "extent").collect()} == want
+    total = udaf.aggregate_by_key(grades, [], "grade", udaf.CountRows(), "n")
+    assert [r.n for r in total.collect()] == [grades.count()]
+    assert udaf.aggregate_by_key(grades.limit(0), ["student"], "grade", udaf.CountRows(), "n").count() == 0
+
+
+def test_user_aggregate_sends_buffers_on_when_it_holds_many_keys():
+    schema = StructType.fromDDL("k bigint, buffer bigint")
+    fold, merge = udaf._Fold(udaf.CountRows(), schema), udaf._Merge(udaf.CountRows(), schema)
+    step = udaf.HELD_KEYS // 2
+    large = 2**62  # neighbours that are equal as floating-point numbers
+    sent = []
+    for start in (0, step, 2 * step, 0):
+        keys = [large + k for k in range(start, start + step)] + [None]
+        sent += fold.take(pa.RecordBatch.from_pydict({"k": keys, "v": [None] * len(keys)}))
+        assert len(fold.buffers) < udaf.HELD_KEYS
+    sent += fold.rest()
+    assert len(sent) == 2
+    together = pa.Table.from_batches(sent).sort_by("k").to_batches(max_chunksize=1000)
+    counts = {r["k"]: r["buffer"] for batches in (*map(merge.take, together), merge.rest()) for b in batches for r in b.to_pylist()}
+    assert counts == {None: 4} | {large + k: 1 + (k < step) for k in range(3 * step)}
+
+
+@pytest.mark.parametrize("call", [
+    "SELECT * FROM rows_of(TABLE({partial} DISTRIBUTE BY student SORT BY student))",
+    "SELECT * FROM rows_of(TABLE({partial}) PARTITION BY student)"])
+def test_user_aggregate_in_sql(spark, odd, call):
+    udaf.register_aggregate(spark, "rows_of", udaf.CountRows(), "student string", "n")
+    grades = spark.read.parquet(f"{odd}/grades.parquet").repartition(4)
+    grades.createOrReplaceTempView("grades_view")
+    partial = "SELECT * FROM rows_of_partial(TABLE(SELECT student, grade FROM grades_view))"
+    got = spark.sql(call.format(partial=partial)).collect()
+    assert sorted(map(str, got)) == sorted(map(str, grades.groupBy("student").agg(F.count("*").alias("n")).collect()))
+    # A row for each key and task is shuffled, not one for each grade.
+    assert spark.sql(partial).count() <= 4 * len(got)
+
+
+def test_user_aggregate_in_sql_without_keys(spark, odd):
+    udaf.register_aggregate(spark, "all_rows", udaf.CountRows(), "", "n")
     spark.read.parquet(f"{odd}/grades.parquet").createOrReplaceTempView("grades_view")
-    got = {r.student: r.n for r in spark.sql("SELECT student, count_rows(grade) AS n FROM grades_view "
-                                               "GROUP BY student").collect()}
-    want = {r.student: r.n for r in G.count_with_nulls_udaf(spark, odd).collect()}
-    assert got == want
+    partial = "SELECT * FROM all_rows_partial(TABLE(SELECT grade FROM grades_view))"
+    got = spark.sql(f"SELECT n = (SELECT count(*) FROM grades_view) AS same FROM all_rows(TABLE({partial}) WITH SINGLE PARTITION)")
+    assert [r.same for r in got.collect()] == [True]
 
 
 def test_batches_laws(spark):
