@@ -48,10 +48,7 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def find_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the document that stands for its text, and the text's digest."""
-    docs = _documents(spark, folder)
-    digests = docs.select("doc_id", F.sha2(exact_dedup.normalised(F.col("text")), 256).alias("text_sha256"))
-    return exact_dedup.exact_duplicates(docs).join(digests, "doc_id").select(
-        "doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    return exact_dedup.exact_duplicates(_documents(spark, folder), digests=True).withColumnRenamed("digest", "text_sha256")
 
 
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Duplicate finders and fingerprints against brute force."""
 
+import hashlib
 import random
 import re
 
@@ -7,7 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from tessera.llm import exact_dedup, fingerprints, line_dedup, simhash
+from tessera.llm import exact_dedup, fingerprints, line_dedup, queries, simhash
 from tessera.llm.components import connected_components
 from tests.llm.conftest import ROWS
 
@@ -69,12 +70,40 @@ def test_near_duplicates_of_odd_rows(odd_docs):
     assert simhash.near_duplicates(odd_docs.limit(0)).count() == 0
 
 
+def _lower_sha256(text):
+    return hashlib.sha256(re.sub("[A-Z]", lambda c: c[0].lower(), text or "").encode()).hexdigest()
+
+
+def _check_exact_duplicates(rows, docs):
+    """Every row comes back, and one of each group of equal texts, with the largest id, stays."""
+    groups = {}
+    for doc_id, text in docs:
+        groups.setdefault(_lower_sha256(text), []).append(doc_id)
+    largest = {digest: max(ids, key=lambda i: (i is not None, i or 0)) for digest, ids in groups.items()}
+    got = sorted((str(r.doc_id), r.digest, str(r.keep_id), r.group_size) for r in rows)
+    assert got == sorted((str(i), d, str(largest[d]), len(ids)) for d, ids in groups.items() for i in ids)
+    assert sorted((r.digest, str(r.doc_id)) for r in rows if r.kept) == sorted((d, str(i)) for d, i in largest.items())
+
+
 def test_exact_duplicates_of_odd_rows(odd_docs):
-    rows = exact_dedup.exact_duplicates(odd_docs.dropDuplicates()).collect()
-    assert {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in rows} == {
-        1: (6, 2, False), 6: (6, 2, True), 2: (3, 2, False), 3: (3, 2, True), 4: (4, 1, True), 5: (5, 1, True),
-        7: (7, 1, True), 8: (8, 1, True)} and len(rows) == 8
-    assert exact_dedup.exact_duplicates(odd_docs.limit(0)).count() == 0
+    _check_exact_duplicates(exact_dedup.exact_duplicates(odd_docs, digests=True).collect(), [row[:2] for row in ROWS])
+    assert exact_dedup.exact_duplicates(odd_docs.limit(0), digests=True).count() == 0
+
+
+def test_exact_duplicates_with_repeated_and_missing_ids(spark):
+    start = "x" * exact_dedup.PREFIX_CHARS
+    docs = [(7, "a"), (7, "a"), (8, "bb"), (8, "ccc"), (None, "dddd"), (None, "A"), (None, "eeeee"), (None, "EEEEE"),
+            (9, start + "a"), (9, start + "b"), (9, start + "A"), (3, None), (3, "")]
+    frame = spark.createDataFrame(docs, "doc_id bigint, text string").repartition(3)
+    _check_exact_duplicates(exact_dedup.exact_duplicates(frame, digests=True).collect(), docs)
+    plain = exact_dedup.exact_duplicates(frame).collect()
+    assert len(plain) == len(docs) and {r.doc_id for r in plain if r.digest is None} == {8, None}
+
+
+def test_exact_duplicates_of_documents(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text")
+    rows = queries.find_exact_duplicates(spark, sf0001).withColumnRenamed("text_sha256", "digest").collect()
+    _check_exact_duplicates(rows, [tuple(r) for r in docs.collect()])
 
 
 def test_texts_that_share_length_and_beginning_are_told_apart(spark):
