@@ -14,13 +14,17 @@ from pyspark.sql import functions as F
 
 from tessera.llm.frames import bounded_sample
 
-# A language is learned from about so many documents, of at most so many characters each,
+# A language is learned from about so many documents, from a passage of at most so many characters of each,
 # and from so many letters and gaps of them in all.
-SAMPLE_DOCUMENTS, SAMPLE_CHARS, REFERENCE_SYMBOLS = 100, 20_000, 20_000
+SAMPLE_DOCUMENTS, PASSAGE_CHARS, REFERENCE_SYMBOLS = 100, 2_000, 20_000
+# Letters and gaps that all languages share between them, which bounds a model to about 325 MB.
+ALL_SYMBOLS = 200_000
 # Letters that are told apart; rarer ones of the references count as one unknown letter.
 ALPHABET = 200
 UNKNOWN = "und"
 _BLOCK = 256
+# Texts are parsed side by side until they have so many characters, or are so many.
+_CHARS_AT_ONCE, _TEXTS_AT_ONCE = 2_000_000, 1000
 _GAP, _OTHER, _PAD = 0, 1, 2
 
 
@@ -110,7 +114,7 @@ class LanguageModel:
 
 
 def learn_languages(references: dict[str, str]) -> LanguageModel:
-    """A model from a reference text for each language."""
+    """A model from a reference text for each language; with over ten languages each gets a smaller reference."""
     letters = Counter(c for text in references.values() for c in text.lower() if c.isalpha())
     known = sorted(c for c, _ in sorted(letters.items(), key=lambda c: (-c[1], c[0]))[:ALPHABET])
     alphabet = np.array([_OTHER if chr(c).isalpha() else _GAP for c in range(0x110000)], np.uint8)
@@ -118,9 +122,10 @@ def learn_languages(references: dict[str, str]) -> LanguageModel:
         alphabet[ord(letter)] = _PAD + 1 + k
     width = _PAD + 1 + len(known)
     model = LanguageModel(sorted(references), alphabet, np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0))
+    size = min(REFERENCE_SYMBOLS, ALL_SYMBOLS // max(1, len(references)))
     tables, starts, scale, base = [], [], [], 0
     for name in model.languages:
-        symbols = model._symbols(references[name])[:REFERENCE_SYMBOLS]
+        symbols = model._symbols(references[name])[:size]
         automaton = _suffix_automaton(symbols.tolist())
         begin = np.full(width, ~base, np.int64)
         for symbol, state in automaton[0].items():
@@ -143,10 +148,12 @@ def learn_languages(references: dict[str, str]) -> LanguageModel:
 def fit_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModel:
     """Learn every value of ``lang`` from a bounded sample of its documents.
 
-    Rows with a null language, or a text without letters, teach nothing.
+    A long text teaches by the passage that starts at its first letter.  Rows
+    with a null language, or a text without letters, teach nothing.
     """
-    labelled = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).alias("lang")).filter(
-        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & (F.length("text") <= SAMPLE_CHARS))
+    passage = F.regexp_extract(F.col(text), rf"(?s)\p{{L}}.{{0,{PASSAGE_CHARS - 1}}}", 0)
+    labelled = docs.select(F.col(doc_id).alias("doc_id"), passage.alias("text"), F.col(lang).alias("lang")).filter(
+        F.col("lang").isNotNull() & (F.col("text") != ""))
     sample = bounded_sample(labelled, "doc_id", SAMPLE_DOCUMENTS, "lang")
     texts: dict[str, dict[str, None]] = {}
     for row in sorted(sample.collect(), key=lambda r: str(r["doc_id"])):
@@ -154,6 +161,19 @@ def fit_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", l
     return learn_languages({name: "\n".join(found) for name, found in texts.items()})
 
 
+def _at_once(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts, null as empty, in lists that are parsed together."""
+    part, chars = [], 0
+    for value in texts:
+        part.append(value.as_py() or "")
+        chars += len(part[-1])
+        if chars >= _CHARS_AT_ONCE or len(part) == _TEXTS_AT_ONCE:
+            yield part
+            part, chars = [], 0
+    if part:
+        yield part
+
+
 def classify_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, lang_pred, score`` for every row of ``docs``.
 
@@ -162,15 +182,16 @@ def classify_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc
     runner-up's (0 to 1).  A null text or one without letters is ``und`` with
     score 0.  Repeated rows stay; other columns are not read.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # its size is bounded by REFERENCE_SYMBOLS
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # its size is bounded by ALL_SYMBOLS
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
-                names, scores = shared.value.classify([t or "" for t in part.column(1).to_pylist()])
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(names), pa.array(scores)],
+            start = 0
+            for texts in _at_once(batch.column(1)):
+                names, scores = shared.value.classify(texts)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(texts)), pa.array(names), pa.array(scores)],
                                                  ["doc_id", "lang_pred", "score"])
+                start += len(texts)
 
     kind = docs.schema[doc_id].dataType.simpleString()
     return docs.select(F.col(doc_id), F.col(text)).mapInArrow(
@@ -183,10 +204,7 @@ def predicted_language(spark: SparkSession, model: LanguageModel, text: Column)
 
     @F.arrow_udf("string")
     def predict(column: pa.Array) -> pa.Array:
-        names: list[str] = []
-        for start in range(0, len(column), 1000):
-            names += shared.value.classify([t or "" for t in column[start:start + 1000].to_pylist()])[0]
-        return pa.array(names, pa.string())
+        return pa.array([name for texts in _at_once(column) for name in shared.value.classify(texts)[0]], pa.string())
 
     # A filter on the result would otherwise be moved below it and compute it twice.
     return predict.asNondeterministic()(text)

@@ -65,7 +65,7 @@ def deduplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as a WARC record, written to ZIP-packaged archives and read back from them."""
     target = warc.archive_folder(prepare(spark))
-    return warc.read_archives(warc.write_archives(read_table(spark, folder, "pages"), target), target).select(
+    return warc.read_archives(warc.write_archives(read_table(spark, folder, "pages"), target), target, payloads=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 

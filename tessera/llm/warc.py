@@ -10,7 +10,7 @@ import struct
 import uuid
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from hashlib import sha1
 
@@ -23,6 +23,8 @@ from tessera.session import checkpoint_root
 
 # An archive is closed when its records have taken this many bytes.
 ARCHIVE_BYTES = 64 << 20
+# Records are read in lists that end at so many records, or once they have so many compressed bytes.
+READ_RECORDS, READ_BYTES = 500, 4 << 20
 RECORDS_MEMBER, INDEX_MEMBER = "archive/data.warc.gz", "indexes/index.cdxj"
 RECORDS = "page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, " \
           "payload_digest string, payload binary"
@@ -141,18 +143,20 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000,
     with the largest ``page_id`` is written in full and the others as revisits
     of it.  Only digests and ids are shuffled to find them.  A null html is an
     empty payload, a null url is left out of the record, and rows without a
-    ``page_id`` are left out, as nothing could refer to them.
+    ``page_id`` are left out, as nothing could refer to them.  Rows that share
+    a ``page_id`` each get a record of their own.
 
     Every task streams its records into archives of its own, so a repeated
     task leaves at most an unlisted file.  ``folder`` is a path or URI that
     all workers reach.
     """
-    pages = pages.filter("page_id is not null").select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
-    digests = saved(pages.select("page_id", F.sha1("html").alias("digest"), F.octet_length("html").alias("size")).filter(
+    pages = pages.filter("page_id is not null").select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn(
+        "digest", F.sha1("html"))
+    digests = saved(pages.select("page_id", "digest", F.octet_length("html").alias("size")).filter(
         F.col("size") >= min_revisit_bytes).select("page_id", "digest"))
     groups = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("pages"))
     revisits = digests.join(groups.filter("pages > 1").select(F.concat("digest", F.lit("")).alias("digest"), "refers_to"),
-                            "digest").filter("page_id <> refers_to").select("page_id", "refers_to").distinct()
+                            "digest").filter("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = _open_folder(folder)
@@ -184,15 +188,29 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000,
 
     system, path = _open_folder(folder)
     system.create_dir(path, recursive=True)
-    return saved(pages.join(revisits, "page_id", "left").select("page_id", "url", "html", "refers_to").mapInArrow(
+    return saved(pages.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "html", "refers_to").mapInArrow(
         write, "name string, records bigint"))
 
 
-def read_archives(archives: DataFrame, folder: str) -> DataFrame:
+def _parts(places: Iterable[dict]) -> Iterator[list[dict]]:
+    """Places of records in lists of at most ``READ_RECORDS`` that end once they have ``READ_BYTES``."""
+    part, size = [], 0
+    for place in places:
+        part.append(place)
+        size += place["length"]
+        if size >= READ_BYTES or len(part) == READ_RECORDS:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
+def read_archives(archives: DataFrame, folder: str, payloads: bool = True) -> DataFrame:
     """The records (columns of ``RECORDS``) of the archives named in ``archives.name``.
 
     Each record is read by its range from where it lies in the stored archive
     member; nothing is extracted.  A revisit has no payload of its own.
+    Without ``payloads`` they are read and measured, but their column is null.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = _open_folder(folder)
@@ -206,9 +224,11 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                     if data.method or index.method:
                         raise ValueError(f"{name}: only stored members can be read in place")
                     lines = read_range(file, index.start, index.size).decode().splitlines()
-                    for k in range(0, len(lines), 500):
-                        places = map(json.loads, lines[k:k + 500])
-                        rows = [parse_record(read_range(file, data.start + p["offset"], p["length"])) for p in places]
+                    for places in _parts(map(json.loads, lines)):
+                        rows = []
+                        for p in places:
+                            *fields, payload = parse_record(read_range(file, data.start + p["offset"], p["length"]))
+                            rows.append((*fields, payload if payloads else None))
                         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
 
     return archives.select("name").mapInArrow(read, RECORDS)

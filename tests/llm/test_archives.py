@@ -39,3 +39,22 @@ def test_pages_come_back_as_they_were(spark, tmp_path):
         assert row.payload is None if revisit else row.payload == payload
     empty = warc.write_archives(table.limit(0), str(tmp_path / "none"))
     assert warc.read_archives(empty, str(tmp_path / "none")).count() == 0
+
+
+def test_pages_that_share_an_id_keep_their_own_payloads(spark, tmp_path):
+    one, other = "<p>one</p>" * 200, "<p>other</p>" * 200
+    rows = [(1, "u", one), (1, "u", other), (2, "u", one), (2, "u", one)]
+    folder = str(tmp_path / "archives")
+    archives = warc.write_archives(spark.createDataFrame(rows, "page_id bigint, url string, html string"), folder)
+    found = warc.read_archives(archives, folder, payloads=False).collect()
+    digest = lambda html: sha1(html.encode()).hexdigest()
+    assert sorted((r.page_id, r.payload_digest, r.record_type, r.refers_to or 0) for r in found) == sorted([
+        (1, digest(one), "revisit", 2), (1, digest(other), "response", 0), *[(2, digest(one), "response", 0)] * 2])
+    assert all(r.payload is None for r in found)
+
+
+def test_records_are_read_in_bounded_lists(monkeypatch):
+    monkeypatch.setattr(warc, "READ_BYTES", 100)
+    monkeypatch.setattr(warc, "READ_RECORDS", 3)
+    places = [{"length": n} for n in (250, 10, 10, 10, 60, 60, 1)]
+    assert [[p["length"] for p in part] for part in warc._parts(places)] == [[250], [10, 10, 10], [60, 60], [1]]

@@ -1,5 +1,8 @@
 """Learned models: accuracy on held-out rows, and odd rows."""
 
+import random
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +40,31 @@ def test_the_fewest_phrases_win():
     assert round(counts[0, 0] / single.scale[0]) == phrases
 
 
+def test_a_language_is_learned_from_long_texts_alone(spark):
+    # Made-up languages: one occurs only in long texts that begin without a letter.
+    long = "1234 \n" * 50 + "xyzzy yxx zyzzx yzx " * 5_000
+    docs = spark.createDataFrame([(1, "abab abba baba " * 20, "a"), (2, long, "x"), (3, "123", "digits")],
+                                 "doc_id bigint, text string, lang string")
+    model = language.fit_languages(docs)
+    assert model.languages == ["a", "x"] and model.classify(["zyzzx yxx", "abba", long])[0] == ["x", "a", "x"]
+
+
+def test_hundreds_of_languages_fit_a_bounded_model():
+    rng = random.Random(5)
+    words = {f"l{k:03}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(20)] for k in range(300)}
+    model = language.learn_languages({name: " ".join(rng.choices(found, k=5_000)) for name, found in words.items()})
+    assert len(model.moves) <= 2 * language.ALL_SYMBOLS * (language.ALPHABET + 3)
+    names = list(words)[::30]
+    assert model.classify([" ".join(words[name]) for name in names])[0] == names
+
+
+def test_texts_are_parsed_in_bounded_lists(monkeypatch):
+    monkeypatch.setattr(language, "_CHARS_AT_ONCE", 10)
+    monkeypatch.setattr(language, "_TEXTS_AT_ONCE", 3)
+    texts = pa.array(["x" * 30, None, "a", "b", "", "c" * 9, "dd", "e"])
+    assert [len(part) for part in language._at_once(texts)] == [1, 3, 3, 1]
+
+
 def test_offending_sentences_are_located():
     model = toxicity.ToxicityModel({"badword": 6.0}, -1.0)  # a made-up slur
     text = "All is fine. What a Badword you are! Bye."
