@@ -23,6 +23,10 @@ _LENGTH_BITS = 6
 # The words and pairs of words that occur most are learned from about so many documents, and so many of them are kept.
 _SAMPLE_DOCUMENTS, _COMMON = 2_000, 10_000
 
+_PARITIES = ("parity0", "parity1", "parity2", "parity3")
+# Bits of a line's hash that are flipped to put lines in different orders.
+_ORDERS = (0, -1, 0x5555555555555555, 0x3333333333333333)
+
 
 def _doc_key(doc_id: str, text: str) -> Column:
     return F.xxhash64(F.col(doc_id), F.col(text))
@@ -104,12 +108,12 @@ def _common_units(docs: DataFrame, doc_id: str, text: str, min_words: int) -> li
 
 
 def _parities() -> list[Column]:
-    """128 bits of a line: which of as many classes of words it has an odd number of.
+    """256 bits of a line: which of as many classes of words it has an odd number of.
 
     An edit changes at most two of them, so lines that differ in more than twice the allowed edits need no comparison.
     """
-    return [F.expr(f"aggregate(words, 0L, (bits, word) -> bits ^ if((word & 64) = {half}, "
-                   "shiftleft(1L, cast(word & 63 as int)), 0L))").alias(f"parity{half}") for half in (0, 64)]
+    return [F.expr(f"aggregate(words, 0L, (bits, word) -> bits ^ if((word & 192) = {64 * part}, "
+                   "shiftleft(1L, cast(word & 63 as int)), 0L))").alias(name) for part, name in enumerate(_PARITIES)]
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
@@ -119,16 +123,18 @@ def _ordered(pairs: DataFrame) -> DataFrame:
 def _links(keys: DataFrame, nodes: DataFrame, similarity: float, work: WorkFolder) -> DataFrame:
     """``(src, dst)`` links that connect all lines of the given edit similarity.
 
-    Lines that share a key are first compared with the smallest of them.
-    Then all of them that are not yet connected are compared with each other,
-    so that many copies of one line cost no more than their number.
+    Lines that share a key are first compared with up to four of them, the
+    smallest in as many orders.  Then all of them that are not yet connected
+    are compared with each other, so that many copies of one line cost little
+    more than their number.
     """
     group = Window.partitionBy("key")
-    members = work.table(keys.select(
-        "key", "line", F.min("line").over(group).alias("low"), F.max("line").over(group).alias("high")).filter(
-        "low < high").select("key", "line", "low").distinct())
-    near = work.table(_verified(_ordered(members.filter("line > low").select(
-        F.col("line").alias("src"), F.col("low").alias("dst"))), nodes, similarity, work))
+    # Flipping all bits finds the largest, so a group of several lines has several centres.
+    centres = F.array_distinct(F.array(*[F.min(F.col("line").bitwiseXOR(F.lit(flipped))).over(group).bitwiseXOR(F.lit(flipped))
+                                         for flipped in _ORDERS]))
+    members = work.table(keys.select("key", "line", centres.alias("centres")).filter(F.size("centres") > 1).distinct())
+    near = work.table(_verified(_ordered(members.select(F.col("line").alias("src"), F.explode("centres").alias("dst")).filter(
+        "src <> dst")), nodes, similarity, work))
     parts = fresh_key(connected_components(near), "node")
     apart = work.table(members.join(parts, members.line == parts.node, "left").select(
         "key", "line", F.coalesce("component", "line").alias("part")).select(
@@ -148,9 +154,9 @@ def _verified(pairs: DataFrame, nodes: DataFrame, similarity: float, work: WorkF
         F.col(column).alias(f"{name}_{column}") for column in columns])
     with_both = lambda pairs, *columns: pairs.join(own("src", *columns), "src").join(own("dst", *columns), "dst")
     # Few pairs pass the quick look, and only these need their letters.
-    changed = sum(F.bit_count(F.col(f"src_{half}").bitwiseXOR(F.col(f"dst_{half}"))) for half in ("parity0", "parity64"))
+    changed = sum(F.bit_count(F.col(f"src_{name}").bitwiseXOR(F.col(f"dst_{name}"))) for name in _PARITIES)
     most = _allowed(F.greatest("src_size", "dst_size"), similarity)
-    close = work.table(with_both(pairs, "size", "parity0", "parity64").filter(
+    close = work.table(with_both(pairs, "size", *_PARITIES).filter(
         (F.abs(F.col("src_size") - F.col("dst_size")) <= most) & (changed <= 2 * most)).select(
         "src", "dst", most.alias("most")))
     return with_both(close, "letters").filter("levenshtein(src_letters, dst_letters, most) >= 0").select("src", "dst")
@@ -168,7 +174,7 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                                          F.array_join(F.transform("words", letter), "").alias("letters")))
         place = F.struct("doc_id", "pos", "doc_key")
         nodes = work.table(marked.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("lines")))
-        different = marked.select("line", "size", "parity0", "parity64", "letters").dropDuplicates(["line"])
+        different = marked.select("line", "size", *_PARITIES, "letters").dropDuplicates(["line"])
         links = _links(marked.select(F.explode("keys").alias("key"), "line"),
                        work.table(different), similarity, work)
         groups = fresh_key(connected_components(links), "node")
