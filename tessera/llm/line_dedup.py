@@ -1,27 +1,27 @@
-"""Removal of lines that other documents, or the same one, already have in nearly the same words.
-
-Everything here is DataFrame functions; no Python runs on the executors.
-"""
+"""Removal of lines that other documents, or the same one, already have in nearly the same words."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm import line_words
 from tessera.llm.components import connected_components
-from tessera.llm.frames import WorkFolder, bounded_sample, fresh_key, saved, without_old_shuffles, written
+from tessera.llm.frames import WorkFolder, bounded_sample, fresh_key, settings, without_old_shuffles, written
 
-# Different letters that stand for words: all characters below the surrogates.
-_LETTERS = 0xD7FF
 # White space within a line, and letters of scripts that put no spaces between words.
 _SPACE = r"[\p{IsWhite_Space}&&[^ \n]]"
 _UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 # Whatever holds one of these has a character outside such ranges, which is far quicker to see.
-_ODD = r"[^\n\x20-\x7E\u00A1-\u0DFF]"
-# Bits of a word's number that hold its length.
-_LENGTH_BITS = 6
-# The words and pairs of words that occur most are learned from about so many documents, and so many of them are kept.
-_SAMPLE_DOCUMENTS, _COMMON = 2_000, 10_000
+_ODD = r"[^\x00-\x7E\u00A1-\u0DFF]"
+# Common words and pairs of words are learned from about so many lines, and so many of them are kept.
+_SAMPLE_LINES, _COMMON = 40_000, 200_000
+# Keys and pairs are shuffled in so many equal shares, one after the other, so that only one takes disk at a time.
+_SHARES = 2
+# A bucket of keys, which a task holds whole, for about so many different lines.
+_BUCKET_LINES = 20_000
 
 
 def _doc_key(doc_id: str, text: str) -> Column:
@@ -29,155 +29,85 @@ def _doc_key(doc_id: str, text: str) -> Column:
 
 
 def _lines(docs: DataFrame, doc_id: str, text: str, min_words: int) -> DataFrame:
-    """``doc_key, doc_id, pos, line, words`` for each line of at least ``min_words`` words.
+    """A row for each line with words, as ``line_words.read_lines`` gives them.
 
     Words are in lower case and parted by white space; each letter of a script
-    that puts no spaces between words is a word of its own.  A word is a
-    number with its length in the top bits and its hash below; ``line`` is the hash of a line's words.
+    that puts no spaces between words is a word of its own.
     """
-    low = 63 - _LENGTH_BITS
-    code = lambda word: F.shiftleft(F.least(F.length(word), F.lit((1 << _LENGTH_BITS) - 1)).cast("bigint"), low).bitwiseOR(
-        F.xxhash64(word).bitwiseAND(F.lit((1 << low) - 1)))
-    # Words become numbers before the lines are dealt out, so that the filter on their number splits no text again.
-    parted = F.when(F.col(text).rlike(_ODD), F.regexp_replace(F.regexp_replace(
+    # Most texts need no pattern: only one with more bytes than characters can hold what they look for.
+    parted = F.when((F.octet_length(text) > F.length(text)) & F.col(text).rlike(_ODD), F.regexp_replace(F.regexp_replace(
         text, _SPACE, " "), _UNSPACED, " $0 ")).otherwise(F.col(text))
-    words = F.transform(F.split(F.lower(parted), "\n"), lambda line: F.transform(
-        F.array_remove(F.split(line, " "), ""), code))
-    return docs.select(_doc_key(doc_id, text).alias("doc_key"), F.col(doc_id).alias("doc_id"),
-                       F.posexplode(words).alias("pos", "words")).filter(F.size("words") >= min_words).select(
-        "doc_key", "doc_id", "pos", F.xxhash64("words").alias("line"), "words")
-
-
-def _allowed(words: Column, similarity: float) -> Column:
-    """The most edits between a line of so many words and one that is no longer."""
-    return F.floor((1 - similarity) * words + 1e-9).cast("int")
-
-
-def _pairs(words: Column) -> Column:
-    """A number for each two neighbouring words of a line, with their length in the top bits as in a word's number."""
-    low = 63 - _LENGTH_BITS
-    pair = lambda a, b: F.shiftleft(F.shiftright(a, low) + F.shiftright(b, low), low - 1).bitwiseOR(
-        F.xxhash64(a, b).bitwiseAND(F.lit((1 << low - 1) - 1)))
-    return F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words)), pair)
-
-
-def _first(units: Column, common: list[int], count: Column) -> Column:
-    """The first ``count`` different numbers in an order that has long words first and the common ones, not negative, last."""
-    order = lambda unit: F.when(unit.isin(common), F.lit((1 << 63) - 1) - unit).otherwise(F.bitwise_not(unit))
-    return F.slice(F.sort_array(F.transform(F.array_distinct(units), order)), 1, count)
-
-
-def _keyed(lines: DataFrame, similarity: float, common: list[int], min_words: int) -> DataFrame:
-    """``lines`` with the column ``keys``, of which any two lines of the given edit similarity share one.
-
-    Lines of fewer than ``min_words`` words have none.
-
-    An edit changes one word and at most two pairs of neighbouring words.  Put
-    in one order for all lines, the first word that two lines share therefore
-    comes after at most as many others as there are edits, and the first pair
-    after twice as many (and one more, if the other line is longer and so may
-    have one more edit).  Any order finds all; rare ones come first, so
-    that few unlike lines share a key.
-
-    Pairs are rarer than words and are the keys.  Where common pairs would be
-    among them, as in lines around the same passage, the line's first words
-    take their place: they tell lines apart that share less than they must.
-    Below a similarity of 0.75 short lines may share no pair, and all keys are words.
-    """
-    words, edits = F.col("words"), _allowed(F.size("words"), similarity)
-    long, singles = F.size("words") >= min_words, _first(words, common, edits + 1)
-    if similarity < 0.75:
-        return lines.withColumn("keys", F.when(long, singles))
-    # A column of its own, so that the pairs are put in order once.
-    ordered = lines.withColumn("pairs", F.when(long, _first(_pairs(words), common, 2 * edits + 2)))
-    return ordered.withColumn("keys", F.when(F.array_max("pairs") < 0, F.col("pairs")).otherwise(
-        F.concat(F.filter("pairs", lambda pair: pair < 0), singles))).drop("pairs")
-
-
-def _common_units(docs: DataFrame, doc_id: str, text: str, min_words: int) -> list[int]:
-    """The words and the pairs of neighbouring words that most lines of a sample have."""
-    sample = bounded_sample(docs.select(doc_id, text), doc_id, _SAMPLE_DOCUMENTS)
-    lines = saved(_lines(sample, doc_id, text, min_words).select("line", "words").dropDuplicates(["line"]))
-    return [row.unit for units in (F.col("words"), _pairs(F.col("words")))
-            for row in lines.select(F.explode(F.array_distinct(units)).alias("unit")).groupBy("unit").count().filter(
-                "count > 3").orderBy(F.desc("count"), "unit").limit(_COMMON).collect()]
-
-
-def _parities() -> list[Column]:
-    """128 bits of a line: which of as many classes of words it has an odd number of.
-
-    An edit changes at most two of them, so lines that differ in more than twice the allowed edits need no comparison.
-    """
-    return [F.expr(f"aggregate(words, 0L, (bits, word) -> bits ^ if((word & 64) = {half}, "
-                   "shiftleft(1L, cast(word & 63 as int)), 0L))").alias(f"parity{half}") for half in (0, 64)]
-
-
-def _ordered(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
+    kind = docs.schema[doc_id].dataType.simpleString()
+    return docs.filter(F.col(text).isNotNull()).select(
+        _doc_key(doc_id, text).alias("doc_key"), F.col(doc_id).alias("doc_id"),
+        F.concat(F.lower(parted), F.lit("\n")).cast("binary").alias("text")).mapInArrow(
+        line_words.read_lines(min_words), f"doc_key bigint, doc_id {kind}, pos int, line bigint, size int, "
+        "low bigint, high bigint, letters string")
 
 
-def _links(keys: DataFrame, nodes: DataFrame, similarity: float, work: WorkFolder) -> DataFrame:
+def _links(nodes: DataFrame, similarity: float, work: WorkFolder) -> DataFrame:
     """``(src, dst)`` links that connect all lines of the given edit similarity.
 
-    Lines that share a key are first compared with the smallest of them.
-    Then all of them that are not yet connected are compared with each other,
-    so that many copies of one line cost no more than their number.
+    Lines that share a key are compared with each other.  Where many share
+    one, they are first compared with one of them, and then only those that are
+    not yet connected with each other, so that many copies of one line cost no more than their number.
     """
-    group = Window.partitionBy("key")
-    members = work.table(keys.select(
-        "key", "line", F.min("line").over(group).alias("low"), F.max("line").over(group).alias("high")).filter(
-        "low < high").select("key", "line", "low").distinct())
-    near = work.table(_verified(_ordered(members.filter("line > low").select(
-        F.col("line").alias("src"), F.col("low").alias("dst"))), nodes, similarity, work))
+    lines = nodes.filter("letters <> ''").select("line", "size", "low", "high", F.col("letters").cast("binary").alias("letters"))
+    common = bounded_sample(lines, "line", _SAMPLE_LINES).select("letters").mapInArrow(
+        line_words.unit_cells, "cell int").groupBy("cell").count().filter("count > 1").orderBy(
+        F.desc("count"), "cell").limit(_COMMON).toPandas()
+    cells, counts = common["cell"].to_numpy(), common["count"].to_numpy()
+    found, buckets = None, nodes.count() // _BUCKET_LINES + 16
+    for share in range(_SHARES):
+        keyed = lines.mapInArrow(line_words.line_keys(similarity, cells, counts, share, _SHARES, buckets),
+                                 "bucket int, lines binary")
+        part = work.table(keyed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+            line_words.first_pairs(similarity), "src bigint, dst bigint, key bigint, size int, low bigint, high bigint"))
+        found = part if found is None else found.union(part)
+    near = _verified(found.filter("key is null").select("src", "dst"), nodes, similarity, work)
     parts = fresh_key(connected_components(near), "node")
-    apart = work.table(members.join(parts, members.line == parts.node, "left").select(
-        "key", "line", F.coalesce("component", "line").alias("part")).select(
-        "key", "line", "part", F.min("part").over(group).alias("first"), F.max("part").over(group).alias("last")).filter(
-        "first < last").select("key", "line", "part"))
-    others = apart.select("key", F.col("line").alias("dst"), F.col("part").alias("other"))
-    rest = _ordered(apart.withColumnRenamed("line", "src").join(others, "key").filter("part < other"))
-    return near.union(_verified(work.table(rest), nodes, similarity, work))
+    members = found.filter("key is not null").select("key", F.col("src").alias("line"), "size", "low", "high")
+    rest = work.table(members.join(parts, members.line == parts.node, "left").select(
+        "key", "line", "size", "low", "high", F.coalesce("component", "line").alias("part")).repartition(
+        "key").sortWithinPartitions("key").mapInArrow(line_words.pairs_between_parts(similarity), "src bigint, dst bigint"))
+    return near.union(_verified(rest, nodes, similarity, work))
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, similarity: float, work: WorkFolder) -> DataFrame:
     """The pairs whose word edit distance is at most ``1 - similarity`` of the longer line's words.
 
-    Lines are compared by their letters: two different words share one once in 55,295 times.
+    Lines are compared by their letters: two different words share one once in 1,048,576 times.
     """
-    own = lambda name, *columns: nodes.select(F.col("line").bitwiseXOR(F.lit(0).cast("bigint")).alias(name), *[
-        F.col(column).alias(f"{name}_{column}") for column in columns])
-    with_both = lambda pairs, *columns: pairs.join(own("src", *columns), "src").join(own("dst", *columns), "dst")
-    # Few pairs pass the quick look, and only these need their letters.
-    changed = sum(F.bit_count(F.col(f"src_{half}").bitwiseXOR(F.col(f"dst_{half}"))) for half in ("parity0", "parity64"))
-    most = _allowed(F.greatest("src_size", "dst_size"), similarity)
-    close = work.table(with_both(pairs, "size", "parity0", "parity64").filter(
-        (F.abs(F.col("src_size") - F.col("dst_size")) <= most) & (changed <= 2 * most)).select(
-        "src", "dst", most.alias("most")))
-    return with_both(close, "letters").filter("levenshtein(src_letters, dst_letters, most) >= 0").select("src", "dst")
+    own = lambda name: nodes.select(F.col("line").alias(name), F.col("letters").alias(f"{name}_letters"),
+                                    F.col("size").alias(f"{name}_size"))
+    most = F.floor((1 - similarity) * F.greatest("src_size", "dst_size") + 1e-9).cast("int")
+    shares = [work.table(pairs.filter(F.pmod("dst", F.lit(_SHARES)) == share).distinct().join(own("src"), "src").join(
+        own("dst"), "dst").withColumn("most", most).filter("levenshtein(src_letters, dst_letters, most) >= 0").select(
+        "src", "dst")) for share in range(_SHARES)]
+    return reduce(DataFrame.union, shares)
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 5,
                    similarity: float = 0.8) -> DataFrame:
     """``doc_key, positions``: for each document, the lines (from 0) that repeat an earlier one."""
-    with WorkFolder(docs.sparkSession) as work, without_old_shuffles(docs.sparkSession):
-        alphabet = F.split(F.lit("".join(map(chr, range(1, _LETTERS + 1)))), "")
-        letter = lambda word: F.get(alphabet, F.pmod(word, F.lit(_LETTERS)).cast("int"))
-        # Texts are split into words once; all that follows reads this table.
-        keyed = _keyed(_lines(docs, doc_id, text, 1), similarity, _common_units(docs, doc_id, text, min_words), min_words)
-        marked = work.table(keyed.select("doc_key", "doc_id", "pos", "line", "keys", F.size("words").alias("size"), *_parities(),
-                                         F.array_join(F.transform("words", letter), "").alias("letters")))
+    spark = docs.sparkSession
+    with WorkFolder(spark) as work, without_old_shuffles(spark), settings(spark, spark__sql__parquet__compression__codec="zstd"):
         place = F.struct("doc_id", "pos", "doc_key")
-        nodes = work.table(marked.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("lines")))
-        different = marked.select("line", "size", "parity0", "parity64", "letters").dropDuplicates(["line"])
-        links = _links(marked.select(F.explode("keys").alias("key"), "line"),
-                       work.table(different), similarity, work)
-        groups = fresh_key(connected_components(links), "node")
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        with WorkFolder(spark) as first:
+            lines = first.table(_lines(docs, doc_id, text, min_words))
+            # Kept by line, so that joins by line shuffle only their other side.
+            nodes = work.sorted_table(lines.repartition(buckets, "line").groupBy("line").agg(
+                F.min(place).alias("first"), F.count("*").alias("lines"), *[
+                    F.first(name).alias(name) for name in ("size", "low", "high", "letters")]), buckets, "line", "size")
+            marked = work.table(lines.select("line", "doc_id", "pos", "doc_key"))
+        groups = fresh_key(connected_components(_links(nodes, similarity, work)), "node")
         # A line that occurs once and is linked to no other repeats nothing.
         alike = work.table(nodes.join(groups, nodes.line == groups.node, "left").filter(
             "lines > 1 or component is not null").select("line", "first", F.coalesce("component", "line").alias("group")))
         firsts = fresh_key(alike.groupBy("group").agg(F.min("first").alias("stays")), "group")
         repeated = fresh_key(alike.select("line", "group").join(firsts, "group").select("line", "stays"), "line")
-        return written(marked.select("line", "doc_id", "pos", "doc_key").join(repeated, "line").filter(
+        return written(marked.join(repeated, "line").filter(
             ~place.eqNullSafe(F.col("stays"))).groupBy("doc_key").agg(F.collect_set("pos").alias("positions")))
 
 

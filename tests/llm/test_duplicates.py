@@ -5,10 +5,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
-from tessera.llm import exact_dedup, fingerprints, line_dedup, queries, simhash
+from tessera.llm import exact_dedup, fingerprints, line_dedup, line_words, queries, simhash
 from tessera.llm.components import connected_components
 from tests.llm.conftest import ROWS
 
@@ -145,6 +146,18 @@ def _edits(a, b):
     return row[-1]
 
 
+def test_pairs_of_many_near_lines_grow_with_their_number():
+    # Made-up lines that differ in their last word.
+    text = "".join(f"one and the same beginning of quite a long line {k}\n" for k in range(900)).encode()
+    (rows,) = line_words.read_lines(5)(iter([pa.record_batch([[1], [1], [text]], names=["doc_key", "doc_id", "text"])]))
+    lines = pa.record_batch([*(rows[name] for name in ("line", "size", "low", "high")), rows["letters"].cast("binary")],
+                            names=["line", "size", "low", "high", "letters"])
+    none = np.array([], np.int64)
+    keyed = line_words.line_keys(0.8, none, none, 0, 1, 1)(iter([lines]))
+    pairs = sum(batch.num_rows - batch["dst"].null_count for batch in line_words.first_pairs(0.8)(keyed))
+    assert len(set(rows["line"].to_pylist())) == 900 and 899 <= pairs < 900 * 20
+
+
 @pytest.mark.parametrize("similarity", [0.8, 0.6])
 def test_all_lines_with_few_changed_added_or_missing_words_go(spark, similarity):
     # Made-up lines: edited copies, lines around one common passage, and table rows that share most of their words.
