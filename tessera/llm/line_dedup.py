@@ -18,8 +18,8 @@ _UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhme
 _ODD = r"[^\x00-\x7E\u00A1-\u0DFF]"
 # Common words and pairs of words are learned from about so many lines, and so many of them are kept.
 _SAMPLE_LINES, _COMMON = 40_000, 200_000
-# Keys and pairs are shuffled in so many equal shares, one after the other, so that only one takes disk at a time.
-_SHARES = 2
+# Keys, and pairs with their letters, are shuffled in so many equal shares, one after the other, so that only one takes disk at a time.
+_SHARES, _PAIR_SHARES = 2, 8
 # A bucket of keys, which a task holds whole, for about so many different lines.
 _BUCKET_LINES = 20_000
 
@@ -81,9 +81,9 @@ def _verified(pairs: DataFrame, nodes: DataFrame, similarity: float, work: WorkF
     own = lambda name: nodes.select(F.col("line").alias(name), F.col("letters").alias(f"{name}_letters"),
                                     F.col("size").alias(f"{name}_size"))
     most = F.floor((1 - similarity) * F.greatest("src_size", "dst_size") + 1e-9).cast("int")
-    shares = [work.table(pairs.filter(F.pmod("dst", F.lit(_SHARES)) == share).distinct().join(own("src"), "src").join(
+    shares = [work.table(pairs.filter(F.pmod("dst", F.lit(_PAIR_SHARES)) == share).distinct().join(own("src"), "src").join(
         own("dst"), "dst").withColumn("most", most).filter("levenshtein(src_letters, dst_letters, most) >= 0").select(
-        "src", "dst")) for share in range(_SHARES)]
+        "src", "dst")) for share in range(_PAIR_SHARES)]
     return reduce(DataFrame.union, shares)
 
 
