@@ -59,6 +59,8 @@ class SliceLog:
     columns: str
     seconds: int = HOUR
     unique: bool = False
+    # A task of a write gets about so many compressed bytes; in memory they take several times as much.
+    task_bytes: int = 16 << 20
     # Folders that this run wrote, of which alone any are removed, and pieces found replaced at the last merge.
     written: set[str] = field(default_factory=set)
     replaced: list[str] = field(default_factory=list)
@@ -111,10 +113,17 @@ class SliceLog:
 
     def _write(self, rows: DataFrame, first: int, upto: int) -> None:
         folder = f"first={first}/upto={upto}"
-        # One file for a slice in a small job; more tasks share a slice the more partitions the session works with.
-        share = F.pmod(F.xxhash64(*self.keys), F.lit(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 64 + 1))
-        rows.repartition(F.col("_slice"), share).sortWithinPartitions("_slice", self.time).write.mode("overwrite").partitionBy(
-            "_slice").parquet(f"{self.folder}/{folder}")
+        # One file for a slice in a small job; more tasks share a slice the more partitions the session works with, and
+        # adaptive execution divides what is still too much for one task, so that none has more to sort as slices grow.
+        conf, size = rows.sparkSession.conf, "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+        share = F.pmod(F.xxhash64(*self.keys), F.lit(int(conf.get("spark.sql.shuffle.partitions")) // 64 + 1))
+        before = conf.get(size, None)
+        conf.set(size, str(self.task_bytes))
+        try:
+            rows.withColumn("_share", share).hint("rebalance", "_slice", "_share").drop("_share").sortWithinPartitions(
+                "_slice", self.time).write.mode("overwrite").partitionBy("_slice").parquet(f"{self.folder}/{folder}")
+        finally:
+            conf.unset(size) if before is None else conf.set(size, before)
         self.written.add(folder)
 
     def _read(self, spark: SparkSession, pieces: Sequence[Piece]) -> DataFrame:

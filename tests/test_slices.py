@@ -59,3 +59,12 @@ def test_an_empty_log_and_an_empty_batch(spark, tmp_path):
     assert _rows(log, spark) == {} and log.merge(spark, 0) == 0
     log.write(spark.createDataFrame([], COLUMNS), 0)
     assert _rows(log, spark) == {} and log.read_batch(spark, 0).count() == 0
+
+
+def test_a_large_slice_is_written_by_several_tasks(spark, tmp_path):
+    log = SliceLog(str(tmp_path / "log"), ["key"], "at", COLUMNS, task_bytes=64 << 10)
+    rows = spark.range(0, 20_000, numPartitions=8).selectExpr(
+        "cast(id as int) key", "timestamp'2026-03-02' + make_dt_interval(0, 0, 0, id % 3600) at", "cast(hash(id) as int) value")
+    log.write(rows, 0)
+    assert len(log.pieces()) == 1 and len(list((tmp_path / "log").rglob("*.parquet"))) > 1
+    assert _rows(log, spark) == {row.key: row.value for row in rows.collect()}
