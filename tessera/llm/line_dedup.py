@@ -19,7 +19,7 @@ _ODD = r"[^\x00-\x7E\u00A1-\u0DFF]"
 # Common words and pairs of words are learned from about so many lines, and so many of them are kept.
 _SAMPLE_LINES, _COMMON = 40_000, 200_000
 # Keys, and pairs with their letters, are shuffled in so many equal shares, one after the other, so that only one takes disk at a time.
-_SHARES, _PAIR_SHARES = 2, 8
+_SHARES = 2
 # A bucket of keys, which a task holds whole, for about so many different lines.
 _BUCKET_LINES = 20_000
 
@@ -42,7 +42,7 @@ def _lines(docs: DataFrame, doc_id: str, text: str, min_words: int) -> DataFrame
         _doc_key(doc_id, text).alias("doc_key"), F.col(doc_id).alias("doc_id"),
         F.concat(F.lower(parted), F.lit("\n")).cast("binary").alias("text")).mapInArrow(
         line_words.read_lines(min_words), f"doc_key bigint, doc_id {kind}, pos int, line bigint, size int, "
-        "low bigint, high bigint, letters string")
+        "low bigint, high bigint, letters string, " + ", ".join(f"{name} bigint" for name in line_words.COUNTERS))
 
 
 def _links(nodes: DataFrame, similarity: float, work: WorkFolder) -> DataFrame:
@@ -73,17 +73,30 @@ def _links(nodes: DataFrame, similarity: float, work: WorkFolder) -> DataFrame:
     return near.union(_verified(rest, nodes, similarity, work))
 
 
+def _may_be_near(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
+    """``src, dst, most``: the different pairs whose counts of words allow so few edits, with the most edits allowed.
+
+    Long lines are told apart by far fewer bytes than their letters have.
+    """
+    own = lambda name: nodes.select(F.col("line").alias(name), *[
+        F.col(column).alias(f"{name}_{column}") for column in ("size", *line_words.COUNTERS)])
+    most = F.floor((1 - similarity) * F.greatest("src_size", "dst_size") + 1e-9).cast("int")
+    changed = reduce(Column.__add__, [F.bit_count(F.col(f"src_{column}").bitwiseXOR(F.col(f"dst_{column}")))
+                                      for column in line_words.COUNTERS])
+    return pairs.distinct().join(own("src"), "src").join(own("dst"), "dst").withColumn("most", most).filter(
+        F.coalesce(changed <= 2 * F.col("most"), F.lit(True))).select("src", "dst", "most")
+
+
 def _verified(pairs: DataFrame, nodes: DataFrame, similarity: float, work: WorkFolder) -> DataFrame:
     """The pairs whose word edit distance is at most ``1 - similarity`` of the longer line's words.
 
     Lines are compared by their letters: two different words share one once in 1,048,576 times.
     """
-    own = lambda name: nodes.select(F.col("line").alias(name), F.col("letters").alias(f"{name}_letters"),
-                                    F.col("size").alias(f"{name}_size"))
-    most = F.floor((1 - similarity) * F.greatest("src_size", "dst_size") + 1e-9).cast("int")
-    shares = [work.table(pairs.filter(F.pmod("dst", F.lit(_PAIR_SHARES)) == share).distinct().join(own("src"), "src").join(
-        own("dst"), "dst").withColumn("most", most).filter("levenshtein(src_letters, dst_letters, most) >= 0").select(
-        "src", "dst")) for share in range(_PAIR_SHARES)]
+    pairs = work.table(_may_be_near(pairs, nodes, similarity))
+    own = lambda name: nodes.select(F.col("line").alias(name), F.col("letters").alias(f"{name}_letters"))
+    shares = [work.table(pairs.filter(F.pmod("dst", F.lit(_SHARES)) == share).join(own("src"), "src").join(
+        own("dst"), "dst").filter("levenshtein(src_letters, dst_letters, most) >= 0").select(
+        "src", "dst")) for share in range(_SHARES)]
     return reduce(DataFrame.union, shares)
 
 
@@ -99,7 +112,7 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             # Kept by line, so that joins by line shuffle only their other side.
             nodes = work.sorted_table(lines.repartition(buckets, "line").groupBy("line").agg(
                 F.min(place).alias("first"), F.count("*").alias("lines"), *[
-                    F.first(name).alias(name) for name in ("size", "low", "high", "letters")]), buckets, "line", "size")
+                    F.first(name).alias(name) for name in ("size", "low", "high", "letters", *line_words.COUNTERS)]), buckets, "line", "size")
             marked = work.table(lines.select("line", "doc_id", "pos", "doc_key"))
         groups = fresh_key(connected_components(_links(nodes, similarity, work)), "node")
         # A line that occurs once and is linked to no other repeats nothing.

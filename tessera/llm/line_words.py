@@ -20,6 +20,12 @@ _SMALL_GROUP, _NEAR_PAIRS = 1_000, 16
 # So many pairs of lines are compared at once.
 _PAIRS_AT_ONCE = 1 << 21
 
+# Lines of more words have counters as well, as their parities no longer tell them apart.
+_LONG_LINE = 64
+# Counts of 0 to 7 in four bits, of which each next count, and 0 after 7, changes one.
+_COUNT_BITS = np.array([0, 1, 3, 7, 15, 14, 12, 8], np.uint8)
+COUNTERS = [f"counts{k}" for k in range(8)]
+
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 # A line under one of its keys; ``low`` and ``high`` are its parities.
 _KEYED = np.dtype([("key", "<i8"), ("line", "<i8"), ("size", "<i4"), ("low", "<i8"), ("high", "<i8")])
@@ -71,8 +77,22 @@ def _letters(words: np.ndarray) -> np.ndarray:
         0) << np.uint32(24)
 
 
+def _counters(words: np.ndarray, sizes: np.ndarray) -> list[pa.Array]:
+    """How many words of each of 128 classes a long line has, modulo 8, as ``COUNTERS``; null for other lines.
+
+    An edit changes two bits at most, as with the parities.
+    """
+    long = sizes > _LONG_LINE
+    line = np.repeat(np.cumsum(long) - 1, np.where(long, sizes, 0))
+    counts = np.bincount(line << 7 | (words[np.repeat(long, sizes)] & np.uint64(127)).astype(np.int64), minlength=long.sum() << 7)
+    bits = _COUNT_BITS[counts & 7]
+    found = np.zeros((len(sizes), len(COUNTERS)), np.int64)
+    found[long] = (bits[::2] | bits[1::2] << np.uint8(4)).view(np.int64).reshape(-1, len(COUNTERS))
+    return [pa.array(column, mask=~long) for column in found.T]
+
+
 def read_lines(min_words: int) -> Callable[[Batches], Batches]:
-    """From ``doc_key, doc_id, text`` to ``doc_key, doc_id, pos, line, size, low, high, letters`` for each line with words.
+    """From ``doc_key, doc_id, text`` to ``doc_key, doc_id, pos, line, size, low, high, letters`` and ``COUNTERS`` for each line with words.
 
     A text is binary and ends with a line break; words are parted by the white space of ASCII.
     ``line`` is a hash of the words and ``size`` their number.  ``low`` and ``high``
@@ -108,8 +128,8 @@ def read_lines(min_words: int) -> Callable[[Batches], Batches]:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(pos[some].astype(np.int32)),
                      pa.array(line.view(np.int64)), pa.array(sizes.astype(np.int32)), pa.array(low.view(np.int64)),
-                     pa.array(high.view(np.int64)), letters],
-                    ["doc_key", "doc_id", "pos", "line", "size", "low", "high", "letters"])
+                     pa.array(high.view(np.int64)), letters, *_counters(words, sizes)],
+                    ["doc_key", "doc_id", "pos", "line", "size", "low", "high", "letters", *COUNTERS])
     return read
 
 

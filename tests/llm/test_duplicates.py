@@ -158,6 +158,22 @@ def test_pairs_of_many_near_lines_grow_with_their_number():
     assert len(set(rows["line"].to_pylist())) == 900 and 899 <= pairs < 900 * 20
 
 
+def test_unlike_long_lines_need_no_letters(spark):
+    # Made-up lines of 300 words from a small vocabulary, and a copy of each with 60 edits, as many as are allowed.
+    rng = random.Random(5)
+    word = lambda: f"w{int(1000 ** rng.random())}"
+    lines = [[word() for _ in range(300)] for _ in range(20)]
+    for line in lines[:20]:
+        changed = set(rng.sample(range(300), 60))
+        lines.append([word() if k in changed else part for k, part in enumerate(line)])
+    nodes = line_dedup._lines(spark.createDataFrame(
+        [(k, " ".join(line)) for k, line in enumerate(lines)], "doc_id bigint, text string"), "doc_id", "text", 5).cache()
+    place = {row.line: row.doc_id for row in nodes.collect()}
+    pairs = nodes.select(nodes.line.alias("src")).crossJoin(nodes.select(nodes.line.alias("dst"))).filter("src < dst")
+    found = {tuple(sorted((place[r.src], place[r.dst]))) for r in line_dedup._may_be_near(pairs, nodes, 0.8).collect()}
+    assert {(k, k + 20) for k in range(20)} <= found and len(found) < 40
+
+
 @pytest.mark.parametrize("similarity", [0.8, 0.6])
 def test_all_lines_with_few_changed_added_or_missing_words_go(spark, similarity):
     # Made-up lines: edited copies, lines around one common passage, and table rows that share most of their words.
