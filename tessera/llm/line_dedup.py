@@ -67,8 +67,10 @@ def _links(nodes: DataFrame, similarity: float, work: WorkFolder) -> DataFrame:
     near = _verified(found.filter("key is null").select("src", "dst"), nodes, similarity, work)
     parts = fresh_key(connected_components(near), "node")
     members = found.filter("key is not null").select("key", F.col("src").alias("line"), "size", "low", "high")
-    rest = work.table(members.join(parts, members.line == parts.node, "left").select(
-        "key", "line", "size", "low", "high", F.coalesce("component", "line").alias("part")).repartition(
+    # Lines without counters have 0, as a null would turn the column into floating-point numbers.
+    counts = nodes.select("line", *[F.coalesce(name, F.lit(0).cast("bigint")).alias(name) for name in line_words.COUNTERS])
+    rest = work.table(members.join(parts, members.line == parts.node, "left").join(counts, "line").select(
+        "key", "line", "size", "low", "high", F.coalesce("component", "line").alias("part"), *line_words.COUNTERS).repartition(
         "key").sortWithinPartitions("key").mapInArrow(line_words.pairs_between_parts(similarity), "src bigint, dst bigint"))
     return near.union(_verified(rest, nodes, similarity, work))
 
@@ -83,8 +85,9 @@ def _may_be_near(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataF
     most = F.floor((1 - similarity) * F.greatest("src_size", "dst_size") + 1e-9).cast("int")
     changed = reduce(Column.__add__, [F.bit_count(F.col(f"src_{column}").bitwiseXOR(F.col(f"dst_{column}")))
                                       for column in line_words.COUNTERS])
+    more = F.abs(F.col("src_size") - F.col("dst_size"))
     return pairs.distinct().join(own("src"), "src").join(own("dst"), "dst").withColumn("most", most).filter(
-        F.coalesce(changed <= 2 * F.col("most"), F.lit(True))).select("src", "dst", "most")
+        F.coalesce(changed + more <= 2 * F.col("most"), F.lit(True))).select("src", "dst", "most")
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, similarity: float, work: WorkFolder) -> DataFrame:

@@ -235,11 +235,14 @@ def _whole_groups(batches: Batches) -> Iterator[np.ndarray]:
         yield found[np.argsort(found["key"])]
 
 
-def _may_be_near(a, b, size: np.ndarray, low: np.ndarray, high: np.ndarray, allowed: np.ndarray) -> np.ndarray:
-    """Whether lines ``a`` and ``b`` can be within the allowed edits, by their number of words and parities."""
-    most = np.maximum(allowed[a], allowed[b])
-    changed = sum(np.bitwise_count((half[a] ^ half[b]).view(np.uint64)).astype(np.int16) for half in (low, high))
-    return (changed <= 2 * most) & (np.abs(size[a] - size[b]) <= most)
+def _may_be_near(a, b, size: np.ndarray, bits: list[np.ndarray], allowed: np.ndarray) -> np.ndarray:
+    """Whether lines ``a`` and ``b`` can be within the allowed edits, by their number of words and their parities or counts.
+
+    An edit that changes two bits leaves the number of words as it is; one that changes that number changes one bit.
+    """
+    most, more = np.maximum(allowed[a], allowed[b]), np.abs(size[a] - size[b])
+    changed = sum(np.bitwise_count((part[a] ^ part[b]).view(np.uint64)).astype(np.int16) for part in bits)
+    return (changed + more <= 2 * most) & (more <= most)
 
 
 def _pair_rows(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
@@ -259,7 +262,7 @@ def first_pairs(similarity: float) -> Callable[[Batches], Batches]:
     def compare(batches: Batches) -> Batches:
         for lines in _whole_groups(batches):
             key, line, size, *parity = (np.ascontiguousarray(lines[name]) for name in _KEYED.names)
-            of_line = size, *parity, allowed_edits(size, similarity)
+            of_line = size, parity, allowed_edits(size, similarity)
             begin = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
             number = np.diff(begin, append=len(key))
             group = np.repeat(np.arange(len(begin)), number)
@@ -309,21 +312,25 @@ def _whole_keys(batches: Batches) -> Iterator[list[np.ndarray]]:
 
 
 def pairs_between_parts(similarity: float) -> Callable[[Batches], Batches]:
-    """From ``key, line, size, low, high, part``, in order of ``key``, to all pairs of a key's lines in different parts that may be near."""
+    """From ``key, line, size, low, high, part`` and ``COUNTERS``, in order of ``key``, to all pairs of a key's lines in different parts that may be near."""
     def compare(batches: Batches) -> Batches:
-        for _, line, size, low, high, part in _whole_keys(batch for batch in batches if batch.num_rows):
+        for _, line, size, low, high, part, *counts in _whole_keys(batch for batch in batches if batch.num_rows):
             names, part, number = np.unique(part, return_inverse=True, return_counts=True)
             if len(names) == 1:
                 continue
             # The largest part comes last: its lines need no comparison with each other.
             order = np.lexsort((part, number[part]))
-            line, size, low, high, part = (column[order] for column in (line, size, low, high, part))
+            line, size, low, high, part, *counts = (column[order] for column in (line, size, low, high, part, *counts))
             allowed = allowed_edits(size, similarity)
             others, step = int(np.flatnonzero(part != part[-1])[-1]) + 1, max(1, _PAIRS_AT_ONCE // len(line))
             for at in range(0, others, step):
                 a, b = np.arange(at, min(at + step, others))[:, None], np.arange(at, len(line))[None, :]
-                i, j = np.nonzero(_may_be_near(a, b, size, low, high, allowed) & (part[a] != part[b]) & (a < b))
-                if len(i):
-                    a, b = line[i + at], line[j + at]
+                i, j = np.nonzero(_may_be_near(a, b, size, [low, high], allowed) & (part[a] != part[b]) & (a < b))
+                i, j = i + at, j + at
+                counted = np.minimum(size[i], size[j]) > _LONG_LINE
+                near = ~counted
+                near[counted] = _may_be_near(i[counted], j[counted], size, counts, allowed)
+                if near.any():
+                    a, b = line[i[near]], line[j[near]]
                     yield _pair_rows(np.minimum(a, b), np.maximum(a, b))
     return compare

@@ -174,6 +174,27 @@ def test_unlike_long_lines_need_no_letters(spark):
     assert {(k, k + 20) for k in range(20)} <= found and len(found) < 40
 
 
+def test_unlike_lines_of_a_key_make_no_pairs():
+    # Made-up lines: long ones from a small vocabulary, each with a copy that has all the edits allowed, and beginnings of one line.
+    rng = random.Random(6)
+    word = lambda: f"w{int(1000 ** rng.random())}"
+    lines = [[word() for _ in range(150)] for _ in range(20)]
+    for line in lines[:20]:
+        changed = set(rng.sample(range(150), 30))
+        lines.append([word() if k in changed else part for k, part in enumerate(line)])
+    whole = [f"v{k}" for k in range(50)]
+    lines += [whole, whole[:40], ["other", "three", "words", *whole[3:40]]]
+    text = "".join(" ".join(line) + "\n" for line in lines).encode()
+    (rows,) = line_words.read_lines(5)(iter([pa.record_batch([[1], [1], [text]], names=["doc_key", "doc_id", "text"])]))
+    place = {line: k for k, line in enumerate(rows["line"].to_pylist())}
+    of_key = pa.record_batch([pa.array([7] * len(lines)), *(rows[name] for name in ("line", "size", "low", "high")), rows["line"],
+                              *(rows[name].fill_null(0) for name in line_words.COUNTERS)],
+                             names=["key", "line", "size", "low", "high", "part", *line_words.COUNTERS])
+    found = {tuple(sorted((place[a], place[b]))) for batch in line_words.pairs_between_parts(0.8)(iter([of_key]))
+             for a, b in zip(*(column.to_pylist() for column in batch.columns))}
+    assert found == {*((k, k + 20) for k in range(20)), (40, 41), (41, 42)}
+
+
 @pytest.mark.parametrize("similarity", [0.8, 0.6])
 def test_all_lines_with_few_changed_added_or_missing_words_go(spark, similarity):
     # Made-up lines: edited copies, lines around one common passage, and table rows that share most of their words.
